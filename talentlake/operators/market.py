@@ -377,3 +377,34 @@ def filter_value_lists(
         .unionByName(distinct_values(survey, "year"))
         .unionByName(distinct_values(linkage, "language"))
     )
+
+
+def histogram(df: DataFrame, col: str, bins: int) -> DataFrame:
+    """Equal-width histogram of the non-NULL values of ``col`` between their
+    minimum and maximum: bin b covers [lo + (b-1)w, lo + bw), the maximum goes
+    in the last bin, empty bins count 0.  A constant column gives one bin with
+    lower = upper = the value; no values give no rows.
+
+    The extremes are scalar subqueries, so the values are scanned twice but
+    never leave their tasks; only per-bin partial counts are shuffled.
+    """
+    vals = df.where(F.col(col).isNotNull()).select(F.col(col).cast("double").alias("x"))
+    lo = vals.select(F.min("x")).scalar()
+    hi = vals.select(F.max("x")).scalar()
+    width = (hi - lo) / F.lit(float(bins))
+    flat = hi == lo
+    bin_of = F.when(flat, F.lit(1)).otherwise(
+        F.least(F.floor((F.col("x") - lo) / width).cast("int") + F.lit(1), F.lit(bins))
+    )
+    counts = vals.groupBy(bin_of.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
+    spark = df.sparkSession
+    n_bins = F.when(flat, F.lit(1)).otherwise(F.lit(bins))
+    all_bins = spark.range(1).select(F.explode(F.sequence(F.lit(1), n_bins)).alias("bin")).where(lo.isNotNull())
+    edges = all_bins.select(
+        "bin",
+        F.when(flat, lo).otherwise(lo + (F.col("bin") - F.lit(1)) * width).alias("lower"),
+        F.when(flat, lo).otherwise(lo + F.col("bin") * width).alias("upper"),
+    )
+    return edges.join(counts, "bin", "left").select(
+        F.col("bin").cast("int").alias("bin"), "lower", "upper", F.coalesce("count", F.lit(0)).cast("long").alias("count")
+    )

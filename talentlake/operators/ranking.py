@@ -1,8 +1,10 @@
 """Top-k helpers.
 
-Ranking uses ``row_number`` over a window followed by ``rank <= k``; Spark
-plans this as a per-partition ``WindowGroupLimit`` before the shuffle, so each
-task forwards at most k rows per group instead of its whole input.
+A global top-k is ``orderBy(...).limit(k)``, which Spark plans as
+``TakeOrderedAndProject``: every task keeps its own k best rows and only
+those reach the final merge.  A top-k per group uses ``row_number`` over a
+window followed by ``rank <= k``; Spark plans this with a ``WindowGroupLimit``
+before the shuffle, so each task forwards at most k rows per group.
 """
 
 from __future__ import annotations
@@ -23,6 +25,9 @@ def top_k(
     """Add a 1-based ``rank`` in ``order`` (within ``partition_by``) and keep
     ranks up to ``k`` (all rows when ``k`` is None).  ``order`` must be a total
     order so that ties break deterministically."""
+    if not partition_by and k is not None:
+        head = df.orderBy(*order).limit(k)
+        return head.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
     w = Window.partitionBy(*partition_by).orderBy(*order)
     ranked = df.withColumn(rank_col, F.row_number().over(w))
     if k is not None:
