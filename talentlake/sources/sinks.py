@@ -56,13 +56,16 @@ def publish_table(
 
 
 def write_csv(df: DataFrame, path: str) -> str:
-    """CSV with a header; quotes are escaped by doubling so any text survives."""
+    """CSV with a header that reads back value for value: quotes are escaped
+    by doubling, outer spaces are kept, NULL is an empty field and empty text
+    is ``""``."""
     (
         df.write.mode("overwrite")
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')
-        .option("quoteAll", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
     return path

@@ -46,3 +46,28 @@ def read_table(
     if missing == "skip":
         return None
     raise FileNotFoundError(f"no table at any of {candidates}")
+
+
+# A null marker that never occurs in text, so that only an unquoted empty
+# field reads as NULL and a quoted empty field ("") reads as empty text.
+_NO_NULL_TEXT = "\u0000"
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None, multiline: bool = True) -> DataFrame:
+    """CSV with a header, every column as text unless ``schema`` says otherwise.
+
+    Quoted values may hold the separator, doubled quotes and (with
+    ``multiline``) line breaks; outer spaces are kept.  Multi-line files cannot
+    be split across tasks, so turn ``multiline`` off for large files known to
+    hold none."""
+    reader = (
+        spark.read.option("header", True)
+        .option("escape", '"')
+        .option("multiLine", multiline)
+        .option("nullValue", _NO_NULL_TEXT)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+    )
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.csv(path)
