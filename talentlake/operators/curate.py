@@ -141,10 +141,32 @@ def flatten_events(raw: DataFrame, payload: bool = True) -> DataFrame:
 
 def payload_language(payload: Column | str) -> Column:
     """The payload object's top-level ``language`` when it is JSON text, else NULL."""
+    from talentlake.functions import jsontext
+
     p = F.col(payload) if isinstance(payload, str) else payload
-    v = F.try_parse_json(p)
-    lang = F.try_variant_get(v, "$.language", "variant")
-    return F.when(F.schema_of_variant(lang) == F.lit("STRING"), F.try_variant_get(v, "$.language", "string"))
+    return jsontext.text_field(jsontext.parse(p), "$.language")
+
+
+def day_file_pattern(day: str) -> str:
+    """Regex of archive file paths of one day: ``.../<day>-<hour>.json.gz``."""
+    return rf"(^|/){re.escape(day)}-[0-9]+\.json\.gz$"
+
+
+def normalize_event_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Raw archive lines to silver event rows (created_at text, type, repo,
+    lang).  Lines that are not one JSON object are dropped; missing or
+    non-text fields are NULL and an empty language is NULL."""
+    from talentlake.functions import jsontext
+
+    v = jsontext.parse(F.col(line_col))
+    objs = lines.select(v.alias("v")).where(jsontext.is_object(F.col("v")))
+    lang = jsontext.text_field(F.col("v"), "$.payload.language")
+    return objs.select(
+        jsontext.text_field(F.col("v"), "$.created_at").alias("created_at"),
+        jsontext.text_field(F.col("v"), "$.type").alias("type"),
+        jsontext.text_field(F.col("v"), "$.repo.name").alias("repo"),
+        F.when(lang != F.lit(""), lang).alias("lang"),
+    )
 
 
 # -- salaries ------------------------------------------------------------------------------------
