@@ -27,7 +27,7 @@ def norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return float(f"{v:.9g}")
+        return float(f"{round(v, 6):.9g}")
     if isinstance(v, (np.floating,)):
         return norm(float(v))
     if isinstance(v, (np.integer,)):
