@@ -92,7 +92,7 @@ day_lines AS (
   SELECT line FROM archive_lines WHERE regexp_matches(file, '(^|/)2024-10-01-[0-9]+\.json\.gz$')
 ),
 objs AS (
-  SELECT CAST(line AS JSON) AS j FROM day_lines WHERE json_valid(line) AND json_type(CAST(line AS JSON)) = 'OBJECT'
+  SELECT TRY_CAST(line AS JSON) AS j FROM day_lines WHERE json_valid(line) AND json_type(TRY_CAST(line AS JSON)) = 'OBJECT'
 ),
 curated AS (
   SELECT
@@ -153,9 +153,9 @@ def language_monthly_activity(spark: SparkSession, input_dir: str) -> DataFrame:
 LANGUAGE_ACTIVITY_CTE = f"""
 pl AS (
   SELECT {q.year_month(q.event_time('created_at'))} AS year_month,
-    CASE WHEN json_valid(payload) AND json_type(CAST(payload AS JSON)) = 'OBJECT'
-          AND json_type(CAST(payload AS JSON), '$.language') = 'VARCHAR'
-         THEN CAST(payload AS JSON) ->> '$.language' END AS lang
+    CASE WHEN json_valid(payload) AND json_type(TRY_CAST(payload AS JSON)) = 'OBJECT'
+          AND json_type(TRY_CAST(payload AS JSON), '$.language') = 'VARCHAR'
+         THEN TRY_CAST(payload AS JSON) ->> '$.language' END AS lang
   FROM gh_events
 ),
 activity AS (
