@@ -144,7 +144,10 @@ def payload_language(payload: Column | str) -> Column:
     from talentlake.functions import jsontext
 
     p = F.col(payload) if isinstance(payload, str) else payload
-    return jsontext.text_field(jsontext.parse(p), "$.language")
+    # A "language" key is written either literally or with \u escapes, so
+    # payloads holding neither skip the JSON parse (most of the multi-KB ones).
+    may_hold = p.contains('"language"') | p.contains("\\u")
+    return F.when(may_hold, jsontext.text_field(jsontext.parse(p), "$.language"))
 
 
 def day_file_pattern(day: str) -> str:

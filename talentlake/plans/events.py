@@ -20,7 +20,7 @@ from talentlake.plans.common import publish, table
 from talentlake.session import table_path
 from talentlake.sources.archive import EVENT_SCHEMA, read_event_archive
 from talentlake.sources.sinks import write_partition
-from talentlake.sources.tables import read_table
+from talentlake.sources.tables import read_table, spread
 
 log = logging.getLogger(__name__)
 
@@ -33,7 +33,7 @@ BRONZE_EVENT_COLUMNS = (
 
 def _events(spark: SparkSession, input_dir: str) -> DataFrame:
     table(spark, input_dir, "gh_events")  # configures the session
-    return read_event_archive(spark, f"{input_dir.rstrip('/')}/gh_events.parquet", fmt="parquet")
+    return spread(read_event_archive(spark, f"{input_dir.rstrip('/')}/gh_events.parquet", fmt="parquet"))
 
 
 def bronze_events(spark: SparkSession, input_dir: str) -> DataFrame:

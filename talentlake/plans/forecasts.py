@@ -92,8 +92,10 @@ FORECAST_SKILL_DEMAND_SQL = f"WITH {FORECAST_CTE} SELECT * FROM fc"
 
 
 def forecast_lookup(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Answer each forecast request with points or suggested skills."""
-    return forecast.forecast_lookup(table(spark, input_dir, "api_requests"), forecasts(spark, input_dir))
+    """Answer each forecast request with points or suggested skills, from
+    the written gold ``skill_forecasts`` table."""
+    written = forecast_skill_demand(spark, input_dir)
+    return forecast.forecast_lookup(table(spark, input_dir, "api_requests"), written)
 
 
 FORECAST_LOOKUP_SQL = f"""WITH {FORECAST_CTE},

@@ -7,7 +7,7 @@ import hashlib
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from talentlake.session import checkpoint_dir, table_path
+from talentlake.session import checkpoint_dir, lake_root, table_path
 
 
 def run_until_caught_up(writer: DataStreamWriter) -> int:
@@ -20,8 +20,9 @@ def run_until_caught_up(writer: DataStreamWriter) -> int:
 
 def stream_locations(spark: SparkSession, layer: str, name: str, source: str) -> tuple[str, str]:
     """Sink table and checkpoint folder of a stream over ``source``.  Both are
-    keyed by the source, so streams over different inputs never share state."""
-    tag = hashlib.sha1(source.encode()).hexdigest()[:12]
+    keyed by the source and the lake, so streams over different inputs or into
+    different lakes never share state."""
+    tag = hashlib.sha1(f"{source}|{lake_root(spark)}".encode()).hexdigest()[:12]
     sink = table_path(spark, layer, f"{name}/source={tag}")
     checkpoint = f"{checkpoint_dir(spark).rstrip('/')}/streams/{name}/{tag}"
     return sink, checkpoint
