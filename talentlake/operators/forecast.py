@@ -14,9 +14,9 @@ closed form in grouped sums and no solver runs:
   ``b = sum(t*y) / (1 + sum(t^2))``;
 * ``a[c] = mean y - b * mean t`` for the other months.
 
-Every step is a grouped aggregate or a join on (skill, month), so the work is
-spread over skills; a series is bounded by the months of history, not by the
-number of postings.
+A skill's series is bounded by the months of history, not by the number of
+postings, so each candidate skill's points are gathered into one array and
+the fit runs as array expressions; the work is spread over skills.
 """
 
 from __future__ import annotations
@@ -58,63 +58,76 @@ def forecast_candidates(monthly: DataFrame, k: int = 200) -> DataFrame:
     return dated.join(F.broadcast(chosen), "skill", "left_semi").select("year_month", "skill", "mentions")
 
 
-def fit_trend_months(dense: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Fit every skill's series; returns (slopes, month effects, spans):
-    slopes (skill, b), effects (skill, c, a), spans (skill, last_t, last_month)."""
-    first = Window.partitionBy("skill")
-    pts = dense.select(
-        "skill",
-        "month",
-        F.col("mentions").cast("double").alias("y"),
-        F.months_between("month", F.min("month").over(first)).cast("int").alias("t"),
-        F.month("month").alias("c"),
+def forecast_series(series: DataFrame, horizon: int = 12) -> DataFrame:
+    """Fit and forecast every skill of ``series`` (skill, month, mentions;
+    months may have gaps, which count 0).
+
+    A skill's points are gathered into one array by a single ``groupBy``; the
+    array is bounded by the months of history, not by the postings.  Gap
+    filling, the per-month means, the two-pass sums, the slope, the month
+    effects and the forecast points are then array expressions evaluated in
+    one projection, inside the JVM."""
+    per = series.groupBy("skill").agg(F.collect_list(F.struct("month", "mentions")).alias("pts"))
+    seen = F.map_from_entries("pts")
+    lo = F.array_min(F.transform("pts", lambda p: p["month"]))
+    hi = F.array_max(F.transform("pts", lambda p: p["month"]))
+    dense = F.transform(
+        F.sequence(lo, hi, F.expr("INTERVAL 1 MONTH")),
+        lambda d, i: F.struct(
+            i.cast("double").alias("t"),
+            F.month(d).alias("c"),
+            F.coalesce(F.element_at(seen, d), F.lit(0)).cast("double").alias("y"),
+        ),
     )
-    spans = pts.groupBy("skill").agg(
-        F.min("c").alias("bc"), F.max("t").alias("last_t"), F.max("month").alias("last_month"),
-        F.sum(F.col("t") * F.col("y")).alias("sty_all"), F.sum(F.col("t") * F.col("t")).alias("stt_all"),
-    )
-    means = pts.groupBy("skill", "c").agg(F.avg("t").alias("mt"), F.avg("y").alias("my"))
-    j = pts.join(means, ["skill", "c"]).join(spans.select("skill", "bc"), "skill")
-    base = F.col("c") == F.col("bc")
-    dt_ = F.col("t") - F.col("mt")
-    parts = j.select(
-        "skill",
-        F.when(base, F.col("t") * F.col("y")).otherwise(dt_ * (F.col("y") - F.col("my"))).alias("sty"),
-        F.when(base, F.col("t") * F.col("t")).otherwise(dt_ * dt_).alias("stt"),
-    )
-    sums = parts.groupBy("skill").agg(F.sum("sty").alias("num"), F.sum("stt").alias("den")).join(spans, "skill")
-    b = F.when(F.col("den") > 0, F.col("num") / F.col("den")).otherwise(
-        F.col("sty_all") / (F.lit(1.0) + F.col("stt_all"))
+    s1 = per.select("skill", dense.alias("d"), hi.alias("hi"))
+
+    def in_month(c):
+        return F.filter("d", lambda p: p["c"] == c)
+
+    def total(arr, f):
+        return F.aggregate(arr, F.lit(0.0), lambda acc, p: acc + f(p))
+
+    stats = F.transform(
+        F.sequence(F.lit(1), F.lit(12)),
+        lambda c: F.struct(
+            F.size(in_month(c)).alias("n"),
+            F.try_divide(total(in_month(c), lambda p: p["t"]), F.size(in_month(c))).alias("mt"),
+            F.try_divide(total(in_month(c), lambda p: p["y"]), F.size(in_month(c))).alias("my"),
+        ),
     )
-    slopes = sums.select("skill", b.alias("b"))
-    effects = (
-        means.join(spans.select("skill", "bc"), "skill")
-        .join(slopes, "skill")
-        .select("skill", "c", F.when(F.col("c") == F.col("bc"), F.lit(0.0)).otherwise(F.col("my") - F.col("b") * F.col("mt")).alias("a"))
+    s2 = s1.select("skill", "d", "hi", stats.alias("m"), F.array_min(F.transform("d", lambda p: p["c"])).alias("bc"))
+
+    def centred(p, f_base, f_other):
+        m = F.element_at(F.col("m"), p["c"])
+        return F.when(p["c"] == F.col("bc"), f_base(p)).otherwise(f_other(p, m))
+
+    num = total("d", lambda p: centred(p, lambda q: q["t"] * q["y"], lambda q, m: (q["t"] - m["mt"]) * (q["y"] - m["my"])))
+    den = total("d", lambda p: centred(p, lambda q: q["t"] * q["t"], lambda q, m: (q["t"] - m["mt"]) * (q["t"] - m["mt"])))
+    sty_all = total("d", lambda p: p["t"] * p["y"])
+    stt_all = total("d", lambda p: p["t"] * p["t"])
+    b = F.when(den > 0, num / den).otherwise(sty_all / (F.lit(1.0) + stt_all))
+    s3 = s2.select("skill", "hi", "m", "bc", b.alias("b"), (F.size("d") - 1).alias("last_t"))
+
+    def effect(c):
+        m = F.element_at(F.col("m"), c)
+        return F.when((c == F.col("bc")) | (m["n"] == 0), F.lit(0.0)).otherwise(m["my"] - F.col("b") * m["mt"])
+
+    points = F.transform(
+        F.sequence(F.lit(1), F.lit(horizon)),
+        lambda h: F.struct(
+            F.add_months(F.col("hi"), h).alias("month"),
+            (F.col("b") * (F.col("last_t") + h).cast("double") + effect(F.month(F.add_months(F.col("hi"), h)))).alias("forecast"),
+        ),
     )
-    return slopes, effects, spans.select("skill", "last_t", "last_month")
+    return s3.select("skill", F.inline(points))
 
 
 def forecast_skill_demand(monthly: DataFrame, horizon: int = 12, k: int = 200) -> DataFrame:
     """Forecast of the ``horizon`` months after each candidate skill's last
     month: ``b*t + a[c]``, with a = 0 for calendar months absent from history."""
-    dense = fill_month_gaps(forecast_candidates(monthly, k))
-    slopes, effects, spans = fit_trend_months(dense)
-    future = spans.select(
-        "skill",
-        "last_t",
-        "last_month",
-        F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h"),
-    ).select(
-        "skill",
-        (F.col("last_t") + F.col("h")).alias("t"),
-        F.add_months("last_month", F.col("h")).alias("month"),
-    )
-    future = future.withColumn("c", F.month("month"))
-    out = future.join(slopes, "skill").join(effects, ["skill", "c"], "left")
-    return out.select(
-        "skill", "month", (F.col("b") * F.col("t").cast("double") + F.coalesce("a", F.lit(0.0))).alias("forecast")
-    )
+    cands = forecast_candidates(monthly, k)
+    series = cands.select("skill", _month(F.col("year_month")).alias("month"), "mentions")
+    return forecast_series(series, horizon).select("skill", "month", "forecast")
 
 
 def forecast_lookup(requests: DataFrame, forecasts: DataFrame, default_horizon: int = 12, suggestions: int = 10) -> DataFrame:
