@@ -33,19 +33,20 @@ BRONZE_EVENT_COLUMNS = (
 
 def _events(spark: SparkSession, input_dir: str) -> DataFrame:
     table(spark, input_dir, "gh_events")  # configures the session
-    return spread(read_event_archive(spark, f"{input_dir.rstrip('/')}/gh_events.parquet", fmt="parquet"))
+    return read_event_archive(spark, f"{input_dir.rstrip('/')}/gh_events.parquet", fmt="parquet")
 
 
 def bronze_events(spark: SparkSession, input_dir: str) -> DataFrame:
     """Flattened bronze event rows, not written."""
-    return curate.flatten_events(_events(spark, input_dir))
+    return spread(curate.flatten_events(_events(spark, input_dir)))
 
 
 def ingest_event_archive(spark: SparkSession, input_dir: str) -> DataFrame:
     """Read the archive with its declared schema, flatten it and replace
     bronze ``github_events``, partitioned by event date and stamped with the
     processing time."""
-    stamped = bronze_events(spark, input_dir).withColumn("processing_time", F.current_timestamp())
+    flat = curate.flatten_events(_events(spark, input_dir)).withColumn("processing_time", F.current_timestamp())
+    stamped = spread(flat, by="date")
     path = table_path(spark, "bronze", "github_events")
     stamped.write.mode("overwrite").partitionBy("date").parquet(path)
     return spark.read.schema(stamped.schema).parquet(path).select(*BRONZE_EVENT_COLUMNS)

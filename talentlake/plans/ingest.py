@@ -20,7 +20,7 @@ from talentlake.plans.common import AS_OF, table
 from talentlake.session import configure, table_path
 from talentlake.sources.archive import read_event_archive
 from talentlake.sources.sinks import publish_table
-from talentlake.sources.tables import read_table
+from talentlake.sources.tables import read_table, spread
 
 log = logging.getLogger(__name__)
 
@@ -136,11 +136,21 @@ FROM survey_responses"""
 # -- the whole batch job ---------------------------------------------------------------------
 
 
-def build_lake(spark: SparkSession, input_dir: str, mirror: bool = True) -> DataFrame:
+Step = tuple[str, str, Callable[[], "DataFrame | None"], tuple[str, ...]]
+
+
+def build_lake(spark: SparkSession, input_dir: str, mirror: bool = True, parallel_tables: int = 4) -> DataFrame:
     """Build every bronze, silver and gold table from the raw inputs and
     report (layer, table_name, rows).  Silver and gold tables also get a
     Parquet mirror copied from the written table.  A table whose input is
-    absent is skipped; any other error fails the run."""
+    absent is skipped; any other error fails the run.
+
+    Tables run in dependency stages; the tables of one stage are independent,
+    so up to ``parallel_tables`` of them are submitted at once and Spark
+    schedules their jobs side by side.  Each later stage reads the written
+    tables of the earlier ones."""
+    from concurrent.futures import ThreadPoolExecutor
+
     configure(spark)
     written: dict[str, DataFrame] = {}
     report: list[tuple[str, str, int]] = []
@@ -148,64 +158,70 @@ def build_lake(spark: SparkSession, input_dir: str, mirror: bool = True) -> Data
     def raw(name: str) -> DataFrame | None:
         return read_table(spark, f"{input_dir.rstrip('/')}/{name}.parquet", missing="skip")
 
-    def put(layer: str, name: str, df: DataFrame | None, partition_by: tuple[str, ...] = ()) -> None:
+    def put(layer: str, name: str, df: DataFrame | None, partition_by: tuple[str, ...]) -> tuple[str, str, DataFrame, int] | None:
         if df is None:
-            return
+            return None
         path = table_path(spark, layer, name)
         m = table_path(spark, "mirror", f"{layer}/{name}") if mirror and layer in ("silver", "gold") else None
         publish_table(df, path, mirror=m, partition_by=partition_by)
         back = spark.read.parquet(path)
-        written[name] = back
-        report.append((layer, name, back.count()))
-
-    def need(*names: str) -> bool:
+        return layer, name, back, back.count()
+
+    def run(steps: list[Step]) -> None:
+        with ThreadPoolExecutor(max_workers=max(1, parallel_tables)) as pool:
+            futures = [pool.submit(lambda st=st: put(st[0], st[1], st[2](), st[3])) for st in steps]
+            for fut in futures:
+                done = fut.result()
+                if done is not None:
+                    layer, name, back, rows = done
+                    written[name] = back
+                    report.append((layer, name, rows))
+
+    def w(*names: str):
         return all(n in written for n in names)
 
-    events_raw = raw("gh_events")
-    if events_raw is not None:
-        events = read_event_archive(spark, f"{input_dir.rstrip('/')}/gh_events.parquet", fmt="parquet")
-        put("bronze", "github_events", curate.flatten_events(events).withColumn("processing_time", F.current_timestamp()), ("date",))
-    surveys_raw = raw("survey_responses")
-    if surveys_raw is not None:
-        put("bronze", "stackoverflow_surveys", bronze_surveys([surveys_raw]))
+    events_raw, surveys_raw = raw("gh_events"), raw("survey_responses")
     postings_raw, salaries_raw, labor_raw = raw("job_postings"), raw("job_salaries"), raw("labor_series")
-    if postings_raw is not None:
-        put("bronze", "job_postings", as_text(postings_raw))
-    if salaries_raw is not None:
-        put("bronze", "job_salaries", as_text(salaries_raw))
-    if labor_raw is not None:
-        put("bronze", "bls", labor_raw)
-
-    if need("job_salaries"):
-        put("silver", "unified_salaries", curate.unify_salaries(written["job_salaries"]))
-    if need("bls"):
-        put("silver", "bls_employment", curate.normalize_labor_series(written["bls"]))
-    if surveys_raw is not None:
-        put("silver", "stackoverflow_basic", curate.normalize_survey(surveys_raw))
-
-    if need("unified_salaries"):
-        put("gold", "ml_features", curate.salary_features(written["unified_salaries"]))
-    if need("job_postings"):
-        p = written["job_postings"]
-        put("gold", "skills_demand", market.skills_demand(p))
-        put("gold", "location_hotspots", market.location_hotspots(p))
-        put("gold", "monthly_skill_demand", market.monthly_skill_demand(p))
-        put("gold", "skill_cooccurrence", market.skill_cooccurrence(p))
-    if need("stackoverflow_basic"):
-        put("gold", "so_top_languages", market.survey_language_counts(written["stackoverflow_basic"]))
-        put("gold", "so_devtype_distribution", market.survey_devtype_distribution(written["stackoverflow_basic"]))
-    if need("job_postings"):
-        put("gold", "company_hiring_velocity", market.company_hiring_velocity(written["job_postings"]))
-        put("gold", "company_size_distribution", market.company_size_distribution(written["job_postings"]))
-    if need("github_events"):
-        ev = written["github_events"]
-        put("gold", "gh_repo_type_counts", market.repo_type_counts(ev))
-        put("gold", "gh_hourly_trends", market.hourly_event_trends(ev))
-        put("gold", "gh_language_monthly", market.language_monthly_activity(ev))
-    if need("gh_language_monthly", "monthly_skill_demand"):
-        put("gold", "tech_job_linkage", market.tech_job_linkage(written["gh_language_monthly"], written["monthly_skill_demand"]))
-    if need("bls_employment"):
-        put("gold", "bls_health_index", market.employment_health_index(written["bls_employment"]))
+
+    def events() -> DataFrame | None:
+        if events_raw is None:
+            return None
+        archive = read_event_archive(spark, f"{input_dir.rstrip('/')}/gh_events.parquet", fmt="parquet")
+        flat = curate.flatten_events(archive).withColumn("processing_time", F.current_timestamp())
+        return spread(flat, by="date")
+
+    run([
+        ("bronze", "github_events", events, ("date",)),
+        ("bronze", "stackoverflow_surveys", lambda: None if surveys_raw is None else bronze_surveys([surveys_raw]), ()),
+        ("bronze", "job_postings", lambda: None if postings_raw is None else as_text(postings_raw), ()),
+        ("bronze", "job_salaries", lambda: None if salaries_raw is None else as_text(salaries_raw), ()),
+        ("bronze", "bls", lambda: labor_raw, ()),
+    ])
+    run([
+        ("silver", "unified_salaries", lambda: curate.unify_salaries(written["job_salaries"]) if w("job_salaries") else None, ()),
+        ("silver", "bls_employment", lambda: curate.normalize_labor_series(written["bls"]) if w("bls") else None, ()),
+        ("silver", "stackoverflow_basic", lambda: None if surveys_raw is None else curate.normalize_survey(surveys_raw), ()),
+    ])
+
+    def on(names: tuple[str, ...], build: Callable[..., DataFrame]) -> Callable[[], DataFrame | None]:
+        return lambda: build(*[written[n] for n in names]) if w(*names) else None
+
+    run([
+        ("gold", "ml_features", on(("unified_salaries",), curate.salary_features), ()),
+        ("gold", "skills_demand", on(("job_postings",), market.skills_demand), ()),
+        ("gold", "location_hotspots", on(("job_postings",), market.location_hotspots), ()),
+        ("gold", "monthly_skill_demand", on(("job_postings",), market.monthly_skill_demand), ()),
+        ("gold", "skill_cooccurrence", on(("job_postings",), market.skill_cooccurrence), ()),
+        ("gold", "so_top_languages", on(("stackoverflow_basic",), market.survey_language_counts), ()),
+        ("gold", "so_devtype_distribution", on(("stackoverflow_basic",), market.survey_devtype_distribution), ()),
+        ("gold", "company_hiring_velocity", on(("job_postings",), market.company_hiring_velocity), ()),
+        ("gold", "company_size_distribution", on(("job_postings",), market.company_size_distribution), ()),
+        ("gold", "gh_repo_type_counts", on(("github_events",), market.repo_type_counts), ()),
+        ("gold", "gh_hourly_trends", on(("github_events",), market.hourly_event_trends), ()),
+        ("gold", "gh_language_monthly", on(("github_events",), lambda ev: market.language_monthly_activity(spread(ev))), ()),
+        ("gold", "bls_health_index", on(("bls_employment",), market.employment_health_index), ()),
+    ])
+    run([("gold", "tech_job_linkage", on(("gh_language_monthly", "monthly_skill_demand"), market.tech_job_linkage), ())])
     return spark.createDataFrame(report, "layer string, table_name string, rows bigint")
 
 
