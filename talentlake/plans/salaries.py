@@ -219,3 +219,92 @@ SELECT (SELECT count(*) FROM job_postings) AS jobs,
 
 
 MARKET_SUMMARY_SQL = market_summary_sql()
+
+
+# -- further dashboard statistics --------------------------------------------------------------
+
+
+def median_salary_by_currency(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The ten currencies with the highest median salary."""
+    return salary.median_salary_by(unified_salaries(spark, input_dir), "currency", 10)
+
+
+MEDIAN_SALARY_BY_CURRENCY_SQL = f"""WITH {UNIFIED_SALARIES_CTE},
+m AS (SELECT currency, count(*) AS rows, quantile_cont(salary_amount, 0.5) AS median FROM us WHERE currency IS NOT NULL GROUP BY currency)
+SELECT CAST(row_number() OVER (ORDER BY median DESC, currency) AS INTEGER) AS rank, currency, rows, median FROM m QUALIFY rank <= 10"""
+
+
+def salary_range_by_period(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Rows, mean, minimum and maximum salary per pay period."""
+    return salary.salary_range_by(unified_salaries(spark, input_dir), "period")
+
+
+SALARY_RANGE_BY_PERIOD_SQL = f"""WITH {UNIFIED_SALARIES_CTE}
+SELECT period, count(*) AS rows, avg(salary_amount) AS mean, min(salary_amount) AS min, max(salary_amount) AS max
+FROM us WHERE period IS NOT NULL GROUP BY period"""
+
+
+def period_distribution(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Share of salary records per pay period."""
+    return salary.value_distribution(unified_salaries(spark, input_dir), "period")
+
+
+PERIOD_DISTRIBUTION_SQL = f"""WITH {UNIFIED_SALARIES_CTE},
+c AS (SELECT period, count(*) AS count FROM us WHERE period IS NOT NULL GROUP BY period)
+SELECT CAST(row_number() OVER (ORDER BY count DESC, period) AS INTEGER) AS rank, period, count,
+  count / (SELECT sum(count) FROM c) AS share
+FROM c"""
+
+
+def top_paying_periods(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Pay periods ranked by mean salary."""
+    return salary.top_paying(unified_salaries(spark, input_dir), "period", None)
+
+
+TOP_PAYING_PERIODS_SQL = f"""WITH {UNIFIED_SALARIES_CTE},
+m AS (SELECT period, avg(salary_amount) AS mean_salary, count(*) AS rows FROM us WHERE period IS NOT NULL GROUP BY period)
+SELECT CAST(row_number() OVER (ORDER BY mean_salary DESC, period) AS INTEGER) AS rank, period, mean_salary, rows FROM m"""
+
+
+def salary_amount_histogram(spark: SparkSession, input_dir: str) -> DataFrame:
+    """50-bin equal-width histogram of unified salary amounts."""
+    from talentlake.operators import market
+
+    return market.histogram(unified_salaries(spark, input_dir), "salary_amount", 50)
+
+
+def _histogram_sql(values_cte: str, bins: int) -> str:
+    return f"""{values_cte},
+s AS (SELECT min(x) AS lo, max(x) AS hi, count(*) AS n FROM v),
+bins AS (
+  SELECT CAST(b AS INTEGER) AS bin FROM s, range(1, {bins + 1}) t(b) WHERE s.n > 0 AND s.hi > s.lo
+  UNION ALL SELECT 1 FROM s WHERE s.n > 0 AND s.hi = s.lo
+),
+assigned AS (
+  SELECT CASE WHEN s.hi = s.lo THEN 1
+              ELSE least(CAST(floor((x - s.lo) / ((s.hi - s.lo) / {bins})) AS INTEGER) + 1, {bins}) END AS bin
+  FROM v, s
+)
+SELECT bins.bin,
+  CASE WHEN s.hi = s.lo THEN s.lo ELSE s.lo + (bins.bin - 1) * ((s.hi - s.lo) / {bins}) END AS lower,
+  CASE WHEN s.hi = s.lo THEN s.lo ELSE s.lo + bins.bin * ((s.hi - s.lo) / {bins}) END AS upper,
+  (SELECT count(*) FROM assigned a WHERE a.bin = bins.bin) AS count
+FROM bins, s"""
+
+
+SALARY_AMOUNT_HISTOGRAM_SQL = _histogram_sql(f"WITH {UNIFIED_SALARIES_CTE}, v AS (SELECT salary_amount AS x FROM us)", 50)
+
+
+def max_salary_histogram(spark: SparkSession, input_dir: str) -> DataFrame:
+    """30-bin equal-width histogram of the positive maximum salaries of raw postings."""
+    from talentlake.functions import plain_number
+    from talentlake.operators import market
+
+    postings = table(spark, input_dir, "job_postings")
+    values = postings.select(plain_number(F.col("max_salary")).alias("max_salary")).where(F.col("max_salary") > 0)
+    return market.histogram(values, "max_salary", 30)
+
+
+MAX_SALARY_HISTOGRAM_SQL = _histogram_sql(
+    f"WITH v AS (SELECT x FROM (SELECT {q.plain_number('max_salary')} AS x FROM job_postings) WHERE x > 0)", 30
+)

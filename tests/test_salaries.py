@@ -60,3 +60,20 @@ def test_approx_median_by_currency_within_rank_error(spark, request, which):
     for c, vals in by.items():
         assert out[c]["rows"] == len(vals)
         assert _rank_ok(vals, out[c]["median"], 0.5, max(1, 0.01 * len(vals)))
+
+
+MORE = [
+    ("median_salary_by_currency", s.median_salary_by_currency, s.MEDIAN_SALARY_BY_CURRENCY_SQL),
+    ("salary_range_by_period", s.salary_range_by_period, s.SALARY_RANGE_BY_PERIOD_SQL),
+    ("period_distribution", s.period_distribution, s.PERIOD_DISTRIBUTION_SQL),
+    ("top_paying_periods", s.top_paying_periods, s.TOP_PAYING_PERIODS_SQL),
+    ("salary_amount_histogram", s.salary_amount_histogram, s.SALARY_AMOUNT_HISTOGRAM_SQL),
+    ("max_salary_histogram", s.max_salary_histogram, s.MAX_SALARY_HISTOGRAM_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", MORE, ids=[c[0] for c in MORE])
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_more_statistics_match_duckdb(spark, request, which, name, job, sql):
+    d = request.getfixturevalue(which)
+    assert_same(job(spark, d), duck(d), sql)
