@@ -85,6 +85,16 @@ def ingest_csv_tree(spark: SparkSession, input_dir: str) -> DataFrame:
     return ingest_datasets(spark, loaders, AS_OF)
 
 
+def ingest_csv_folder(spark: SparkSession, root: str, as_of: dt.date | dt.datetime = AS_OF) -> DataFrame:
+    """Load every CSV file under ``root`` into its own bronze dataset table,
+    each read with its own header; a file that fails does not stop the others."""
+    from talentlake.sources.files import csv_datasets
+    from talentlake.sources.tables import read_csv
+
+    loaders = {name: (lambda p=path: read_csv(spark, p)) for name, path in csv_datasets(spark, root).items()}
+    return ingest_datasets(spark, loaders, as_of)
+
+
 def _not_empty(cols: list[str]) -> str:
     return " OR ".join(f"({c} IS NOT NULL AND CAST({c} AS VARCHAR) <> '')" for c in cols)
 
