@@ -51,3 +51,48 @@ def test_csv_folder_one_table_per_file(spark, tmp_path):
     (tmp_path / "salaries.csv").write_text("salary_id,max_salary\n9,100\n")
     out = {r["dataset"]: (r["rows"], r["status"]) for r in ingest.ingest_csv_folder(spark, str(tmp_path)).collect()}
     assert out == {"jobs__postings": (2, "ok"), "salaries": (1, "ok")}
+
+
+def _xlsx(path, rows, shared=True):
+    """Write a minimal one-sheet workbook; made-up cells for the test."""
+    import zipfile
+
+    strings = []
+
+    def cell(ref, v):
+        if isinstance(v, (int, float)):
+            return f'<c r="{ref}"><v>{v}</v></c>'
+        if shared:
+            strings.append(v)
+            return f'<c r="{ref}" t="s"><v>{len(strings) - 1}</v></c>'
+        return f'<c r="{ref}" t="inlineStr"><is><t>{v}</t></is></c>'
+
+    body = "".join(
+        f'<row r="{i + 1}">' + "".join(cell(f"{chr(65 + j)}{i + 1}", v) for j, v in enumerate(r) if v is not None) + "</row>"
+        for i, r in enumerate(rows)
+    )
+    ns = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+    rel = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
+    with zipfile.ZipFile(path, "w") as z:
+        z.writestr("xl/workbook.xml", f'<workbook {ns} {rel}><sheets><sheet name="S" sheetId="1" r:id="rId1"/></sheets></workbook>')
+        z.writestr("xl/_rels/workbook.xml.rels", '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+                   '<Relationship Id="rId1" Type="worksheet" Target="worksheets/sheet1.xml"/></Relationships>')
+        z.writestr("xl/worksheets/sheet1.xml", f"<worksheet {ns}><sheetData>{body}</sheetData></worksheet>")
+        sst = "".join(f"<si><t>{s}</t></si>" for s in strings)
+        z.writestr("xl/sharedStrings.xml", f"<sst {ns}>{sst}</sst>")
+
+
+def test_labor_workbooks(spark, tmp_path):
+    from talentlake.sources.workbooks import read_labor_workbooks
+
+    _xlsx(tmp_path / "national_2023_dl.xlsx", [["SERIES_ID", "Year", "period", "VALUE"], ["S1", 2023, "M01", 10.5], ["S1", 2023, "M13", None], ["S2", None, "M02", 3]])
+    _xlsx(tmp_path / "oesm24nat.xlsx", [["series_id", "period"], ["S3", "M01"]], shared=False)
+    _xlsx(tmp_path / "other.xlsx", [["a", "b"], [1, 2]])
+    (tmp_path / "broken.xlsx").write_bytes(b"not a zip")
+    rows = sorted(tuple(r) for r in read_labor_workbooks(spark, str(tmp_path)).collect())
+    assert rows == [
+        ("S1", 2023, "M01", 10.5, "national_2023_dl.xlsx"),
+        ("S1", 2023, "M13", None, "national_2023_dl.xlsx"),
+        ("S2", None, "M02", 3.0, "national_2023_dl.xlsx"),
+        ("S3", None, "M01", None, "oesm24nat.xlsx"),
+    ]
