@@ -199,6 +199,13 @@ def request_features(requests: DataFrame, currency_labels: list[str], period_lab
     )
 
 
+def score_salaries(model: PipelineModel, features: DataFrame, names=FEATURES) -> DataFrame:
+    """Predictions for already encoded feature rows; a feature column the
+    frame lacks counts as 0."""
+    missing = {c: F.lit(0) for c in names if c not in features.columns}
+    return model.transform(features.withColumns(missing) if missing else features)
+
+
 def predict_with_bounds(model: PipelineModel, features: DataFrame) -> DataFrame:
     p = F.col("prediction")
     return model.transform(features).select(

@@ -84,3 +84,9 @@ def spread(df: DataFrame, by: str | None = None) -> DataFrame:
     if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target, by) if by else df.repartition(target)
+
+
+def read_parts(spark: SparkSession, path: str) -> DataFrame:
+    """Every Parquet part under ``path`` as one table, parts whose columns
+    differ merged by name (a column a part lacks is NULL in its rows)."""
+    return spark.read.option("mergeSchema", True).parquet(path)

@@ -96,3 +96,12 @@ def test_labor_workbooks(spark, tmp_path):
         ("S2", None, "M02", 3.0, "national_2023_dl.xlsx"),
         ("S3", None, "M01", None, "oesm24nat.xlsx"),
     ]
+
+
+def test_parts_with_different_columns(spark, tmp_path):
+    spark.createDataFrame([(1, "a")], "id long, x string").write.parquet(str(tmp_path / "t" / "p1"))
+    spark.createDataFrame([(2, 2.5)], "id long, y double").write.parquet(str(tmp_path / "t" / "p2"))
+    from talentlake.sources.tables import read_parts
+
+    rows = sorted(tuple(r) for r in read_parts(spark, str(tmp_path / "t" / "*")).select("id", "x", "y").collect())
+    assert rows == [(1, "a", None), (2, None, 2.5)]

@@ -71,3 +71,17 @@ def test_request_features_clamp_and_unseen_codes(spark):
     got = {r["request_id"]: (r["currency_code"], r["period_code"], r["job_id_length"])
            for r in models.request_features(reqs, ["EUR", "USD"], ["HOURLY", "YEARLY"]).collect()}
     assert got == {1: (1, 1, 5), 2: (0, 0, 5), 3: (0, 1, 20), 4: (1, 1, 9)}
+
+
+def test_scoring_treats_absent_features_as_zero(spark):
+    from pyspark.ml import Pipeline
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import LinearRegression
+
+    train = spark.createDataFrame([(float(a), float(b), float(c), 2.0 * a + b) for a in range(5) for b in range(3) for c in range(2)],
+                                  "currency_code double, period_code double, job_id_length double, salary double")
+    model = Pipeline(stages=[VectorAssembler(inputCols=list(models.FEATURES), outputCol="features"),
+                             LinearRegression(labelCol="salary")]).fit(train)
+    feats = spark.createDataFrame([(3.0, 1.0)], "currency_code double, period_code double")
+    got = models.score_salaries(model, feats).first()["prediction"]
+    assert abs(got - 7.0) < 1e-6
