@@ -1,7 +1,7 @@
 """Bronze and silver transforms: column binding, typing, cleaning, unions.
 
 Each function takes and returns DataFrames and triggers no Spark action;
-parameters that the reference took from the wall clock are ``as_of`` arguments.
+dates that would otherwise come from the wall clock are ``as_of`` arguments.
 """
 
 from __future__ import annotations
