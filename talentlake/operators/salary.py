@@ -1,12 +1,10 @@
 """Salary statistics over the unified salary table (salary_id, job_id,
 currency, salary_amount, period).
 
-Exact percentiles use Spark's ``percentile`` aggregate, which interpolates
-linearly between order statistics.  Its partial aggregation keeps one counter
-per distinct amount in each task, so memory follows the number of distinct
-amounts of a group, not its rows; salaries repeat heavily.  For inputs where
-even that is too much, the ``approx_*`` functions use ``percentile_approx``,
-a mergeable sketch with a stated rank error.
+Exact percentiles (linear interpolation between order statistics) come from
+``exact_percentiles``: a mergeable sketch brackets each rank, so no task ever
+holds a whole group, however hot.  The ``approx_*`` functions return the
+sketch's own answer, within a stated rank error, in one pass.
 """
 
 from __future__ import annotations
@@ -24,10 +22,62 @@ AMOUNT = "salary_amount"
 APPROX_ACCURACY = 10000
 
 
+# Rank resolution of the sketch that brackets exact percentiles: the values
+# gathered per group and percentile are about 6 / BRACKET_ACCURACY of its rows.
+BRACKET_ACCURACY = 100_000
+
+
 def _n() -> F.Column:
     return F.count(F.lit(1))
 
 
+def exact_percentiles(
+    df: DataFrame, col: str, probs: Sequence[float], keys: Sequence[str] = (), accuracy: int = BRACKET_ACCURACY
+) -> DataFrame:
+    """Exact percentiles of ``col`` (linear interpolation at position
+    ``(n - 1) * p``) per group of ``keys``, as ``keys + [n, q]`` with ``q`` an
+    array in the order of ``probs``; NULL values are ignored.
+
+    No task holds a whole group: a mergeable ``percentile_approx`` sketch
+    brackets each target rank within ``3 n / accuracy`` ranks, distributed
+    counts give the rows below each bracket, and only the values inside a
+    bracket (about ``6 n / accuracy`` of them) plus its two neighbours are
+    gathered, sorted and read at the exact rank."""
+    vals = df.where(F.col(col).isNotNull()).select(*keys, F.col(col).cast("double").alias("_x"))
+    k = len(probs)
+    lo_q = [max(0.0, p - 3.0 / accuracy) for p in probs]
+    hi_q = [min(1.0, p + 3.0 / accuracy) for p in probs]
+    sketch = [_n().alias("n"), F.percentile_approx("_x", lo_q + hi_q, accuracy).alias("_b")]
+    if keys:
+        bounds = vals.groupBy(*keys).agg(*sketch)
+        joined = vals.join(bounds, list(keys))
+    else:
+        one = vals.agg(*sketch)
+        joined = vals.select("_x", one.select("n").scalar().alias("n"), one.select("_b").scalar().alias("_b"))
+    x = F.col("_x")
+    aggs = [F.first("n").alias("n")]
+    for i in range(k):
+        lo, hi = F.col("_b")[i], F.col("_b")[k + i]
+        aggs.append(F.count_if(x < lo).alias(f"_below{i}"))
+        aggs.append(F.array_sort(F.collect_list(F.when((x >= lo) & (x <= hi), x))).alias(f"_mid{i}"))
+        # The sketch ranks at ceil(q * n) while the exact position is (n - 1) * p;
+        # they differ by less than one rank, so one neighbour on each side closes the gap.
+        aggs.append(F.max(F.when(x < lo, x)).alias(f"_pred{i}"))
+        aggs.append(F.min(F.when(x > hi, x)).alias(f"_succ{i}"))
+    parts = joined.groupBy(*keys).agg(*aggs) if keys else joined.agg(*aggs)
+    qs = []
+    for i, p in enumerate(probs):
+        pos = (F.col("n") - F.lit(1)).cast("double") * F.lit(float(p))
+        r0, r1 = F.floor(pos), F.ceil(pos)
+        pred, succ = F.col(f"_pred{i}"), F.col(f"_succ{i}")
+        window = F.filter(F.concat(F.array(pred), F.col(f"_mid{i}"), F.array(succ)), lambda v: v.isNotNull())
+        base = F.col(f"_below{i}") - F.when(pred.isNotNull(), F.lit(1)).otherwise(F.lit(0))
+        v0 = F.element_at(window, (r0 - base + F.lit(1)).cast("int"))
+        v1 = F.element_at(window, (r1 - base + F.lit(1)).cast("int"))
+        qs.append(F.when(F.col("n") > 0, v0 + (pos - r0) * (v1 - v0)))
+    return parts.select(*keys, F.col("n").cast("long").alias("n"), F.array(*qs).alias("q"))
+
+
 def value_distribution(unified: DataFrame, key: str, k: int | None = None) -> DataFrame:
     """Rows and share of all non-NULL rows per non-NULL value of ``key``; the
     k most frequent when ``k`` is given (ties by value)."""
@@ -43,10 +93,11 @@ def value_distribution(unified: DataFrame, key: str, k: int | None = None) -> Da
 def salary_summary(unified: DataFrame) -> DataFrame:
     """Rows, mean, median, extremes and distinct currencies and periods."""
     a = F.col(AMOUNT)
+    median = exact_percentiles(unified, AMOUNT, [0.5]).select(F.col("q")[0]).scalar()
     return unified.agg(
         _n().alias("rows"),
         F.avg(a).alias("mean"),
-        F.percentile(a, 0.5).alias("median"),
+        median.alias("median"),
         F.min(a).alias("min"),
         F.max(a).alias("max"),
         F.count_distinct("currency").alias("currencies"),
@@ -56,8 +107,8 @@ def salary_summary(unified: DataFrame) -> DataFrame:
 
 def salary_quartiles(unified: DataFrame) -> DataFrame:
     """Exact 25th, 50th and 75th percentiles with linear interpolation."""
-    qs = F.percentile(F.col(AMOUNT), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    return unified.agg(qs.alias("q")).select(F.col("q")[0].alias("q1"), F.col("q")[1].alias("q2"), F.col("q")[2].alias("q3"))
+    qs = exact_percentiles(unified, AMOUNT, [0.25, 0.5, 0.75])
+    return qs.select(F.col("q")[0].alias("q1"), F.col("q")[1].alias("q2"), F.col("q")[2].alias("q3"))
 
 
 def approx_salary_quartiles(unified: DataFrame, accuracy: int = APPROX_ACCURACY) -> DataFrame:
@@ -89,11 +140,8 @@ def salary_range_by(unified: DataFrame, key: str) -> DataFrame:
 def median_salary_by(unified: DataFrame, key: str, k: int | None = None) -> DataFrame:
     """Rows and exact median per non-NULL ``key``, ranked by median descending
     (ties by key); the first k when ``k`` is given."""
-    meds = (
-        unified.where(F.col(key).isNotNull() & F.col(AMOUNT).isNotNull())
-        .groupBy(key)
-        .agg(_n().alias("rows"), F.percentile(F.col(AMOUNT), 0.5).alias("median"))
-    )
+    kept = unified.where(F.col(key).isNotNull() & F.col(AMOUNT).isNotNull())
+    meds = exact_percentiles(kept, AMOUNT, [0.5], [key]).select(key, F.col("n").alias("rows"), F.col("q")[0].alias("median"))
     if k is None:
         ranked = top_k(meds, None, [F.desc("median"), F.asc(key)], partition_by=[F.lit(1)])
     else:
@@ -132,9 +180,8 @@ def _count_map(unified: DataFrame, key: str) -> F.Column:
 def daily_insights(unified: DataFrame) -> DataFrame:
     """One record: rows, mean, median and row counts by currency and by period.
     The maps hold one entry per distinct code, gathered after grouping."""
-    head = unified.agg(
-        _n().alias("rows"), F.avg(AMOUNT).alias("mean"), F.percentile(F.col(AMOUNT), 0.5).alias("median")
-    )
+    median = exact_percentiles(unified, AMOUNT, [0.5]).select(F.col("q")[0]).scalar()
+    head = unified.agg(_n().alias("rows"), F.avg(AMOUNT).alias("mean"), median.alias("median"))
     return head.select(
         "rows",
         "mean",
@@ -170,11 +217,9 @@ def salary_interval(
     interpolation) of positive amounts in its (currency, period) cell; an
     empty cell falls back to all positive amounts."""
     ref = unified.where(F.col(AMOUNT) > 0)
-    qs = F.percentile(F.col(AMOUNT), F.array(F.lit(lo), F.lit(hi)))
-    cells = ref.where(F.col("currency").isNotNull() & F.col("period").isNotNull()).groupBy("currency", "period").agg(
-        qs.alias("q"), _n().alias("cell_rows")
-    )
-    overall = ref.select(qs).scalar()
+    keyed = ref.where(F.col("currency").isNotNull() & F.col("period").isNotNull())
+    cells = exact_percentiles(keyed, AMOUNT, [lo, hi], ["currency", "period"]).withColumnRenamed("n", "cell_rows")
+    overall = exact_percentiles(ref, AMOUNT, [lo, hi]).select("q").scalar()
     joined = requests.join(cells, ["currency", "period"], "left")
     found = F.col("cell_rows").isNotNull()
     q = F.when(found, F.col("q")).otherwise(overall)

@@ -133,3 +133,28 @@ def test_results_survive_repartitioning(spark, small_dir):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     by_skill = a.groupBy("skill").agg(F.sum("mentions").alias("n"))
     assert by_skill.exceptAll(market.skills_demand(p).withColumnRenamed("count", "n")).count() == 0
+
+
+@pytest.mark.parametrize("accuracy", [10, 1000, 100000])
+def test_exact_percentiles_match_full_sort(spark, accuracy):
+    import random
+
+    random.seed(accuracy)
+    # made-up amounts: heavy repeats, tiny groups and one hot group
+    rows = [("hot", float(random.choice([random.randint(0, 40), random.random() * 900]))) for _ in range(20000)]
+    rows += [("one", 5.0), ("two", 69.4), ("two", 6367.7), ("four", 1.0), ("four", 2.0), ("four", 2.0), ("four", 9.0), ("nul", None)]
+    df = spark.createDataFrame(rows, "k string, x double").repartition(7)
+    probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0]
+    got = {r["k"]: (r["n"], [round(v, 9) for v in r["q"]]) for r in salary.exact_percentiles(df, "x", probs, ["k"], accuracy).collect()}
+    want = {}
+    for k in {r[0] for r in rows if r[1] is not None}:
+        v = sorted(x for kk, x in rows if kk == k and x is not None)
+        qs = []
+        for p in probs:
+            pos = (len(v) - 1) * p
+            lo, hi = int(pos // 1), -int(-pos // 1)
+            qs.append(round(v[lo] + (pos - lo) * (v[hi] - v[lo]), 9))
+        want[k] = (len(v), qs)
+    assert got == want
+    whole = salary.exact_percentiles(df.where("k = 'two'"), "x", [0.1, 0.9], accuracy=accuracy).first()
+    assert [round(v, 9) for v in whole["q"]] == want["two"][1][1:2] + want["two"][1][5:6]
