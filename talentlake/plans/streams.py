@@ -23,16 +23,22 @@ from talentlake.streaming.runner import run_until_caught_up, stream_locations
 TOPIC_TABLE = "job_stream"
 
 
-def _messages(spark: SparkSession, input_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def _messages(
+    spark: SparkSession, input_dir: str, max_files_per_trigger: int | None = None, bootstrap_servers: str | None = None
+) -> DataFrame:
+    """The topic as a stream: Kafka when ``bootstrap_servers`` is given, else
+    the input folder's message table."""
+    if bootstrap_servers:
+        return job_events.kafka_messages(spark, bootstrap_servers)
     table(spark, input_dir, TOPIC_TABLE)  # configures the session
     return job_events.file_messages(spark, input_dir, f"{TOPIC_TABLE}.parquet", max_files_per_trigger)
 
 
-def read_job_events(spark: SparkSession, input_dir: str) -> DataFrame:
+def read_job_events(spark: SparkSession, input_dir: str, bootstrap_servers: str | None = None) -> DataFrame:
     """Consume the topic from the earliest offset, decode every message (bad
     ones flagged) and append the rows to bronze ``job_events``."""
-    sink, checkpoint = stream_locations(spark, "bronze", "job_events", input_dir)
-    decoded = job_events.decode(_messages(spark, input_dir)).drop("value")
+    sink, checkpoint = stream_locations(spark, "bronze", "job_events", bootstrap_servers or input_dir)
+    decoded = job_events.decode(_messages(spark, input_dir, bootstrap_servers=bootstrap_servers)).drop("value")
     writer = decoded.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint).option("path", sink)
     run_until_caught_up(writer)
     return spark.read.schema(decoded.schema).parquet(sink).select(*job_events.DECODED_COLUMNS)
@@ -82,7 +88,7 @@ def drain_job_events(spark: SparkSession, input_dir: str, max_events: int = 5) -
     return spark.createDataFrame([tuple(r) for r in taken], schema)
 
 
-def publish_job_events(spark: SparkSession, input_dir: str) -> DataFrame:
+def publish_job_events(spark: SparkSession, input_dir: str, bootstrap_servers: str | None = None) -> DataFrame:
     """Publish every curated posting once as a job_posting message.
 
     The curated postings are staged once per input; the stream reads the
@@ -94,22 +100,26 @@ def publish_job_events(spark: SparkSession, input_dir: str) -> DataFrame:
     if read_table(spark, staged, missing="skip") is None:
         curate.unify_postings(table(spark, input_dir, "job_postings")).write.mode("errorifexists").parquet(staged)
     unified = spark.readStream.schema(spark.read.parquet(staged).schema).parquet(staged)
-    writer = (
-        job_events.posting_events(unified)
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .option("path", sink)
-    )
+    events = job_events.posting_events(unified)
+    if bootstrap_servers:
+        writer = (
+            events.writeStream.format("kafka")
+            .option("kafka.bootstrap.servers", bootstrap_servers)
+            .option("topic", job_events.TOPIC)
+            .option("checkpointLocation", checkpoint)
+        )
+        run_until_caught_up(writer)
+        return events.sparkSession.read.parquet(staged).transform(job_events.posting_events)
+    writer = events.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint).option("path", sink)
     run_until_caught_up(writer)
     return spark.read.schema("topic string, key string, value string").parquet(sink)
 
 
-def stream_job_event_counts(spark: SparkSession, input_dir: str) -> DataFrame:
+def stream_job_event_counts(spark: SparkSession, input_dir: str, bootstrap_servers: str | None = None) -> DataFrame:
     """Continuously count distinct events per (event_type, day); each
     micro-batch replaces the small result table with the updated counts."""
-    result, checkpoint = stream_locations(spark, "gold", "job_event_counts", input_dir)
-    counts = job_events.distinct_event_counts(job_events.decode(_messages(spark, input_dir)))
+    result, checkpoint = stream_locations(spark, "gold", "job_event_counts", bootstrap_servers or input_dir)
+    counts = job_events.distinct_event_counts(job_events.decode(_messages(spark, input_dir, bootstrap_servers=bootstrap_servers)))
 
     def replace(batch: DataFrame, _epoch: int) -> None:
         batch.write.mode("overwrite").parquet(result)

@@ -39,6 +39,7 @@ def test_source_gate_fails_only_without_files(spark):
 
 
 def test_validation_reads_first_lines_only(spark):
+    # made-up listing and archive lines, some deliberately broken
     files = spark.createDataFrame(
         [("/lake/raw/github/2024-10-01-1.json.gz", 10), ("/lake/raw/github/2024-10-01-2.json.gz", 10),
          ("/lake/raw/github/2024-10-01-3.json.gz", 0), ("/lake/raw/github/2024-10-01-4.json.gz", 10)],

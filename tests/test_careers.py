@@ -35,6 +35,7 @@ def _salary_requests(spark, rows):
 
 
 def test_rule_estimates(spark):
+    # made-up salary requests
     reqs = _salary_requests(
         spark,
         [(1, "Senior Data Scientist", 5.0, ["Python", "Kubernetes", "AWS"], "USD", "YEARLY", "San Francisco"),
@@ -64,6 +65,7 @@ def _career(spark, rows):
 
 
 def test_scores_by_hand(spark):
+    # made-up catalog, priorities, demand and career request
     fam = spark.createDataFrame(
         [("data_science", "programming", "python"), ("data_science", "data", "pandas"), ("data_science", "tools", "jupyter"),
          ("data_science", "data", "sql"), ("data_science", "advanced", "pytorch"), ("data_science", "other", "r"),
