@@ -144,8 +144,9 @@ def _candidates(requests: DataFrame, family_skills: DataFrame, demand: DataFrame
     fam = family_skills.select("family", "skill").distinct()
     vocab = demand.select("skill", F.col("count").alias("demand")).where(F.col("skill").isNotNull())
     from_family = reqs.join(F.broadcast(fam), "family").join(vocab, "skill", "left")
-    n_reqs = reqs.count()
-    n_vocab = vocab.count()
+    sides = reqs.select(F.lit("r").alias("side")).unionByName(vocab.select(F.lit("v").alias("side")))
+    sizes = dict(sides.groupBy("side").count().collect())
+    n_reqs, n_vocab = sizes.get("r", 0), sizes.get("v", 0)
     from_demand = grid_pairs(reqs, vocab, n_reqs, n_vocab).join(F.broadcast(fam), ["family", "skill"], "left_anti")
     cols = ["request_id", "family", "role", "held", "skill", "demand"]
     both = from_family.select(*cols, F.lit(True).alias("in_family")).unionByName(
@@ -161,6 +162,34 @@ def candidate_skills(requests: DataFrame, family_skills: DataFrame, demand: Data
     return _candidates(requests, family_skills, demand).select("request_id", "skill", "in_family")
 
 
+def candidate_counts(requests: DataFrame, family_skills: DataFrame, demand: DataFrame) -> DataFrame:
+    """Number of candidate skills per career request, |(F | V) - H| for its
+    family's skills F, the demanded skills V (one row per skill in ``demand``)
+    and its held skills H, computed without the request x vocabulary product:
+    |F| + |V| - |F & V| per family, minus the held skills found in F or V."""
+    reqs = career_requests(requests).select("request_id", "family", "held")
+    fam = family_skills.select("family", "skill").distinct()
+    vocab = demand.select("skill").where(F.col("skill").isNotNull())
+    n_vocab = vocab.select(F.count(F.lit(1))).scalar()
+    in_vocab = vocab.withColumn("in_v", F.lit(True))
+    per_family = (
+        fam.join(in_vocab, "skill", "left")
+        .groupBy("family")
+        .agg((F.count(F.lit(1)) - F.count_if(F.coalesce("in_v", F.lit(False)))).alias("only_family"))
+    )
+    held = reqs.select("request_id", "family", F.explode(F.array_distinct("held")).alias("skill"))
+    hits = (
+        held.join(F.broadcast(fam.withColumn("in_f", F.lit(True))), ["family", "skill"], "left")
+        .join(in_vocab, "skill", "left")
+        .where(F.coalesce("in_f", F.lit(False)) | F.coalesce("in_v", F.lit(False)))
+        .groupBy("request_id")
+        .agg(F.count(F.lit(1)).alias("held_hits"))
+    )
+    out = reqs.join(F.broadcast(per_family), "family", "left").join(hits, "request_id", "left")
+    total = F.coalesce("only_family", F.lit(0)) + n_vocab - F.coalesce("held_hits", F.lit(0))
+    return out.select("request_id", total.cast("long").alias("candidates"))
+
+
 def _category_points(category: Column) -> Column:
     out = None
     for names, pts in CATEGORY_POINTS:
@@ -205,7 +234,7 @@ def career_recommendations(
     ascending) with the request's number of candidates."""
     cands = _candidates(requests, family_skills, demand)
     scored = score_candidates(cands, family_skills, role_priorities)
-    counts = cands.groupBy("request_id").agg(F.count(F.lit(1)).alias("candidates"))
+    counts = candidate_counts(requests, family_skills, demand)
     ranked = top_k(scored, k, [F.desc("score"), F.asc("skill")], partition_by=["request_id"])
     return ranked.join(counts, "request_id").select(
         "request_id", F.col("rank").cast("int").alias("rank"), "skill", "score", "candidates"

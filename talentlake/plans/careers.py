@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from talentlake.operators import market, recommend, salary
 from talentlake.plans import sqltext as q
-from talentlake.plans.common import table
+from talentlake.plans.common import publish, table
 from talentlake.plans.postings import DEMAND_CTE
 from talentlake.plans.salaries import UNIFIED_SALARIES_CTE, unified_salaries
 
@@ -19,7 +19,9 @@ def _requests(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def _demand(spark: SparkSession, input_dir: str) -> DataFrame:
-    return market.skills_demand(table(spark, input_dir, "job_postings"))
+    """Gold ``skills_demand``, written once and read back, so the several
+    uses of demand in one job never rescan the postings."""
+    return publish(market.skills_demand(table(spark, input_dir, "job_postings")), "gold", "skills_demand")
 
 
 def _salary_requests(spark: SparkSession, input_dir: str) -> DataFrame:
