@@ -350,10 +350,11 @@ def market_summary(postings: DataFrame, unified_salaries: DataFrame, demand: Dat
             F.transform(F.array_sort(F.collect_list(F.struct("rank", col))), lambda s: s[col]).alias("v")
         ).scalar()
 
+    head = postings.select(F.struct(F.count(F.lit(1)).alias("jobs"), F.count_distinct("company_name").alias("companies"))).scalar()
     return spark.range(1).select(
-        postings.select(F.count(F.lit(1))).scalar().alias("jobs"),
+        head["jobs"].alias("jobs"),
         unified_salaries.select(F.avg("salary_amount")).scalar().alias("mean_salary"),
-        postings.select(F.count_distinct("company_name")).scalar().alias("companies"),
+        head["companies"].alias("companies"),
         demand.select(F.count(F.lit(1))).scalar().alias("skills_tracked"),
         ranked_list(t5s, "skill").alias("top_skills"),
         ranked_list(t5t, "title").alias("top_titles"),
