@@ -16,7 +16,6 @@ broadcast unchecked.  Rankings keep only the top rows per request with
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -281,18 +280,3 @@ def learning_path(
     staged = recs.select("request_id", "rank", "skill", phase.alias("phase"))
     ranked = top_k(staged, per_phase, [F.asc("rank")], partition_by=["request_id", "phase"], rank_col="position")
     return ranked.select("request_id", "phase", F.col("position").cast("int").alias("position"), "skill")
-
-
-def scored_family_terms(family_skills: DataFrame) -> DataFrame:
-    """Catalog points per (family, skill), for inspection."""
-    return family_skills.groupBy("family", "skill").agg(F.sum(_category_points(F.col("category"))).alias("catalog"))
-
-
-__all__: Sequence[str] = (
-    "candidate_skills",
-    "career_recommendations",
-    "grid_pairs",
-    "learning_path",
-    "recommend_by_demand",
-    "role_family",
-)

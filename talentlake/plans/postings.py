@@ -4,7 +4,6 @@ and location tables, and the posting figures of the dashboards."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from talentlake.functions.text import SKILL_STOP_WORDS
 from talentlake.operators import curate, market

@@ -73,12 +73,6 @@ CLEAN_SALARIES_SQL = f"""WITH {UNIFIED_SALARIES_CTE}
 SELECT * FROM us WHERE NOT isnan(salary_amount) AND salary_amount > 1000 AND salary_amount < 1000000"""
 
 
-SALARY_UNION_COLUMNS = (
-    "salary_id", "job_id", "max_salary", "med_salary", "min_salary", "pay_period", "currency",
-    "compensation_type", "source", "processed_date",
-)
-
-
 def salary_dataset_union(spark: SparkSession, input_dir: str) -> DataFrame:
     """Stack survey pay columns and salary tables into silver
     ``unified_salary_data``, written as CSV with a header."""

@@ -11,11 +11,10 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from talentlake.operators import curate
 from talentlake.plans.common import table
-from talentlake.session import checkpoint_dir, table_path
+from talentlake.session import checkpoint_dir
 from talentlake.sources.tables import read_table
 from talentlake.streaming import job_events
 from talentlake.streaming.runner import run_until_caught_up, stream_locations
