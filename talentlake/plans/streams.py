@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from talentlake.operators import curate
 from talentlake.plans.common import table
-from talentlake.session import checkpoint_dir
+from talentlake.session import checkpoint_dir, configure
 from talentlake.sources.tables import read_table
 from talentlake.streaming import job_events
 from talentlake.streaming.runner import run_until_caught_up, stream_locations
@@ -27,9 +27,9 @@ def _messages(
 ) -> DataFrame:
     """The topic as a stream: Kafka when ``bootstrap_servers`` is given, else
     the input folder's message table."""
+    configure(spark)
     if bootstrap_servers:
         return job_events.kafka_messages(spark, bootstrap_servers)
-    table(spark, input_dir, TOPIC_TABLE)  # configures the session
     return job_events.file_messages(spark, input_dir, f"{TOPIC_TABLE}.parquet", max_files_per_trigger)
 
 
