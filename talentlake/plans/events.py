@@ -38,7 +38,7 @@ def _events(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def bronze_events(spark: SparkSession, input_dir: str) -> DataFrame:
     """Flattened bronze event rows, not written."""
-    return spread(curate.flatten_events(_events(spark, input_dir)))
+    return curate.flatten_events(_events(spark, input_dir))
 
 
 def ingest_event_archive(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -142,8 +142,9 @@ count(*) AS count FROM gh_events GROUP BY 1, 2"""
 
 
 def language_activity(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Events per month and payload language, not written."""
-    return market.language_monthly_activity(bronze_events(spark, input_dir))
+    """Events per month and payload language, not written.  The payload parse
+    is the costly step, so a scan with fewer splits than cores is spread first."""
+    return market.language_monthly_activity(spread(bronze_events(spark, input_dir)))
 
 
 def language_monthly_activity(spark: SparkSession, input_dir: str) -> DataFrame:
