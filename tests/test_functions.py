@@ -158,3 +158,15 @@ def test_exact_percentiles_match_full_sort(spark, accuracy):
     assert got == want
     whole = salary.exact_percentiles(df.where("k = 'two'"), "x", [0.1, 0.9], accuracy=accuracy).first()
     assert [round(v, 9) for v in whole["q"]] == want["two"][1][1:2] + want["two"][1][5:6]
+
+
+def test_rank_all_is_a_global_row_number(spark):
+    from pyspark.sql import Window
+
+    from talentlake.operators.ranking import rank_all
+
+    df = spark.range(5000).select((F.col("id") * 7919 % 1000).alias("v"), F.col("id").alias("k"))
+    order = [F.desc("v"), F.asc("k")]
+    got = rank_all(df, order, parts=6).select("k", "rank")
+    want = df.withColumn("rank", F.row_number().over(Window.orderBy(*order))).select("k", "rank")
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
