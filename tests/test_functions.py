@@ -170,3 +170,14 @@ def test_rank_all_is_a_global_row_number(spark):
     got = rank_all(df, order, parts=6).select("k", "rank")
     want = df.withColumn("rank", F.row_number().over(Window.orderBy(*order))).select("k", "rank")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_spread_only_touches_under_partitioned_scans(spark):
+    from talentlake.sources.tables import spread
+
+    cores = spark.sparkContext.defaultParallelism
+    wide = spark.range(0, 1000, 1, cores * 2)
+    assert spread(wide) is wide
+    narrow = spark.range(0, 1000, 1, 1)
+    assert spread(narrow).rdd.getNumPartitions() == cores
+    assert spread(narrow).count() == 1000
