@@ -104,3 +104,16 @@ def test_role_family_rules(spark):
                          (3, "career", None, None), (4, "career", "", None), (5, "career", "Mobile SRE", None)])
     got = {r["request_id"]: r["family"] for r in df.select("request_id", recommend.role_family(df["target_role"]).alias("family")).collect()}
     assert got == {1: "web_dev", 2: "data_science", 3: "general", 4: "general", 5: "ios"}
+
+
+@pytest.mark.parametrize("which", ["mid_dir", "odd_dir"])
+def test_no_held_skill_is_recommended(spark, request, which):
+    d = request.getfixturevalue(which)
+    lists = {r["request_id"]: [s for s in (r["current_skills"] or []) if s is not None]
+             for r in spark.read.parquet(f"{d}/api_requests.parquet").where("kind = 'career'").collect()}
+    held = {k: {s.strip().lower() for s in v} for k, v in lists.items()}
+    raw = {k: {s.lower() for s in v} for k, v in lists.items()}
+    for r in c.career_recommendations(spark, d).collect():
+        assert r["skill"] not in held[r["request_id"]]
+    for r in c.recommend_by_demand(spark, d).collect():
+        assert r["skill"] not in raw[r["request_id"]]

@@ -77,3 +77,14 @@ MORE = [
 def test_more_statistics_match_duckdb(spark, request, which, name, job, sql):
     d = request.getfixturevalue(which)
     assert_same(job(spark, d), duck(d), sql)
+
+
+@pytest.mark.parametrize("which", ["mid_dir", "odd_dir"])
+def test_histogram_counts_sum_to_values(spark, request, which):
+    from talentlake.plans import postings as p_
+
+    d = request.getfixturevalue(which)
+    values = p_.unify_postings(spark, d).where("salary_amount IS NOT NULL").count()
+    bins = p_.salary_histogram(spark, d).collect()
+    assert sum(r["count"] for r in bins) == values
+    assert len(bins) in (0, 1, 60)
