@@ -17,7 +17,7 @@ from talentlake.plans.common import table
 from talentlake.session import checkpoint_dir, configure
 from talentlake.sources.tables import read_table
 from talentlake.streaming import job_events
-from talentlake.streaming.runner import run_until_caught_up, stream_locations
+from talentlake.streaming.runner import remove_own_folder, run_until_caught_up, stream_locations
 
 TOPIC_TABLE = "job_stream"
 
@@ -67,7 +67,8 @@ def drain_job_events(spark: SparkSession, input_dir: str, max_events: int = 5) -
     arrived or the topic is idle, then stop.  Each micro-batch contributes its
     valid messages with the smallest (partition, offset), so a contributing
     partition gives its earliest events; at most ``max_events`` rows ever
-    reach the driver."""
+    reach the driver.  The drain's checkpoint is its own and is removed when
+    it stops, so every drain starts from the earliest offset."""
     taken: list = []
     cols = [c for c in job_events.DECODED_COLUMNS if c not in ("broker_time", "valid")]
 
@@ -83,6 +84,7 @@ def drain_job_events(spark: SparkSession, input_dir: str, max_events: int = 5) -
         query.awaitTermination(1)
     if query.isActive:
         query.stop()
+    remove_own_folder(spark, checkpoint)
     schema = "partition int, offset bigint, event_type string, job_id string, title string, company string, salary double, location string, event_time timestamp"
     return spark.createDataFrame([tuple(r) for r in taken], schema)
 

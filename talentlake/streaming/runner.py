@@ -26,3 +26,12 @@ def stream_locations(spark: SparkSession, layer: str, name: str, source: str) ->
     sink = table_path(spark, layer, f"{name}/source={tag}")
     checkpoint = f"{checkpoint_dir(spark).rstrip('/')}/streams/{name}/{tag}"
     return sink, checkpoint
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this run created for itself (a one-off checkpoint)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(p):
+        fs.delete(p, True)
