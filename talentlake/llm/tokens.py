@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Units kept per worker before the table starts anew; about 170 bytes each.
-MAX_UNITS = 1_600_000
+MAX_UNITS = 800_000
 # Characters that count as white space for the vocabularies' split patterns.
 SPACES = r"\t-\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
 TWO_SPACES = f"[{SPACES}][{SPACES}]"
