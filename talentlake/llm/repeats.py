@@ -23,10 +23,10 @@ from talentlake.llm.words import FACTOR, INVERSE, _powers, mix, text_bytes
 MATCH = 100
 GRAM = 40
 CODES = mix(np.arange(1, 257, dtype=np.uint64))
-SLICE = 2 << 20
+SLICE = 1 << 20
 # Bits per entry, and at most, of the filters that keep settled text from being
 # sent again.  A full filter sends more and changes no result.
-FILTER_BITS, FILTER_MOST = 16, 1 << 31
+FILTER_BITS, FILTER_MOST = 64, 1 << 28
 RUN = "lead long, around long, doc long, text_key long, span long"
 
 
@@ -34,7 +34,7 @@ class Spans:
     """Hashes of any span of a row of bytes."""
 
     def __init__(self, data: np.ndarray):
-        bits = max(22, int(len(data)).bit_length())
+        bits = max(20, int(len(data)).bit_length())
         self.sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(CODES[data] * _powers(FACTOR, bits)[: len(data)], out=self.sums[1:])
         self.inverse = _powers(INVERSE, bits)
@@ -118,13 +118,16 @@ def _repeated_spans(docs: DataFrame) -> DataFrame:
     suffixes = suffixes.withColumn("place", F.rank().over(Window.partitionBy("lead", "around").orderBy("doc", "span")))
     suffixes = suffixes.withColumn("differ", F.min("around").over(bucket) < F.max("around").over(bucket))
     settled = written(suffixes.where("place > 1 or differ").select("doc", "text_key", "span", "around", (F.col("place") > 1).alias("whole")), "suffix-runs")
-    open_ = spark.sparkContext.broadcast(_filter(settled.where("not whole").select("around").distinct()))
+    # A run is told from its copies by its document and place.
+    run = F.col("around").bitwiseXOR(F.col("doc")).bitwiseXOR(F.shiftleft("span", 12))
+    open_ = spark.sparkContext.broadcast(_filter(settled.where("not whole").select(run.alias("run"))))
 
     def edges(batches):
         for batch in slices(batches, size=SLICE):
             data, ends = text_bytes(batch.column(2))
             owner, first, count, lead, around = anchor_runs(data, ends)
-            kept = np.flatnonzero(_holds(open_.value, around))
+            span = ((first - ends[owner]) << 8) | (count - 1)
+            kept = np.flatnonzero(_holds(shared.value, lead) & _holds(open_.value, around.view(np.int64) ^ batch.column(0).to_numpy()[owner] ^ (span << 12)))
             owner, first, count = owner[kept], first[kept], count[kept]
             keys = [batch.column(i).take(pa.array(owner)) for i in (0, 1)]
             texts = pa.array([data[a : a + n].tobytes() for a, n in zip(first.tolist(), (count + MATCH - 1).tolist())], pa.binary())
