@@ -13,6 +13,9 @@ so no link between them is lost.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +30,10 @@ BANDS, BAND_ROWS = 48, 6
 PLACES = BANDS * BAND_ROWS
 EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 SEEDS = mix(np.arange(1, 2 * PLACES + 1, dtype=np.uint64))
+# One bit of each place.  Of two sets with similarity 0.8, more than so many bits
+# differ with a chance of about one in a hundred million.
+SIGNATURE = 5
+MOST_DIFFERENT = 60
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
 # Texts compared with one hub in one task.
@@ -74,18 +81,27 @@ def band_hashes(rows: np.ndarray) -> np.ndarray:
     return out.view(np.int64)
 
 
+def _lists(rows: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1]), pa.array(rows.reshape(-1)))
+
+
 def _describe(docs: DataFrame, words: int) -> DataFrame:
-    """Per document the size of its set, two checksums of it, and its bands."""
+    """Per document the size of its set, two checksums of it, its bands and its
+    signature."""
 
     def describe(batches):
         for batch in slices(batches, rows=1000, size=4 << 20):
             sets = shingle_sets(batch.column(1), words)
             sizes = np.array([len(s) for s in sets], np.int64)
             sums = [np.array([f(s) for s in sets], np.uint64).view(np.int64) for f in (lambda s: s.sum(dtype=np.uint64), lambda s: mix(s ^ SEEDS[0]).sum(dtype=np.uint64))]
-            bands = pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1, dtype=np.int32) * BANDS), pa.array(band_hashes(sketches(sets)).reshape(-1)))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes), *map(pa.array, sums), bands], ["doc_id", "n_shingles", "sum1", "sum2", "bands"])
+            rows = sketches(sets)
+            bits = np.packbits(np.pad((rows & np.uint64(1)).astype(np.uint8), ((0, 0), (0, 64 * SIGNATURE - PLACES))), axis=1)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(sizes), *map(pa.array, sums), _lists(band_hashes(rows)), _lists(bits.view(np.int64))],
+                ["doc_id", "n_shingles", "sum1", "sum2", "bands", "signature"],
+            )
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(describe, "doc_id long, n_shingles long, sum1 long, sum2 long, bands array<long>")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(describe, "doc_id long, n_shingles long, sum1 long, sum2 long, bands array<long>, signature array<long>")
 
 
 def confirm(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -128,7 +144,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent:
     described = written(_describe(docs, words), "shingle-sets")
     usable = described.where("n_shingles > 0 and doc_id is not null")
     copies = ["n_shingles", "sum1", "sum2"]
-    nodes = written(usable.groupBy(copies).agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands")), "distinct-sets")
+    nodes = written(usable.groupBy(copies).agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands"), F.first("signature").alias("signature")), "distinct-sets")
     rows = nodes.select("node", "n_shingles", F.explode("bands").alias("band"))
     shared = rows.groupBy("band").agg(F.count("*").alias("n"), F.min(F.struct(F.xxhash64("node", "band").alias("rank"), "node", "n_shingles")).alias("hub")).where("n > 1")
     rows = written(rows.join(shared.select("band", "hub"), "band"), "buckets")
@@ -144,9 +160,12 @@ def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent:
     # Buckets that still hold several components: compare across them.
     placed = rows.join(parts, "node", "left").select("band", "node", "n_shingles", F.coalesce("component", "node").alias("component"))
     mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    placed = written(placed.join(mixed.select("band"), "band"), "mixed-buckets")
-    other = placed.select("band", F.col("node").alias("b"), F.col("n_shingles").alias("n_b"), F.col("component").alias("component_b"))
-    second = placed.join(other, "band").where((F.col("component") < F.col("component_b")) & alike("n_shingles", "n_b"))
+    placed = placed.join(mixed.select("band"), "band").join(nodes.select("node", "signature"), "node")
+    placed = written(placed, "mixed-buckets")
+    other = placed.select("band", F.col("node").alias("b"), F.col("n_shingles").alias("n_b"), F.col("component").alias("component_b"), F.col("signature").alias("signature_b"))
+    different = reduce(add, (F.bit_count(F.col("signature")[i].bitwiseXOR(F.col("signature_b")[i])) for i in range(SIGNATURE)))
+    near = (different <= MOST_DIFFERENT) & alike("n_shingles", "n_b")
+    second = placed.join(other, "band").where((F.col("component") < F.col("component_b")) & near)
     second = second.select(F.col("node").alias("a"), "b").distinct()
     second = written(second.join(first, ["a", "b"], "left_anti").join(first.select(F.col("b").alias("a"), F.col("a").alias("b")), ["a", "b"], "left_anti"), "cross-pairs")
     if not second.isEmpty():
@@ -155,7 +174,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent:
             parts = connected_components(links.union(more))
 
     grouped = nodes.join(parts, "node", "left").select(*copies, F.coalesce("component", "node").alias("component_id"))
-    found = described.drop("bands").join(grouped, copies, "left")
+    found = described.drop("bands", "signature").join(grouped, copies, "left")
     own = F.coalesce("component_id", "doc_id")
     return found.select("doc_id", "n_shingles", own.alias("component_id"), F.coalesce(F.col("doc_id") == own, F.lit(True)).alias("kept"))
 
