@@ -11,9 +11,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# Closes the array that a text is read in; no input is expected to hold it.
+_END = "end-of-text-7d1f"
+
+
 def parse(text: Column) -> Column:
-    """Variant of one JSON value, or NULL when the text does not parse."""
-    return F.try_parse_json(text)
+    """Variant of one JSON value, or NULL when the text is not exactly one.
+
+    The parser ignores what follows a value.  The text is therefore read as the
+    first element of an array whose second and last element is a marker."""
+    row = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+    whole = (F.try_variant_get(row, "$[1]", "string") == F.lit(_END)) & F.try_variant_get(row, "$[2]", "variant").isNull()
+    return F.when(whole, F.try_variant_get(row, "$[0]", "variant"))
 
 
 def is_object(v: Column) -> Column:

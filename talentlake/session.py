@@ -18,6 +18,8 @@ def configure(spark: SparkSession) -> SparkSession:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    # JSON objects may repeat a key; the last value counts.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
 
 
