@@ -82,6 +82,8 @@ def drain_job_events(spark: SparkSession, input_dir: str, max_events: int = 5) -
     query = decoded.writeStream.foreachBatch(take).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     while query.isActive and len(taken) < max_events:
         query.awaitTermination(1)
+    if query.exception():
+        raise query.exception()
     if query.isActive:
         query.stop()
     remove_own_folder(spark, checkpoint)
@@ -92,14 +94,15 @@ def drain_job_events(spark: SparkSession, input_dir: str, max_events: int = 5) -
 def publish_job_events(spark: SparkSession, input_dir: str, bootstrap_servers: str | None = None) -> DataFrame:
     """Publish every curated posting once as a job_posting message.
 
-    The curated postings are staged once per input; the stream reads the
-    staged files with a checkpoint, so a restart or rerun publishes nothing
-    twice.  The sink here is a message table; ``job_events.TOPIC`` on Kafka in
+    Postings that are not staged yet, repeats counted, are added to the staged
+    files; the stream reads those with a checkpoint, so a rerun publishes what is
+    new and nothing twice.  The sink here is a message table; ``job_events.TOPIC`` on Kafka in
     production."""
     sink, checkpoint = stream_locations(spark, "streams", "job_market_events", input_dir)
     staged, _ = stream_locations(spark, "staging", "unified_postings", input_dir)
-    if read_table(spark, staged, missing="skip") is None:
-        curate.unify_postings(table(spark, input_dir, "job_postings")).write.mode("errorifexists").parquet(staged)
+    postings = curate.unify_postings(table(spark, input_dir, "job_postings"))
+    before = read_table(spark, staged, missing="skip")
+    (postings if before is None else postings.exceptAll(before)).write.mode("append").parquet(staged)
     unified = spark.readStream.schema(spark.read.parquet(staged).schema).parquet(staged)
     events = job_events.posting_events(unified)
     if bootstrap_servers:
@@ -116,16 +119,21 @@ def publish_job_events(spark: SparkSession, input_dir: str, bootstrap_servers: s
     return spark.read.schema("topic string, key string, value string").parquet(sink)
 
 
-def stream_job_event_counts(spark: SparkSession, input_dir: str, bootstrap_servers: str | None = None) -> DataFrame:
-    """Continuously count distinct events per (event_type, day); each
-    micro-batch replaces the small result table with the updated counts."""
+def stream_job_event_counts(
+    spark: SparkSession, input_dir: str, bootstrap_servers: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Continuously count distinct events per (event_type, day), however late
+    they or a producer's retries arrive.  Each micro-batch adds its new events to
+    a table of distinct ones and replaces the small result with its counts."""
     result, checkpoint = stream_locations(spark, "gold", "job_event_counts", bootstrap_servers or input_dir)
-    counts = job_events.distinct_event_counts(job_events.decode(_messages(spark, input_dir, bootstrap_servers=bootstrap_servers)))
+    seen, _ = stream_locations(spark, "silver", "distinct_job_events", bootstrap_servers or input_dir)
+    decoded = job_events.decode(_messages(spark, input_dir, max_files_per_trigger, bootstrap_servers))
 
-    def replace(batch: DataFrame, _epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(result)
+    def count(batch: DataFrame, number: int) -> None:
+        events = job_events.add_new_events(batch, seen, number)
+        job_events.event_counts(events).write.mode("overwrite").parquet(result)
 
-    writer = counts.writeStream.outputMode("complete").foreachBatch(replace).option("checkpointLocation", checkpoint)
+    writer = decoded.writeStream.foreachBatch(count).option("checkpointLocation", checkpoint)
     run_until_caught_up(writer)
     return spark.read.schema("event_type string, day date, events bigint").parquet(result)
 

@@ -86,14 +86,24 @@ def posting_events(unified: DataFrame, topic: str = TOPIC) -> DataFrame:
     )
 
 
-def distinct_event_counts(decoded: DataFrame, retry_horizon: str = "7 days") -> DataFrame:
-    """Distinct events per (event_type, day of event time) over valid messages.
-
-    A producer retry repeats the value text at a later offset; values are
-    de-duplicated within ``retry_horizon`` of broker time, so the state kept
-    for de-duplication is bounded by that horizon.  Counts are grouped by the
-    event's own day with no event-time cut-off, so late events still count;
-    the count state holds one row per (event_type, day)."""
-    valid = decoded.where(F.col("valid"))
-    once = valid.withWatermark("broker_time", retry_horizon).dropDuplicatesWithinWatermark(["value"])
-    return once.groupBy("event_type", F.to_date("event_time").alias("day")).agg(F.count(F.lit(1)).alias("events"))
+def add_new_events(decoded: DataFrame, seen: str, batch: int) -> DataFrame:
+    """Add a micro-batch's valid messages with texts not seen before to the
+    table ``seen`` and return the whole table.
+
+    Equal texts have the same type and day, so only the batch's own days are
+    searched.  Each batch has a partition of its own, which a replay replaces.
+    """
+    spark = decoded.sparkSession
+    schema = "event_type string, text_hash string, batch long, day date"
+    valid = decoded.where("valid").select("event_type", F.sha2("value", 256).alias("text_hash"), F.to_date("event_time").alias("day")).distinct()
+    days = [r.day for r in valid.select("day").distinct().collect()]
+    if batch:
+        known = spark.read.schema(schema).parquet(seen).where((F.col("batch") < batch) & (F.col("day").isin([d for d in days if d]) | F.col("day").isNull()))
+        valid = valid.join(known, "text_hash", "left_anti")
+    valid.write.mode("overwrite").partitionBy("day").parquet(f"{seen}/batch={batch}")
+    return spark.read.schema(schema).parquet(seen)
+
+
+def event_counts(seen: DataFrame) -> DataFrame:
+    """Distinct events per (event_type, day)."""
+    return seen.groupBy("event_type", "day").agg(F.count(F.lit(1)).alias("events"))
