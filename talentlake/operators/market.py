@@ -76,27 +76,20 @@ def skill_cooccurrence(postings: DataFrame) -> DataFrame:
 
     Each posting's tokens are reduced inside the row to (skill, occurrences);
     pairs with ``skill_a < skill_b`` then contribute the product of the two
-    occurrence counts.  No self-join: the pairs are generated within the row,
-    so the work is quadratic only in the distinct skills of one posting.
+    occurrence counts.  The counted list is built once per posting and its pairs
+    are streamed, so neither a self-join nor an array of pairs is needed.
     """
     toks = split_list(F.col(_skills_column(postings)))
     counted = F.transform(
-        F.array_sort(F.array_distinct(toks)),
-        lambda s: F.struct(s.alias("s"), F.size(F.filter(toks, lambda x: x == s)).alias("n")),
+        F.array_sort(F.array_distinct("t")),
+        lambda s: F.struct(s.alias("s"), F.size(F.filter("t", lambda x: x == s)).alias("n")),
     )
-    pairs = F.flatten(
-        F.transform(
-            counted,
-            lambda a: F.transform(
-                F.filter(counted, lambda b: b["s"] > a["s"]),
-                lambda b: F.struct(
-                    a["s"].alias("skill_a"), b["s"].alias("skill_b"), (a["n"] * b["n"]).cast("long").alias("c")
-                ),
-            ),
-        )
-    )
-    exploded = postings.select(F.inline(pairs))
-    return exploded.groupBy("skill_a", "skill_b").agg(F.sum("c").alias("cooccurs"))
+    lists = postings.select(F.explode(F.array(toks)).alias("t")).select(F.explode(F.array(counted)).alias("all"))
+    firsts = lists.select("all", F.posexplode("all").alias("at", "a"))
+    later = F.slice("all", F.col("at") + 2, F.size("all"))
+    pairs = firsts.select("a", F.explode(later).alias("b"))
+    count = (F.col("a.n") * F.col("b.n")).cast("long")
+    return pairs.groupBy(F.col("a.s").alias("skill_a"), F.col("b.s").alias("skill_b")).agg(F.sum(count).alias("cooccurs"))
 
 
 def trending_skills(postings: DataFrame, k: int = 15, stop_words: Sequence[str] = SKILL_STOP_WORDS) -> DataFrame:

@@ -24,7 +24,7 @@ SPLIT_SEED = 42
 TEST_FRACTION = 0.2
 
 BOOSTED_PARAMS = {"maxIter": 100, "maxDepth": 6, "stepSize": 0.1, "subsamplingRate": 0.8, "seed": 42}
-FOREST_PARAMS = {"numTrees": 200, "featureSubsetStrategy": "all", "maxDepth": 12, "seed": 42}
+FOREST_PARAMS = {"numTrees": 200, "featureSubsetStrategy": "all", "maxDepth": 30, "seed": 42}
 
 
 def code_labels(values: DataFrame, col: str) -> Column:
@@ -72,17 +72,14 @@ def split_train_test(df: DataFrame, key: str = "salary_id", seed: int = SPLIT_SE
 
 
 def regression_metrics(predictions: DataFrame, label: str = "salary", prediction: str = "prediction") -> DataFrame:
-    """Rows, MAE, RMSE and R^2 per split, in one grouped pass plus the
-    per-split label mean."""
-    means = predictions.groupBy("split").agg(F.avg(label).alias("_mean"))
+    """Rows, MAE, RMSE and R^2 per split, in one grouped pass."""
     err = F.col(prediction) - F.col(label)
-    j = predictions.join(F.broadcast(means), "split")
-    agg = j.groupBy("split").agg(
+    agg = predictions.groupBy("split").agg(
         F.count(F.lit(1)).alias("rows"),
         F.avg(F.abs(err)).alias("mae"),
         F.sqrt(F.avg(err * err)).alias("rmse"),
         F.sum(err * err).alias("_ssr"),
-        F.sum((F.col(label) - F.col("_mean")) ** 2).alias("_sst"),
+        (F.var_pop(label) * F.count(label)).alias("_sst"),
     )
     r2 = F.when(F.col("_sst") > 0, F.lit(1.0) - F.col("_ssr") / F.col("_sst")).otherwise(F.lit(0.0))
     return agg.select("split", "rows", "mae", "rmse", r2.alias("r2"))
@@ -163,7 +160,7 @@ def one_hot_stages(cols=("currency", "period")) -> list:
     stages = []
     for c in cols:
         stages.append(StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep", stringOrderType="alphabetAsc"))
-        stages.append(OneHotEncoder(inputCol=f"{c}_idx", outputCol=f"{c}_vec", dropLast=True, handleInvalid="keep"))
+        stages.append(OneHotEncoder(inputCol=f"{c}_idx", outputCol=f"{c}_vec", dropLast=True))
     stages.append(VectorAssembler(inputCols=[f"{c}_vec" for c in cols], outputCol="features"))
     return stages
 

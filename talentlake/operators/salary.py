@@ -31,6 +31,17 @@ def _n() -> F.Column:
     return F.count(F.lit(1))
 
 
+def _value_at(counted: Column, rank: Column) -> Column:
+    """The value at a 0-based rank of sorted (x, c) entries, each c times."""
+    start = F.struct(rank.cast("long").alias("left"), F.lit(None).cast("double").alias("x"))
+
+    def step(state: Column, v: Column) -> Column:
+        found = state["x"].isNull() & (state["left"] < v["c"])
+        return F.struct((state["left"] - v["c"]).alias("left"), F.when(found, v["x"]).otherwise(state["x"]).alias("x"))
+
+    return F.aggregate(counted, start, step, lambda state: state["x"])
+
+
 def exact_percentiles(
     df: DataFrame, col: str, probs: Sequence[float], keys: Sequence[str] = (), accuracy: int = BRACKET_ACCURACY
 ) -> DataFrame:
@@ -39,10 +50,10 @@ def exact_percentiles(
     array in the order of ``probs``; NULL values are ignored.
 
     No task holds a whole group: a mergeable ``percentile_approx`` sketch
-    brackets each target rank within ``3 n / accuracy`` ranks, distributed
-    counts give the rows below each bracket, and only the values inside a
-    bracket (about ``6 n / accuracy`` of them) plus its two neighbours are
-    gathered, sorted and read at the exact rank."""
+    brackets each target rank within ``3 n / accuracy`` ranks.  Equal values are
+    counted first, so a repeated value is one entry; distributed sums give the
+    rows below each bracket, and only the distinct values inside a bracket plus
+    its two neighbours are gathered and read at the exact rank."""
     vals = df.where(F.col(col).isNotNull()).select(*keys, F.col(col).cast("double").alias("_x"))
     k = len(probs)
     lo_q = [max(0.0, p - 3.0 / accuracy) for p in probs]
@@ -50,16 +61,17 @@ def exact_percentiles(
     sketch = [_n().alias("n"), F.percentile_approx("_x", lo_q + hi_q, accuracy).alias("_b")]
     if keys:
         bounds = vals.groupBy(*keys).agg(*sketch)
-        joined = vals.join(bounds, list(keys))
+        joined = vals.groupBy(*keys, "_x").agg(_n().alias("_c")).join(bounds, list(keys))
     else:
         one = vals.agg(*sketch)
-        joined = vals.select("_x", one.select("n").scalar().alias("n"), one.select("_b").scalar().alias("_b"))
+        counted = vals.groupBy("_x").agg(_n().alias("_c"))
+        joined = counted.select("_x", "_c", one.select("n").scalar().alias("n"), one.select("_b").scalar().alias("_b"))
     x = F.col("_x")
     aggs = [F.first("n").alias("n")]
     for i in range(k):
         lo, hi = F.col("_b")[i], F.col("_b")[k + i]
-        aggs.append(F.count_if(x < lo).alias(f"_below{i}"))
-        aggs.append(F.array_sort(F.collect_list(F.when((x >= lo) & (x <= hi), x))).alias(f"_mid{i}"))
+        aggs.append(F.coalesce(F.sum(F.when(x < lo, F.col("_c"))), F.lit(0)).alias(f"_below{i}"))
+        aggs.append(F.array_sort(F.collect_list(F.when((x >= lo) & (x <= hi), F.struct(x.alias("x"), F.col("_c").alias("c"))))).alias(f"_mid{i}"))
         # The sketch ranks at ceil(q * n) while the exact position is (n - 1) * p;
         # they differ by less than one rank, so one neighbour on each side closes the gap.
         aggs.append(F.max(F.when(x < lo, x)).alias(f"_pred{i}"))
@@ -70,10 +82,10 @@ def exact_percentiles(
         pos = (F.col("n") - F.lit(1)).cast("double") * F.lit(float(p))
         r0, r1 = F.floor(pos), F.ceil(pos)
         pred, succ = F.col(f"_pred{i}"), F.col(f"_succ{i}")
-        window = F.filter(F.concat(F.array(pred), F.col(f"_mid{i}"), F.array(succ)), lambda v: v.isNotNull())
+        ends = [F.struct(v.alias("x"), F.lit(1).cast("long").alias("c")) for v in (pred, succ)]
+        window = F.filter(F.concat(F.array(ends[0]), F.col(f"_mid{i}"), F.array(ends[1])), lambda v: v["x"].isNotNull())
         base = F.col(f"_below{i}") - F.when(pred.isNotNull(), F.lit(1)).otherwise(F.lit(0))
-        v0 = F.element_at(window, (r0 - base + F.lit(1)).cast("int"))
-        v1 = F.element_at(window, (r1 - base + F.lit(1)).cast("int"))
+        v0, v1 = _value_at(window, r0 - base), _value_at(window, r1 - base)
         qs.append(F.when(F.col("n") > 0, v0 + (pos - r0) * (v1 - v0)))
     return parts.select(*keys, F.col("n").cast("long").alias("n"), F.array(*qs).alias("q"))
 

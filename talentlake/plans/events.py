@@ -19,8 +19,8 @@ from talentlake.plans import sqltext as q
 from talentlake.plans.common import publish, table
 from talentlake.session import table_path
 from talentlake.sources.archive import read_event_archive
-from talentlake.sources.sinks import write_partition
-from talentlake.sources.tables import read_table, spread
+from talentlake.sources.sinks import replace_partition
+from talentlake.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
@@ -46,7 +46,8 @@ def ingest_event_archive(spark: SparkSession, input_dir: str) -> DataFrame:
     bronze ``github_events``, partitioned by event date and stamped with the
     processing time."""
     flat = curate.flatten_events(_events(spark, input_dir)).withColumn("processing_time", F.current_timestamp())
-    stamped = spread(flat, by="date")
+    # Adaptive execution gives a large date to several tasks and joins small ones.
+    stamped = flat.hint("rebalance", "date")
     path = table_path(spark, "bronze", "github_events")
     stamped.write.mode("overwrite").partitionBy("date").parquet(path)
     return spark.read.schema(stamped.schema).parquet(path).select(*BRONZE_EVENT_COLUMNS)
@@ -77,7 +78,7 @@ def curate_event_day(spark: SparkSession, input_dir: str, day: str = DEFAULT_DAY
     kept = Observation("event_rows")
     rows = rows.observe(kept, F.count(F.lit(1)).alias("rows"))
     path = table_path(spark, "silver", "gharchive_events")
-    write_partition(rows, path, ["date"])
+    replace_partition(rows, path, "date", day)
     n_lines, n_rows = seen.get.get("lines", 0), kept.get.get("rows", 0)
     log.info("curated %s: %d lines, %d rows, %d skipped", day, n_lines, n_rows, n_lines - n_rows)
     return _day_partition(spark, path, day, rows.schema).select("created_at", "type", "repo", "lang")
@@ -114,7 +115,7 @@ def daily_event_summary(spark: SparkSession, input_dir: str, day: str = DEFAULT_
     curated = curate_event_day(spark, input_dir, day)
     summary = market.daily_event_summary(curated).withColumn("date", F.lit(day).cast("date"))
     path = table_path(spark, "gold", "gharchive_events_summary")
-    write_partition(summary, path, ["date"])
+    replace_partition(summary, path, "date", day)
     return _day_partition(spark, path, day, summary.schema).select("repo", "type", "count")
 
 
@@ -142,9 +143,8 @@ count(*) AS count FROM gh_events GROUP BY 1, 2"""
 
 
 def language_activity(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Events per month and payload language, not written.  The payload parse
-    is the costly step, so a scan with fewer splits than cores is spread first."""
-    return market.language_monthly_activity(spread(bronze_events(spark, input_dir)))
+    """Events per month and payload language, not written."""
+    return market.language_monthly_activity(bronze_events(spark, input_dir))
 
 
 def language_monthly_activity(spark: SparkSession, input_dir: str) -> DataFrame:

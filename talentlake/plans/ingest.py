@@ -20,7 +20,7 @@ from talentlake.plans.common import AS_OF, table
 from talentlake.session import configure, table_path
 from talentlake.sources.archive import read_event_archive
 from talentlake.sources.sinks import publish_table
-from talentlake.sources.tables import read_table, spread
+from talentlake.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
@@ -198,7 +198,7 @@ def build_lake(spark: SparkSession, input_dir: str, mirror: bool = True, paralle
             return None
         archive = read_event_archive(spark, f"{input_dir.rstrip('/')}/gh_events.parquet", fmt="parquet")
         flat = curate.flatten_events(archive).withColumn("processing_time", F.current_timestamp())
-        return spread(flat, by="date")
+        return flat.hint("rebalance", "date")
 
     run([
         ("bronze", "github_events", events, ("date",)),
@@ -228,7 +228,7 @@ def build_lake(spark: SparkSession, input_dir: str, mirror: bool = True, paralle
         ("gold", "company_size_distribution", on(("job_postings",), market.company_size_distribution), ()),
         ("gold", "gh_repo_type_counts", on(("github_events",), market.repo_type_counts), ()),
         ("gold", "gh_hourly_trends", on(("github_events",), market.hourly_event_trends), ()),
-        ("gold", "gh_language_monthly", on(("github_events",), lambda ev: market.language_monthly_activity(spread(ev))), ()),
+        ("gold", "gh_language_monthly", on(("github_events",), market.language_monthly_activity), ()),
         ("gold", "bls_health_index", on(("bls_employment",), market.employment_health_index), ()),
     ])
     run([("gold", "tech_job_linkage", on(("gh_language_monthly", "monthly_skill_demand"), market.tech_job_linkage), ())])

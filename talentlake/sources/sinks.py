@@ -16,16 +16,10 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: Se
     return path
 
 
-def write_partition(df: DataFrame, path: str, by: Sequence[str], fmt: str = "parquet") -> str:
-    """Replace only the partitions present in ``df`` (one day or year), leaving
-    the other partitions of the table untouched."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*by)
-        .format(fmt)
-        .save(path)
-    )
+def replace_partition(df: DataFrame, path: str, column: str, value: str) -> str:
+    """Make the rows of ``df`` the whole partition ``column=value`` of a Parquet
+    table.  Without rows the partition becomes empty; others stay as they are."""
+    df.drop(column).write.mode("overwrite").parquet(f"{path}/{column}={value}")
     return path
 
 

@@ -73,19 +73,6 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     return reader.csv(path)
 
 
-def spread(df: DataFrame, by: str | None = None) -> DataFrame:
-    """Give a scan at least one partition per core of the session.
-
-    A large input already arrives in many splits and is returned unchanged; a
-    small one held in one file or row group would otherwise run every later
-    step of the stage in a single task."""
-    sc = df.sparkSession.sparkContext
-    target = sc.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target, by) if by else df.repartition(target)
-
-
 def read_parts(spark: SparkSession, path: str) -> DataFrame:
     """Every Parquet part under ``path`` as one table, parts whose columns
     differ merged by name (a column a part lacks is NULL in its rows)."""

@@ -172,12 +172,50 @@ def test_rank_all_is_a_global_row_number(spark):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
-def test_spread_only_touches_under_partitioned_scans(spark):
-    from talentlake.sources.tables import spread
-
-    cores = spark.sparkContext.defaultParallelism
-    wide = spark.range(0, 1000, 1, cores * 2)
-    assert spread(wide) is wide
-    narrow = spark.range(0, 1000, 1, 1)
-    assert spread(narrow).rdd.getNumPartitions() == cores
-    assert spread(narrow).count() == 1000
+def test_percentiles_gather_distinct_values_only(spark):
+    # half of the made-up amounts are equal
+    df = spark.range(20000).select(F.when(F.col("id") % 2 == 0, 100000.0).otherwise(F.col("id").cast("double")).alias("x"))
+    assert salary.exact_percentiles(df, "x", [0.25, 0.5, 0.9], accuracy=100).first()["q"] == [10000.5, 59999.5, 100000.0]
+
+
+@pytest.mark.parametrize(
+    ("text", "kind"),
+    [
+        ('{"a":1}', "OBJECT"), ('{"a":1,"a":2}', "OBJECT"), (' {"a":[1,null]} ', "OBJECT"), ("[1]", "ARRAY"), ("null", "VOID"), ('"x"', "STRING"),
+        ('{"a":1} junk', None), ('{"a":1}{"b":2}', None), ('{"a":1}] x', None), ("1,2", None), ("", None), ("  ", None), ("{", None), (None, None),
+    ],
+)
+def test_one_json_value(spark, text, kind):
+    from talentlake.functions import jsontext
+    from talentlake.session import configure
+
+    row = configure(spark).createDataFrame([(text,)], "t string").select(F.schema_of_variant(jsontext.parse(F.col("t"))).alias("k")).first()
+    assert (row["k"] or "").partition("<")[0] == (kind or "")
+
+
+def test_skill_pairs_count_repeats(spark):
+    rows = [("a,a,b",), ("b,c",), (None,), ("a",), (",".join(f"s{i:03}" for i in range(400)),)]
+    found = market.skill_cooccurrence(spark.createDataFrame(rows, "skills string"))
+    got = {(r["skill_a"], r["skill_b"]): r["cooccurs"] for r in found.collect()}
+    assert got[("a", "b")] == 2 and got[("b", "c")] == 1 and len(got) == 2 + 400 * 399 // 2
+
+
+def test_unseen_category_has_no_indicator(spark):
+    from pyspark.ml import Pipeline
+
+    from talentlake.operators.models import one_hot_stages
+
+    fit = Pipeline(stages=one_hot_stages()).fit(spark.createDataFrame([("EUR", "MONTHLY"), ("USD", "YEARLY")], "currency string, period string"))
+    row = fit.transform(spark.createDataFrame([("GBP", "YEARLY")], "currency string, period string")).first()
+    assert row["features"].toArray().tolist() == [0.0, 0.0, 0.0, 1.0]
+
+
+def test_replacing_a_day_with_no_rows(spark, tmp_path):
+    from talentlake.sources.sinks import replace_partition
+
+    path, days = str(tmp_path / "t"), ("2024-01-01", "2024-01-02")
+    rows = spark.createDataFrame([(1, None)], "v int, date date")
+    for day in days:
+        replace_partition(rows, path, "date", day)
+    replace_partition(rows.limit(0), path, "date", days[0])
+    assert [str(r["date"]) for r in spark.read.schema(rows.schema).parquet(path).collect()] == [days[1]]

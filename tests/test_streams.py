@@ -48,3 +48,31 @@ def test_published_messages_carry_every_posting_once(spark, small_dir):
     want = sorted((u["job_id"], u["job_title"], u["salary_amount"]) for u in unified)
     have = sorted((p["job_id"], p["title"], p["salary"]) for p in parsed)
     assert have == want
+
+
+def test_event_counts_with_one_partition_far_behind(spark, tmp_path):
+    # made-up messages by micro-batch: the third is 20 days behind, the last a late retry
+    import datetime as dt
+
+    from talentlake.streaming.job_events import MESSAGE_SCHEMA, add_new_events, decode, event_counts
+
+    def message(n, days):
+        at = dt.datetime(2024, 10, 1) + dt.timedelta(days=days)
+        return ("t", 0, n, at, json.dumps({"event_type": "x", "job_id": str(n), "timestamp": at.strftime("%Y-%m-%dT%H:%M:%SZ")}))
+
+    retry = message(1, 25)
+    batches = [[retry], [message(2, 25), message(3, 26), ("t", 0, 8, None, "{bad")], [message(4, 5)], [(*retry[:2], 9, dt.datetime(2024, 11, 5), retry[4])]]
+    for number in (0, 1, 2, 2, 3):  # the third batch is replayed
+        seen = add_new_events(decode(spark.createDataFrame(batches[number], MESSAGE_SCHEMA)), str(tmp_path / "seen"), number)
+    assert {(r["event_type"], r["day"].day, r["events"]) for r in event_counts(seen).collect()} == {("x", 26, 2), ("x", 27, 1), ("x", 6, 1)}
+
+
+def test_postings_that_arrive_later_are_published(spark, small_dir, tmp_path):
+    postings = spark.read.parquet(f"{small_dir}/job_postings.parquet")
+    path = str(tmp_path / "job_postings.parquet")
+    counts = []
+    for part in (postings.where("pmod(hash(job_id), 2) = 0"), postings.where("pmod(hash(job_id), 2) = 1"), None):
+        if part is not None:
+            part.write.mode("append").parquet(path)
+        counts.append((s.publish_job_events(spark, str(tmp_path)).count(), unify_postings(spark, str(tmp_path)).count()))
+    assert all(a == b for a, b in counts) and 0 < counts[0][0] < counts[1][0] == counts[2][0]
