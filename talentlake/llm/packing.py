@@ -19,6 +19,8 @@ from talentlake.llm.tokens import encoder
 
 WINDOW = 4096
 SHARD_DOCS = 4096
+# Encoding is most of the work, so its table of known words may be large.
+MAX_UNITS = 1_200_000
 QUERY_TERMS = 24
 NEIGHBOURS = 48
 K1, B = 1.2, 0.75
@@ -32,7 +34,7 @@ def encode_documents(docs: DataFrame, vocabulary: str, end_id: int = 2) -> DataF
 
     def encode(batches):
         for batch in slices(batches):
-            ids, counts = encoder(vocabulary).encode(batch.column(1))
+            ids, counts = encoder(vocabulary, MAX_UNITS).encode(batch.column(1))
             ids = np.insert(ids, np.cumsum(counts), end_id)
             stops = np.r_[0, np.cumsum(counts + 1)]
             data = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(counts), [None, pa.py_buffer(2 * stops), pa.py_buffer(ids)])

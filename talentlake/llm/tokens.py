@@ -128,6 +128,6 @@ class TextEncoder:
 
 
 @lru_cache(maxsize=2)
-def encoder(path: str) -> TextEncoder:
+def encoder(path: str, max_units: int = MAX_UNITS) -> TextEncoder:
     """One encoder per worker process and vocabulary."""
-    return TextEncoder(path)
+    return TextEncoder(path, max_units)
