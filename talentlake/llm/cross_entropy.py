@@ -67,7 +67,7 @@ def score_documents(docs: DataFrame, targets: DataFrame, vocabulary: str) -> Dat
     rows = docs.select(F.col("doc_id").cast("long"), "text").join(chosen, F.col("doc_id") == F.col("chosen"), "left")
 
     def encode(batches):
-        for batch in slices(batches):
+        for batch in slices(batches, size=2 << 20):
             ids, counts = encoder(vocabulary).encode(batch.column(1))
             stops = np.r_[0, np.cumsum(counts)]
             data = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(counts), [None, pa.py_buffer(2 * stops), pa.py_buffer(ids)])

@@ -20,7 +20,7 @@ from talentlake.llm.tokens import encoder
 WINDOW = 4096
 SHARD_DOCS = 4096
 # Encoding is most of the work, so its table of known words may be large.
-MAX_UNITS = 1_200_000
+MAX_UNITS = 1_000_000
 QUERY_TERMS = 24
 NEIGHBOURS = 48
 K1, B = 1.2, 0.75
@@ -33,7 +33,7 @@ def encode_documents(docs: DataFrame, vocabulary: str, end_id: int = 2) -> DataF
     a null text counts as empty."""
 
     def encode(batches):
-        for batch in slices(batches):
+        for batch in slices(batches, size=2 << 20):
             ids, counts = encoder(vocabulary, MAX_UNITS).encode(batch.column(1))
             ids = np.insert(ids, np.cumsum(counts), end_id)
             stops = np.r_[0, np.cumsum(counts + 1)]
