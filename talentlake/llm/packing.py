@@ -19,8 +19,8 @@ from talentlake.llm.tokens import encoder
 
 WINDOW = 4096
 SHARD_DOCS = 4096
-# Encoding is most of the work, so its table of known words may be large.
-MAX_UNITS = 1_000_000
+# Known words that a worker keeps while encoding: more take more memory and less time.
+KNOWN_WORDS, MANY_KNOWN_WORDS = 400_000, 1_000_000
 QUERY_TERMS = 24
 NEIGHBOURS = 48
 K1, B = 1.2, 0.75
@@ -28,13 +28,13 @@ K1, B = 1.2, 0.75
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
-def encode_documents(docs: DataFrame, vocabulary: str, end_id: int = 2) -> DataFrame:
+def encode_documents(docs: DataFrame, vocabulary: str, end_id: int = 2, known_words: int = KNOWN_WORDS) -> DataFrame:
     """``doc_id`` and ``ids`` (unsigned 16-bit) of every text with its end id;
     a null text counts as empty."""
 
     def encode(batches):
         for batch in slices(batches, size=2 << 20):
-            ids, counts = encoder(vocabulary, MAX_UNITS).encode(batch.column(1))
+            ids, counts = encoder(vocabulary, known_words).encode(batch.column(1))
             ids = np.insert(ids, np.cumsum(counts), end_id)
             stops = np.r_[0, np.cumsum(counts + 1)]
             data = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(counts), [None, pa.py_buffer(2 * stops), pa.py_buffer(ids)])
@@ -160,7 +160,7 @@ class Packer:
         return pa.RecordBatch.from_arrays([*columns, data.cast(pa.binary())], [p.split()[0] for p in PIECES.split(", ")])
 
 
-def pack_documents(docs: DataFrame, vocabulary: str, end_id: int = 2, window: int = WINDOW) -> DataFrame:
+def pack_documents(docs: DataFrame, vocabulary: str, end_id: int = 2, window: int = WINDOW, known_words: int = KNOWN_WORDS) -> DataFrame:
     """Pack all texts into sequences of ``window`` ids.
 
     Returns a row per piece: document, start in it, length, the document's
@@ -169,7 +169,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, end_id: int = 2, window: in
     shorter than the window.  Rows that share a key are packed each; a null or
     empty text is its end id; an empty table gives no pieces.
     """
-    encoded = written(encode_documents(docs, vocabulary, end_id), "encoded-documents")
+    encoded = written(encode_documents(docs, vocabulary, end_id, known_words), "encoded-documents")
     rarity, mean = id_weights(encoded)
 
     def pack(batches):
@@ -196,5 +196,5 @@ def pack_documents(docs: DataFrame, vocabulary: str, end_id: int = 2, window: in
 
 def packed_documents(spark: SparkSession, input_dir: str) -> DataFrame:
     """Where each piece of every document lies, with a checksum of its ids."""
-    pieces = pack_documents(read_table(spark, input_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
+    pieces = pack_documents(read_table(spark, input_dir, "documents"), tokenizer_file("word_bpe_49k.json"), known_words=MANY_KNOWN_WORDS)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
