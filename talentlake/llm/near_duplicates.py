@@ -30,12 +30,14 @@ BANDS, BAND_ROWS = 48, 6
 PLACES = BANDS * BAND_ROWS
 EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 SEEDS = mix(np.arange(1, 2 * PLACES + 1, dtype=np.uint64))
-# One bit of each place.  Of two sets with similarity 0.8, more than so many bits
-# differ with a chance of about one in a hundred million.
+# Two bits of each place, in two rows of 64-bit words.  Of two sets with similarity
+# 0.8, more than so many places differ with a chance of about one in a hundred thousand.
 SIGNATURE = 5
-MOST_DIFFERENT = 60
+MOST_DIFFERENT = 70
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
+# A group of copies is compared with about so many of its members.
+HUBS = 8
 # Texts compared with one hub in one task.
 MEMBERS_PER_TASK = 1000
 
@@ -95,7 +97,8 @@ def _describe(docs: DataFrame, words: int) -> DataFrame:
             sizes = np.array([len(s) for s in sets], np.int64)
             sums = [np.array([f(s) for s in sets], np.uint64).view(np.int64) for f in (lambda s: s.sum(dtype=np.uint64), lambda s: mix(s ^ SEEDS[0]).sum(dtype=np.uint64))]
             rows = sketches(sets)
-            bits = np.packbits(np.pad((rows & np.uint64(1)).astype(np.uint8), ((0, 0), (0, 64 * SIGNATURE - PLACES))), axis=1)
+            bits = np.stack([rows & np.uint64(1), rows >> np.uint64(1) & np.uint64(1)], axis=1).astype(np.uint8)
+            bits = np.packbits(np.pad(bits, ((0, 0), (0, 0), (0, 64 * SIGNATURE - PLACES))), axis=2).reshape(len(rows), 16 * SIGNATURE)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes), *map(pa.array, sums), _lists(band_hashes(rows)), _lists(bits.view(np.int64))],
                 ["doc_id", "n_shingles", "sum1", "sum2", "bands", "signature"],
@@ -146,7 +149,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent:
     copies = ["n_shingles", "sum1", "sum2"]
     nodes = written(usable.groupBy(copies).agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands"), F.first("signature").alias("signature")), "distinct-sets")
     rows = nodes.select("node", "n_shingles", F.explode("bands").alias("band"))
-    shared = rows.groupBy("band").agg(F.count("*").alias("n"), F.min(F.struct(F.xxhash64("node", "band").alias("rank"), "node", "n_shingles")).alias("hub")).where("n > 1")
+    shared = rows.groupBy("band").agg(F.count("*").alias("n"), F.min(F.struct(F.xxhash64("node", F.pmod("band", F.lit(HUBS))).alias("rank"), "node", "n_shingles")).alias("hub")).where("n > 1")
     rows = written(rows.join(shared.select("band", "hub"), "band"), "buckets")
 
     def alike(x: str, y: str) -> F.Column:
@@ -157,17 +160,20 @@ def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent:
     links = written(confirm(docs, first, words, percent), "links")
     parts = connected_components(links)
 
-    # Buckets that still hold several components: compare across them.
+    # Buckets that still hold several components: compare across them, each pair
+    # in the lowest bucket that it shares.
     placed = rows.join(parts, "node", "left").select("band", "node", "n_shingles", F.coalesce("component", "node").alias("component"))
     mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    placed = placed.join(mixed.select("band"), "band").join(nodes.select("node", "signature"), "node")
-    placed = written(placed, "mixed-buckets")
-    other = placed.select("band", F.col("node").alias("b"), F.col("n_shingles").alias("n_b"), F.col("component").alias("component_b"), F.col("signature").alias("signature_b"))
-    different = reduce(add, (F.bit_count(F.col("signature")[i].bitwiseXOR(F.col("signature_b")[i])) for i in range(SIGNATURE)))
-    near = (different <= MOST_DIFFERENT) & alike("n_shingles", "n_b")
-    second = placed.join(other, "band").where((F.col("component") < F.col("component_b")) & near)
-    second = second.select(F.col("node").alias("a"), "b").distinct()
-    second = written(second.join(first, ["a", "b"], "left_anti").join(first.select(F.col("b").alias("a"), F.col("a").alias("b")), ["a", "b"], "left_anti"), "cross-pairs")
+    placed = written(placed.join(mixed.select("band"), "band").join(nodes.select("node", "signature", "bands"), "node"), "mixed-buckets")
+    other = placed.select("band", F.struct("node", "component", "n_shingles", "signature", "bands").alias("other"))
+    unlike = [F.col("signature")[i].bitwiseXOR(F.col("other.signature")[i]) for i in range(2 * SIGNATURE)]
+    different = reduce(add, (F.bit_count(x.bitwiseOR(y)) for x, y in zip(unlike, unlike[SIGNATURE:])))
+    near = (different <= MOST_DIFFERENT) & alike("n_shingles", "other.n_shingles")
+    once = F.col("band") == F.array_min(F.array_intersect("bands", "other.bands"))
+    second = placed.join(other, "band").where((F.col("component") < F.col("other.component")) & near & once)
+    second = second.select(F.greatest("node", "other.node").alias("a"), F.least("node", "other.node").alias("b"))
+    known = first.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    second = written(second.join(known, ["a", "b"], "left_anti"), "cross-pairs")
     if not second.isEmpty():
         more = written(confirm(docs, second, words, percent), "links")
         if not more.isEmpty():
