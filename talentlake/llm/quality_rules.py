@@ -28,6 +28,8 @@ MIN_WORDS = 50
 CHARS_BAND = (5.0, 0.06)
 ENTROPY_BAND = (4.0, 0.06)
 FALLBACK_BAND = (5.0, 0.04)
+# One language can hold most texts: each class meets its bands in so many parts.
+CLASS_PARTS = 64
 
 MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_tokens long, chars_per_token double, fallback_share double, token_entropy double"
 
@@ -118,8 +120,10 @@ def judge(measured: DataFrame) -> DataFrame:
 
     fallback = F.col("fallback_share") <= F.col("fallback_share_q")[1] + F.greatest(width("fallback_share", FALLBACK_BAND[0]), F.lit(FALLBACK_BAND[1]))
     inside = near("chars_per_token", CHARS_BAND) & near("token_entropy", ENTROPY_BAND) & fallback
-    judged = measured.join(bands, ["language", "length_class"], "left")
-    return judged.withColumn("kept", ~F.col("base_failed") & F.coalesce(inside, F.lit(False))).drop("length_class", *(f"{n}_q" for n in names))
+    bands = bands.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(CLASS_PARTS - 1))).cast("long"))
+    measured = measured.withColumn("part", F.monotonically_increasing_id() % CLASS_PARTS)
+    judged = measured.join(bands, ["language", "length_class", "part"], "left")
+    return judged.withColumn("kept", ~F.col("base_failed") & F.coalesce(inside, F.lit(False))).drop("length_class", "part", *(f"{n}_q" for n in names))
 
 
 def keep_good_texts(docs: DataFrame, vocabulary: str) -> DataFrame:
