@@ -120,8 +120,8 @@ def judge(measured: DataFrame) -> DataFrame:
 
     fallback = F.col("fallback_share") <= F.col("fallback_share_q")[1] + F.greatest(width("fallback_share", FALLBACK_BAND[0]), F.lit(FALLBACK_BAND[1]))
     inside = near("chars_per_token", CHARS_BAND) & near("token_entropy", ENTROPY_BAND) & fallback
-    bands = bands.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(CLASS_PARTS - 1))).cast("long"))
-    measured = measured.withColumn("part", F.monotonically_increasing_id() % CLASS_PARTS)
+    bands = bands.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(CLASS_PARTS - 1))))
+    measured = measured.withColumn("part", (F.monotonically_increasing_id() % CLASS_PARTS).cast("int"))
     judged = measured.join(bands, ["language", "length_class", "part"], "left")
     return judged.withColumn("kept", ~F.col("base_failed") & F.coalesce(inside, F.lit(False))).drop("length_class", "part", *(f"{n}_q" for n in names))
 
