@@ -49,9 +49,13 @@ def _read_ids(column: pa.Array) -> list[np.ndarray]:
 
 def _distinct(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each text's distinct ids: text number, id and count."""
-    which = np.repeat(np.arange(len(texts), dtype=np.int64), [len(t) for t in texts])
-    keys, counts = np.unique((which << 16) | np.concatenate(texts), return_counts=True)
-    return keys >> 16, keys & 0xFFFF, counts
+    parts = []
+    for first in range(0, len(texts), 256):
+        own = texts[first : first + 256]
+        which = np.repeat(np.arange(len(own), dtype=np.uint32), [len(t) for t in own])
+        keys, counts = np.unique((which << 16) | np.concatenate(own), return_counts=True)
+        parts.append(((keys >> 16).astype(np.int64) + first, keys.astype(np.uint16), counts.astype(np.float32)))
+    return tuple(np.concatenate(column) for column in zip(*parts))
 
 
 def id_weights(encoded: DataFrame) -> tuple[np.ndarray, float]:
@@ -80,12 +84,13 @@ class Shard:
     def __init__(self, texts: list[np.ndarray], rarity: np.ndarray, mean: float):
         self.lengths = np.array([len(t) for t in texts])
         doc, term, count = _distinct(texts)
-        weight = rarity[term] * count * (K1 + 1) / (count + K1 * (1 - B + B * self.lengths[doc] / mean))
+        usual = (K1 * (1 - B + B * self.lengths / mean)).astype(np.float32)
+        weight = rarity[term] * count * (K1 + 1) / (count + usual[doc])
         self.doc_terms, self.doc_weights = term, weight
         self.doc_begins = np.searchsorted(doc, np.arange(len(texts) + 1))
         order = np.argsort(term, kind="stable")
-        self.docs, self.weights = doc[order], weight[order].astype(np.float32)
-        self.begins = np.searchsorted(term[order], np.arange((1 << 16) + 1))
+        self.docs, self.weights = doc[order], weight[order]
+        self.begins = np.r_[0, np.cumsum(np.bincount(term, minlength=1 << 16))]
         self.unused = np.ones(len(texts), np.float32)
 
     def neighbours(self, seed: int) -> np.ndarray:
@@ -173,6 +178,9 @@ def pack_documents(docs: DataFrame, vocabulary: str, end_id: int = 2, window: in
     rarity, mean = id_weights(encoded)
 
     def pack(batches):
+        # A reused worker still holds the words it knew while encoding.
+        encoder.cache_clear()
+        pa.default_memory_pool().release_unused()
         packer = Packer(TaskContext.get().partitionId() << 33, window)
         docs, texts = [], []
         for batch in slices(batches):

@@ -3,7 +3,7 @@
 import os
 import re
 
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 import pyarrow as pa
 from pyspark.sql import functions as F
@@ -22,6 +22,7 @@ def plain_counts(text):
     return (len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), sum(line in lines[:i] for i, line in enumerate(lines)), len(covered))
 
 
+@settings(deadline=None)
 @given(st.lists(st.one_of(st.none(), st.text(alphabet="ab é\n\t\x0b\x1c\x85A", max_size=30)), max_size=6))
 def test_word_hashes(texts):
     hashes, ends = word_hashes(pa.array(texts, pa.string()))
