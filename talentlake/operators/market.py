@@ -130,6 +130,14 @@ def skill_category_demand(demand: DataFrame, family_skills: DataFrame) -> DataFr
     )
 
 
+def skill_category_shares(demand: DataFrame, family_skills: DataFrame) -> DataFrame:
+    """Demanded skills per catalog category, and their percentage of all
+    categories' skills."""
+    counts = skill_category_demand(demand, family_skills).select("category", "skills")
+    total = counts.select(F.sum("skills")).scalar()
+    return counts.select("category", "skills", (F.lit(100.0) * F.col("skills") / total).alias("share_pct"))
+
+
 # -- locations, companies, titles ----------------------------------------------------------------
 
 
@@ -162,6 +170,13 @@ def top_titles(postings: DataFrame, k: int = 20) -> DataFrame:
     return top_k(counts, k, [F.desc("count"), F.asc("title")]).select("rank", "title", "count")
 
 
+def top_curated_titles(postings: DataFrame, k: int = 15) -> DataFrame:
+    """Most posted titles of unified postings, grouped in title case."""
+    titles = postings.where(F.col("job_title").isNotNull()).groupBy("job_title").agg(F.count(F.lit(1)).alias("n"))
+    counts = titles.groupBy(title_case("job_title").alias("title")).agg(F.sum("n").alias("count"))
+    return top_k(counts, k, [F.desc("count"), F.asc("title")]).select("rank", "title", "count")
+
+
 def trending_titles(postings: DataFrame, k: int = 15) -> DataFrame:
     """Most posted real technology titles, grouped in title case."""
     real = filter_real_titles(postings)

@@ -10,12 +10,13 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from collections.abc import Iterable
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 MODEL_VERSION = "1.0"
@@ -24,6 +25,15 @@ SPLIT_SEED = 42
 TEST_FRACTION = 0.2
 
 BOOSTED_PARAMS = {"maxIter": 100, "maxDepth": 6, "stepSize": 0.1, "subsamplingRate": 0.8, "seed": 42}
+# The names under which a run of the boosted model logs its settings.
+LOGGED_PARAMS = {
+    "test_size": TEST_FRACTION,
+    "random_state": BOOSTED_PARAMS["seed"],
+    "n_estimators": BOOSTED_PARAMS["maxIter"],
+    "max_depth": BOOSTED_PARAMS["maxDepth"],
+    "learning_rate": BOOSTED_PARAMS["stepSize"],
+    "subsample": BOOSTED_PARAMS["subsamplingRate"],
+}
 FOREST_PARAMS = {"numTrees": 200, "featureSubsetStrategy": "all", "maxDepth": 30, "seed": 42}
 
 
@@ -140,18 +150,13 @@ def metadata(kind: str, params: dict, metrics: list, extra: dict) -> dict:
     }
 
 
-def training_log_rows(spark: SparkSession, run_id: str, params: dict, metrics: DataFrame, importances) -> DataFrame:
-    """(run_id, kind, name, value) rows of one training run: parameters,
-    per-split metrics (unpivoted) and feature importances."""
-    p = spark.createDataFrame([(run_id, "param", k, str(v)) for k, v in params.items()], "run_id string, kind string, name string, value string")
-    m = metrics.unpivot("split", ["rows", "mae", "rmse", "r2"], "metric", "v").select(
-        F.lit(run_id).alias("run_id"),
-        F.lit("metric").alias("kind"),
-        F.concat_ws(".", "split", "metric").alias("name"),
-        F.col("v").cast("string").alias("value"),
-    )
-    i = spark.createDataFrame([(run_id, "importance", f, str(v)) for f, v in importances], "run_id string, kind string, name string, value string")
-    return p.unionByName(m).unionByName(i)
+def training_log_rows(spark: SparkSession, params: dict, metrics: Iterable[Row], importances: Iterable[tuple[str, float]]) -> DataFrame:
+    """``kind``, ``name`` and ``value`` of a training run's parameters,
+    per-split metrics and feature importances."""
+    rows = [("parameter", name, float(value)) for name, value in params.items()]
+    rows += [("metric", f"{m['split']}_{name}", m[name]) for m in metrics for name in ("mae", "rmse", "r2")]
+    rows += [("importance", name, value) for name, value in importances]
+    return spark.createDataFrame(rows, "kind string, name string, value double")
 
 
 def one_hot_stages(cols=("currency", "period")) -> list:

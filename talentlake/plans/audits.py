@@ -86,6 +86,14 @@ SELECT hour, strftime(hour, '%Y-%m-%d') || '-' || CAST(hour(hour) AS VARCHAR) ||
 FROM expected WHERE hour NOT IN (SELECT hour FROM present)"""
 
 
+def missing_recent_archive_hours(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Absent hourly archive files of the last eight weeks before the archive's end."""
+    return audit.missing_archive_hours(_files(spark, input_dir), ARCHIVE_END.replace(hour=0) - dt.timedelta(weeks=8), ARCHIVE_END)
+
+
+MISSING_RECENT_ARCHIVE_HOURS_SQL = f"{MISSING_ARCHIVE_HOURS_SQL} AND hour >= TIMESTAMP '2024-08-06 00:00:00'"
+
+
 def archive_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
     """Hours present and missing, bytes and percent coverage of the archive."""
     return audit.archive_coverage(_files(spark, input_dir), ARCHIVE_START, ARCHIVE_END)

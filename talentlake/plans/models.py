@@ -5,16 +5,18 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from talentlake.operators import models
 from talentlake.plans.common import table
 from talentlake.plans.salaries import UNIFIED_SALARIES_CTE, clean_salaries, unified_salaries
 from talentlake.session import table_path
+from talentlake.sources.tables import exists
 
 BOOSTED_MODEL = "salary_boosted"
 FOREST_MODEL = "salary_forest"
+TRAINING_LOG = "salary_training_runs"
 METRIC_SCHEMA = "split string, rows bigint, mae double, rmse double, r2 double"
 
 
@@ -61,11 +63,24 @@ def train_boosted_salary_model(spark: SparkSession, input_dir: str) -> DataFrame
          "period_labels": periods, "input": input_dir, "importances": importances},
     )
     models.save_model(model, table_path(spark, "models", BOOSTED_MODEL), meta)
-    run_id = uuid.uuid4().hex
-    metrics_df = spark.createDataFrame([tuple(r) for r in metrics], METRIC_SCHEMA)
-    log = models.training_log_rows(spark, run_id, models.BOOSTED_PARAMS, metrics_df, importances)
-    log.write.mode("append").parquet(table_path(spark, "logs", "training_runs"))
-    return metrics_df
+    log = models.training_log_rows(spark, models.LOGGED_PARAMS, metrics, importances)
+    run = [F.lit(input_dir).alias("input"), F.lit(meta["trained_at"]).alias("trained_at"), F.lit(uuid.uuid4().hex).alias("run_id")]
+    log.select(*run, "*").coalesce(1).write.mode("append").parquet(table_path(spark, "logs", TRAINING_LOG))
+    return spark.createDataFrame([tuple(r) for r in metrics], METRIC_SCHEMA)
+
+
+def training_run_log(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Parameters, metrics and importances of every logged run of the boosted
+    model on this input, the first run being 1; without any, one is made."""
+    path = table_path(spark, "logs", TRAINING_LOG)
+
+    def logged() -> DataFrame:
+        return spark.read.parquet(path).where(F.col("input") == input_dir)
+
+    if not exists(spark, path) or logged().isEmpty():
+        train_boosted_salary_model(spark, input_dir)
+    order = Window.partitionBy("input").orderBy("trained_at", "run_id")
+    return logged().select(F.dense_rank().over(order).alias("run"), "kind", "name", "value")
 
 
 def _boosted(spark: SparkSession, input_dir: str):

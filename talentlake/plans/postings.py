@@ -238,6 +238,16 @@ SELECT c.category, count(DISTINCT d.skill) AS skills, CAST(sum(d.count) AS BIGIN
 FROM demand d JOIN cats c ON d.skill = c.skill GROUP BY c.category"""
 
 
+def skill_category_shares(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How the demanded skills divide among the categories of the recommender catalog."""
+    demand = market.skills_demand(_postings(spark, input_dir))
+    return market.skill_category_shares(demand, table(spark, input_dir, "family_skills"))
+
+
+SKILL_CATEGORY_SHARES_SQL = f"""WITH d AS ({SKILL_CATEGORY_DEMAND_SQL})
+SELECT category, skills, 100.0 * skills / (SELECT sum(skills) FROM d) AS share_pct FROM d"""
+
+
 def trending_skills(spark: SparkSession, input_dir: str) -> DataFrame:
     """The 15 most frequent skill words of the free-text skill descriptions."""
     return market.trending_skills(_postings(spark, input_dir), 15)
@@ -272,6 +282,11 @@ def top_titles(spark: SparkSession, input_dir: str) -> DataFrame:
 TOP_TITLES_SQL = _top_sql(f"lower({q.strip('title')})", 20, name="title")
 
 
+def top_curated_titles(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The 15 most posted titles of the unified postings, in title case."""
+    return market.top_curated_titles(curate.unify_postings(_postings(spark, input_dir)), 15)
+
+
 def trending_titles(spark: SparkSession, input_dir: str) -> DataFrame:
     """The 15 most posted real technology titles, in title case."""
     return market.trending_titles(_postings(spark, input_dir), 15)
@@ -285,6 +300,14 @@ def top_locations(spark: SparkSession, input_dir: str) -> DataFrame:
 TOP_LOCATIONS_SQL = _top_sql(q.strip("location"), 15, name="location")
 
 
+def top_named_locations(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The 10 most frequent posting locations, without empty ones."""
+    return market.top_locations(_postings(spark, input_dir), 10, drop_empty=True)
+
+
+TOP_NAMED_LOCATIONS_SQL = _top_sql(q.strip("location"), 10, where=f"{q.strip('location')} <> ''", name="location")
+
+
 def top_companies(spark: SparkSession, input_dir: str) -> DataFrame:
     """The 10 companies with the most postings."""
     return market.top_companies(_postings(spark, input_dir), 10)

@@ -13,7 +13,7 @@ def read_input(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -34,7 +34,7 @@ def read_table(
     """
     candidates = [paths] if isinstance(paths, str) else list(paths)
     for p in candidates:
-        if _exists(spark, p):
+        if exists(spark, p):
             reader = spark.read.format(fmt)
             if schema is not None:
                 reader = reader.schema(schema)

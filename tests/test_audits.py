@@ -11,6 +11,7 @@ CASES = [
     ("file_inventory", a.file_inventory, a.FILE_INVENTORY_SQL),
     ("archive_monthly_stats", a.archive_monthly_stats, a.ARCHIVE_MONTHLY_STATS_SQL),
     ("missing_archive_hours", a.missing_archive_hours, a.MISSING_ARCHIVE_HOURS_SQL),
+    ("missing_recent_archive_hours", a.missing_recent_archive_hours, a.MISSING_RECENT_ARCHIVE_HOURS_SQL),
     ("archive_coverage", a.archive_coverage, a.ARCHIVE_COVERAGE_SQL),
     ("source_availability", a.source_availability, a.SOURCE_AVAILABILITY_SQL),
     ("layer_presence", a.layer_presence, a.LAYER_PRESENCE_SQL),

@@ -50,6 +50,12 @@ def test_boosted_model_trains_saves_and_scores(spark, mid_dir):
     assert meta["version"] and meta["trained_at"] and meta["metrics"] and meta["scaling"]
     again = model.transform(split).select("salary_id", "prediction")
     assert again.exceptAll(model.transform(split).select("salary_id", "prediction")).count() == 0
+    log = m.training_run_log(spark, mid_dir).collect()
+    assert len(log) == 15 * max(r["run"] for r in log)
+    last = {r["name"]: r["value"] for r in log if r["run"] == max(x["run"] for x in log)}
+    assert last["n_estimators"] == 100 and last["learning_rate"] == 0.1 and last["test_size"] == 0.2
+    assert all(last[f"{r['split']}_{name}"] == r[name] for r in metrics for name in ("mae", "rmse", "r2"))
+    assert all(last[r["feature"]] == r["importance"] for r in imp)
     preds = m.predict_salary(spark, mid_dir).collect()
     assert preds
     for r in preds:

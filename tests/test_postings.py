@@ -3,6 +3,7 @@ on the set with nulls, repeats and repeated keys."""
 
 import pytest
 
+from talentlake.operators import market
 from talentlake.plans import postings as p
 from tests.oracle import assert_same, duck
 
@@ -24,10 +25,12 @@ CASES = [
     ("salary_histogram", p.salary_histogram, p.SALARY_HISTOGRAM_SQL),
     ("skill_demand_totals", p.skill_demand_totals, p.SKILL_DEMAND_TOTALS_SQL),
     ("skill_category_demand", p.skill_category_demand, p.SKILL_CATEGORY_DEMAND_SQL),
+    ("skill_category_shares", p.skill_category_shares, p.SKILL_CATEGORY_SHARES_SQL),
     ("trending_skills", p.trending_skills, p.TRENDING_SKILLS_SQL),
     ("title_word_counts", p.title_word_counts, p.TITLE_WORD_COUNTS_SQL),
     ("top_titles", p.top_titles, p.TOP_TITLES_SQL),
     ("top_locations", p.top_locations, p.TOP_LOCATIONS_SQL),
+    ("top_named_locations", p.top_named_locations, p.TOP_NAMED_LOCATIONS_SQL),
     ("top_companies", p.top_companies, p.TOP_COMPANIES_SQL),
     ("top_skills_recent", p.top_skills_recent, p.TOP_SKILLS_RECENT_SQL),
 ]
@@ -38,3 +41,9 @@ CASES = [
 def test_matches_duckdb(spark, request, which, name, job, sql):
     d = request.getfixturevalue(which)
     assert_same(job(spark, d), duck(d), sql)
+
+
+def test_curated_titles_group_by_title_case(spark):
+    titles = ["data engineer", "Data Engineer", "UI/ux developer", None, "Ui/Ux Developer", "DATA ENGINEER", "analyst"]
+    rows = spark.createDataFrame([(t,) for t in titles], "job_title string")
+    assert [tuple(r) for r in market.top_curated_titles(rows, 2).collect()] == [(1, "Data Engineer", 3), (2, "Ui/Ux Developer", 2)]
