@@ -3,7 +3,8 @@
 Clean text of one language has a steady number of characters per token, a steady
 token entropy for its length and few characters that fall back to bytes.
 Symbols strewn in, shouting, lists of links and repeated words shift them.  The
-bands are taken from the whole corpus, per language and length class.
+bands are taken from the whole corpus, per language and length class.  Equal
+texts count once there, so that a text with many copies does not narrow them.
 """
 
 from __future__ import annotations
@@ -79,9 +80,9 @@ def _measure(text: str, hashes: np.ndarray, ids: list[int], is_byte: np.ndarray)
 
 def measure_texts(docs: DataFrame, vocabulary: str, carry: Sequence[str]) -> DataFrame:
     """Measure every whole text.  Returns the ``carry`` columns in a struct
-    ``row`` beside ``language`` (where it is null: the text's script) and the
-    measures.  A null text counts as empty and measures 0."""
-    row = docs.select(F.struct(*carry).alias("row"), F.col("lang").alias("language"), F.col("text").alias("text"))
+    ``row`` beside ``language`` (where it is null: the text's script), the hash
+    of the text and the measures.  A null text counts as empty and measures 0."""
+    row = docs.select(F.struct(*carry).alias("row"), F.col("lang").alias("language"), F.col("text").alias("text"), F.xxhash64("text").alias("text_hash"))
 
     def measure(batches):
         model, is_byte = _vocabulary(vocabulary)
@@ -92,9 +93,9 @@ def measure_texts(docs: DataFrame, vocabulary: str, carry: Sequence[str]) -> Dat
             ids = model.encode(texts, num_threads=1)
             found = [_measure(t, hashes[a:b], i, is_byte) for t, a, b, i in zip(texts, ends, ends[1:], ids)]
             language = [lang if lang is not None else script_of(t) for lang, t in zip(batch.column(1).to_pylist(), texts)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(language, pa.string()), *(pa.array(x) for x in zip(*found))], ["row", "language", *names])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(language, pa.string()), batch.column(3), *(pa.array(x) for x in zip(*found))], ["row", "language", "text_hash", *names])
 
-    return row.mapInArrow(measure, f"row {row.schema['row'].dataType.simpleString()}, language string, {MEASURES}")
+    return row.mapInArrow(measure, f"row {row.schema['row'].dataType.simpleString()}, language string, text_hash long, {MEASURES}")
 
 
 def judge(measured: DataFrame) -> DataFrame:
@@ -109,7 +110,8 @@ def judge(measured: DataFrame) -> DataFrame:
     measured = measured.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
     names = ["chars_per_token", "token_entropy", "fallback_share"]
     quartiles = [F.percentile_approx(name, [0.25, 0.5, 0.75]).alias(f"{name}_q") for name in names]
-    bands = measured.where(~F.col("base_failed")).groupBy("language", "length_class").agg(*quartiles)
+    texts = measured.where(~F.col("base_failed")).groupBy("language", "length_class", "text_hash").agg(*(F.min(name).alias(name) for name in names))
+    bands = texts.groupBy("language", "length_class").agg(*quartiles)
 
     def width(name: str, deviations: float) -> F.Column:
         return deviations * (F.col(f"{name}_q")[2] - F.col(f"{name}_q")[0]) / 1.349
@@ -123,7 +125,7 @@ def judge(measured: DataFrame) -> DataFrame:
     bands = bands.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(CLASS_PARTS - 1))))
     measured = measured.withColumn("part", (F.monotonically_increasing_id() % CLASS_PARTS).cast("int"))
     judged = measured.join(bands, ["language", "length_class", "part"], "left")
-    return judged.withColumn("kept", ~F.col("base_failed") & F.coalesce(inside, F.lit(False))).drop("length_class", "part", *(f"{n}_q" for n in names))
+    return judged.withColumn("kept", ~F.col("base_failed") & F.coalesce(inside, F.lit(False))).drop("length_class", "part", "text_hash", *(f"{n}_q" for n in names))
 
 
 def keep_good_texts(docs: DataFrame, vocabulary: str) -> DataFrame:

@@ -58,6 +58,17 @@ def test_labelled_documents_are_told_apart(spark, mid_dir):
     assert rate[1] > 0.98 and rate[0] < 0.3
 
 
+def test_copies_of_a_text_do_not_narrow_the_bands(spark, mid_dir, vocabularies):
+    path = os.path.join(vocabularies, "piece_bpe_32k.model")
+    good = spark.read.parquet(f"{mid_dir}/labels.parquet").where("quality = 1").select("doc_id")
+    docs = spark.read.parquet(f"{mid_dir}/documents.parquet").where("lang = 'en'").join(good, "doc_id", "left_semi")
+    copied = docs.orderBy("doc_id").where("n_chars between 600 and 900").limit(1)
+    copies = copied.withColumn("doc_id", F.explode(F.sequence(F.lit(-5000).cast("long"), F.lit(-1).cast("long"))))
+    alone = {r.doc_id for r in keep_good_texts(docs, path).collect()}
+    among_copies = {r.doc_id for r in keep_good_texts(docs.unionByName(copies), path).collect()}
+    assert len(alone) > 100 and {k for k in among_copies if k >= 0} == alone
+
+
 def test_filter_keeps_all_columns(spark, documents, vocabularies):
     path = os.path.join(vocabularies, "piece_bpe_32k.model")
     good = " ".join(f"word{i} and{i % 7}" for i in range(60))
