@@ -4,6 +4,10 @@ Two n-gram models with one vocabulary are counted over the whole corpus: one on
 the target documents, one on all.  A document's score is its mean loss per token
 under the target model less that under the background model; low scores are
 close to the target.
+
+Every pair of tokens has its own count, in a table that grows with the corpus.
+Workers hold the most frequent pairs, which make up most of any text; the others
+are joined.
 """
 
 from __future__ import annotations
@@ -17,45 +21,76 @@ from talentlake.llm.common import read_table, slices, tokenizer_file, written
 from talentlake.llm.tokens import encoder
 
 VOCABULARY = 1 << 16
-# Pairs of tokens are counted in this many hashed cells, which bounds the models.
-CELLS = 1 << 20
+# So many of the most frequent pairs are held by every worker.
+HELD_PAIRS = 1 << 20
 # Weight of the single-token model in the pair model, and of a uniform one in it.
 PAIR_PRIOR, TOKEN_PRIOR = 50.0, 0.1
 
 
-def _cells(ids: np.ndarray) -> np.ndarray:
-    """The cell of each token with the one before it."""
-    pairs = (ids[:-1].astype(np.uint64) << np.uint64(16)) | ids[1:]
-    return (pairs * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(44)).astype(np.int64)
+def _read_ids(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts in a row, and how many each text has."""
+    texts = [np.frombuffer(x.as_buffer(), np.uint16) for x in batch.column("ids")]
+    return np.concatenate(texts), np.array([len(t) for t in texts], np.int64)
 
 
-def _texts(batch: pa.RecordBatch) -> list[np.ndarray]:
-    return [np.frombuffer(x.as_buffer(), np.uint16) for x in batch.column("ids")]
+def _pairs(ids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each token with the one before it in its text, as one number, and the
+    number of its text."""
+    texts = np.repeat(np.arange(len(sizes)), sizes)
+    inside = texts[1:] == texts[:-1]
+    pairs = (ids[:-1].astype(np.uint32) << np.uint32(16)) | ids[1:]
+    return pairs[inside], texts[1:][inside]
 
 
-def count_models(encoded: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Counts of tokens and of pair cells, a row for the target and one for all
-    texts.  ``encoded`` has ids and target."""
+def count_tokens(encoded: DataFrame) -> np.ndarray:
+    """Counts of every token, a row for the target and one for all texts.
+    ``encoded`` has ids and target."""
 
     def count(batches):
-        totals = np.zeros((2, VOCABULARY + CELLS), np.int64)
+        totals = np.zeros((2, VOCABULARY), np.int64)
         for batch in slices(batches):
-            for ids, target in zip(_texts(batch), batch.column("target").to_pylist()):
-                places = np.r_[ids.astype(np.int64), VOCABULARY + _cells(ids)]
-                np.add.at(totals[1], places, 1)
-                if target:
-                    np.add.at(totals[0], places, 1)
+            ids, sizes = _read_ids(batch)
+            target = np.repeat(batch.column("target").to_numpy(zero_copy_only=False), sizes)
+            totals += [np.bincount(ids[target], minlength=VOCABULARY), np.bincount(ids, minlength=VOCABULARY)]
         used = np.flatnonzero(totals[1])
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(totals[0][used]), pa.array(totals[1][used])], ["place", "target", "all"])
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(totals[0][used]), pa.array(totals[1][used])], ["token", "target", "all"])
 
-    sums = encoded.select("ids", "target").mapInArrow(count, "place long, target long, all long").groupBy("place").agg(F.sum("target"), F.sum("all"))
+    sums = encoded.select("ids", "target").mapInArrow(count, "token long, target long, all long").groupBy("token").agg(F.sum("target"), F.sum("all"))
     found = sums.toArrow()
-    totals = np.zeros((2, VOCABULARY + CELLS))
+    totals = np.zeros((2, VOCABULARY))
     totals[:, found.column(0).to_numpy()] = [found.column(1).to_numpy(), found.column(2).to_numpy()]
-    return totals[:, :VOCABULARY], totals[:, VOCABULARY:]
+    return totals
+
 
+def count_pairs(encoded: DataFrame) -> DataFrame:
+    """``pair`` and how often it stands in the ``target`` and in ``all`` texts."""
 
-def score_documents(docs: DataFrame, targets: DataFrame, vocabulary: str) -> DataFrame:
+    def count(batches):
+        for batch in slices(batches, rows=10_000):
+            ids, sizes = _read_ids(batch)
+            pairs, texts = _pairs(ids, sizes)
+            target = batch.column("target").to_numpy(zero_copy_only=False)[texts]
+            keys, counts = np.unique((pairs.astype(np.int64) << 1) | target, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(keys >> 1), pa.array(counts * (keys & 1)), pa.array(counts)], ["pair", "target", "all"])
+
+    found = encoded.select("ids", "target").mapInArrow(count, "pair long, target long, all long")
+    return found.groupBy("pair").agg(F.sum("target").alias("target"), F.sum("all").alias("all"))
+
+
+def split_by_frequency(pairs: DataFrame, held: int) -> tuple[DataFrame, DataFrame | None]:
+    """The most frequent pairs, at most ``held``, and the others if there are any."""
+    level = F.floor(8 * F.log2("all"))
+    least = 0
+    sizes = {r.level: r.n for r in pairs.groupBy(level.alias("level")).agg(F.count("*").alias("n")).collect()}
+    for one in sorted(sizes, reverse=True):
+        held -= sizes[one]
+        if held < 0:
+            least = one + 1
+            break
+    return pairs.where(level >= least), pairs.where(level < least) if least else None
+
+
+def score_documents(docs: DataFrame, targets: DataFrame, vocabulary: str, held_pairs: int = HELD_PAIRS) -> DataFrame:
     """``doc_id``, ``n_tokens``, the two losses in bits per token and their
     ``difference`` for every document.
 
@@ -71,32 +106,62 @@ def score_documents(docs: DataFrame, targets: DataFrame, vocabulary: str) -> Dat
             ids, counts = encoder(vocabulary).encode(batch.column(1))
             stops = np.r_[0, np.cumsum(counts)]
             data = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(counts), [None, pa.py_buffer(2 * stops), pa.py_buffer(ids)])
-            yield pa.RecordBatch.from_arrays([batch.column(0), data.cast(pa.binary()), batch.column(2)], ["doc_id", "ids", "target"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), data.cast(pa.binary()), *batch.columns[2:]], ["doc_id", "ids", "target", "row"])
 
-    rows = rows.select("doc_id", "text", F.col("chosen").isNotNull().alias("target"))
-    encoded = written(rows.mapInArrow(encode, "doc_id long, ids binary, target boolean"), "encoded-documents")
-    tokens, cells = count_models(encoded)
+    rows = rows.select("doc_id", "text", F.col("chosen").isNotNull().alias("target"), F.monotonically_increasing_id().alias("row"))
+    encoded = written(rows.mapInArrow(encode, "doc_id long, ids binary, target boolean, row long"), "encoded-documents")
+    tokens = count_tokens(encoded)
     size = max(1, np.count_nonzero(tokens[1]))
     single = (tokens + TOKEN_PRIOR) / (tokens.sum(axis=1, keepdims=True) + TOKEN_PRIOR * size)
-    models = encoded.sparkSession.sparkContext.broadcast([x.astype(np.float32) for x in (single, tokens, cells)])
+    singles = encoded.sparkSession.sparkContext.broadcast((single, tokens))
+
+    def lose(batches):
+        single, tokens = singles.value
+        for batch in batches:
+            pair = batch.column(0).to_numpy()
+            counts = np.array([batch.column(1).to_numpy(), batch.column(2).to_numpy()])
+            bits = -np.log2((counts + PAIR_PRIOR * single[:, pair & 0xFFFF]) / (tokens[:, pair >> 16] + PAIR_PRIOR))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), *map(pa.array, bits)], ["pair", "all", "target_bits", "background_bits"])
+
+    losses = count_pairs(encoded).mapInArrow(lose, "pair long, all long, target_bits double, background_bits double")
+    frequent, others = split_by_frequency(written(losses, "pair-losses"), held_pairs)
+    found = frequent.select("pair", "target_bits", "background_bits").toArrow()
+    order = np.argsort(found.column(0).to_numpy())
+    keys = found.column(0).to_numpy()[order].astype(np.uint32)
+    bits = np.array([found.column(i).to_numpy()[order] for i in (1, 2)], np.float32)
+    held = encoded.sparkSession.sparkContext.broadcast((keys, bits))
 
     def score(batches):
-        single, tokens, cells = models.value
-        for batch in slices(batches):
-            losses = []
-            for ids in _texts(batch):
-                if not len(ids):
-                    losses.append((None, None))
-                    continue
-                at, before = _cells(ids), ids[:-1]
-                pair = (cells[:, at] + PAIR_PRIOR * single[:, ids[1:]]) / (tokens[:, before] + PAIR_PRIOR)
-                total = np.log2(single[:, ids[0]].astype(float)) + np.log2(pair).sum(axis=1, dtype=float)
-                losses.append(tuple(-total / len(ids)))
-            columns = [pa.array(x, pa.float64()) for x in zip(*losses)]
-            sizes = pa.array([len(x) for x in _texts(batch)], pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column(0), sizes, *columns], ["doc_id", "n_tokens", "target_loss", "background_loss"])
-
-    scored = encoded.select("doc_id", "ids").mapInArrow(score, "doc_id long, n_tokens long, target_loss double, background_loss double")
+        single, (keys, bits) = singles.value[0], held.value
+        for batch in slices(batches, size=2 << 20):
+            ids, sizes = _read_ids(batch)
+            pairs, texts = _pairs(ids, sizes)
+            distinct, which = np.unique(pairs, return_inverse=True)
+            places = np.searchsorted(keys, distinct)
+            known = np.zeros(len(distinct), bool)
+            known[places < len(keys)] = keys[places[places < len(keys)]] == distinct[places < len(keys)]
+            own = np.zeros((2, len(distinct)))
+            own[:, known] = bits[:, places[known]]
+            first = ids[(np.cumsum(sizes) - sizes)[sizes > 0]]
+            sums = []
+            for model in range(2):
+                total = np.bincount(texts, own[model][which], minlength=len(sizes))
+                total[sizes > 0] -= np.log2(single[model, first])
+                sums.append(pa.array(total, mask=sizes == 0))
+            left = ~known[which]
+            stops = np.r_[0, np.cumsum(np.bincount(texts[left], minlength=len(sizes)))].astype(np.int32)
+            rest = pa.ListArray.from_arrays(pa.array(stops), pa.array(pairs[left].astype(np.int64)))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(sizes), *sums, rest], ["row", "doc_id", "n_tokens", "target_bits", "background_bits", "rest"])
+
+    sums = "target_bits double, background_bits double"
+    scored = encoded.select("row", "doc_id", "ids").mapInArrow(score, f"row long, doc_id long, n_tokens long, {sums}, rest array<long>")
+    if others is not None:
+        scored = written(scored, "document-losses")
+        rest = scored.select("row", F.explode("rest").alias("pair")).join(others, "pair")
+        rest = rest.select("row", *(F.lit(None).cast("long").alias(c) for c in ("doc_id", "n_tokens")), "target_bits", "background_bits")
+        joined = scored.drop("rest").union(rest).groupBy("row")
+        scored = joined.agg(F.max("doc_id").alias("doc_id"), F.max("n_tokens").alias("n_tokens"), *(F.sum(c).alias(c) for c in ("target_bits", "background_bits")))
+    scored = scored.select("doc_id", "n_tokens", *(F.try_divide(f"{m}_bits", "n_tokens").alias(f"{m}_loss") for m in ("target", "background")))
     return scored.withColumn("difference", F.col("target_loss") - F.col("background_loss"))
 
 

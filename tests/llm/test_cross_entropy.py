@@ -5,9 +5,10 @@ import os
 from collections import Counter
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
-from talentlake.llm.cross_entropy import PAIR_PRIOR, TOKEN_PRIOR, score_documents
+from talentlake.llm.cross_entropy import PAIR_PRIOR, TOKEN_PRIOR, _pairs, score_documents
 
 
 def test_held_out_documents_are_ranked(spark, mid_dir, vocabularies):
@@ -22,28 +23,48 @@ def test_held_out_documents_are_ranked(spark, mid_dir, vocabularies):
     assert (one[:, None] < zero[None]).mean() > 0.9
 
 
-def test_losses_equal_plain_counts(spark, documents, vocabularies):
-    path = os.path.join(vocabularies, "byte_bpe_50k.json")
-    rows = [(1, "a b a b"), (2, "a c c c"), (3, None), (4, ""), (None, "b"), (2, "a c")]
-    found = score_documents(documents(rows), spark.createDataFrame([(1,), (1,), (None,)], "doc_id long"), path)
-    tokenizer = Tokenizer.from_file(path)
-    ids = [tokenizer.encode(t or "").ids for _, t in rows]
-
-    def loss(text, texts):
+def plain_losses(ids, targets):
+    """Both losses of every text from counts of its tokens and pairs."""
+    size, models = len({t for x in ids for t in x}), []
+    for texts in (targets, ids):
         one, two = Counter(t for x in texts for t in x), Counter(p for x in texts for p in zip(x, x[1:]))
-        size, total = len({t for x in ids for t in x}), sum(one.values())
+        models.append((one, two, sum(one.values())))
+
+    def loss(text, one, two, total):
         single = lambda t: (one[t] + TOKEN_PRIOR) / (total + TOKEN_PRIOR * size)
         pairs = [(two[p] + PAIR_PRIOR * single(p[1])) / (one[p[0]] + PAIR_PRIOR) for p in zip(text, text[1:])]
         return -sum(map(math.log2, [single(text[0]), *pairs])) / len(text)
 
-    want = sorted((k or 0, len(t), *((round(loss(t, ids[:1]), 3), round(loss(t, ids), 3)) if t else (0, 0))) for (k, _), t in zip(rows, ids))
+    return [tuple(loss(t, *m) for m in models) if t else (0, 0) for t in ids]
+
+
+@pytest.mark.parametrize("held", [{}, {"held_pairs": 3}, {"held_pairs": 0}])
+def test_losses_equal_plain_counts(spark, documents, vocabularies, held):
+    path = os.path.join(vocabularies, "byte_bpe_50k.json")
+    rows = [(1, "a b a b"), (2, "a c c c"), (3, None), (4, ""), (None, "b"), (2, "a c")]
+    found = score_documents(documents(rows), spark.createDataFrame([(1,), (1,), (None,)], "doc_id long"), path, **held)
+    tokenizer = Tokenizer.from_file(path)
+    ids = [tokenizer.encode(t or "").ids for _, t in rows]
+    want = sorted((k or 0, len(t), *(round(x, 3) for x in losses)) for (k, _), t, losses in zip(rows, ids, plain_losses(ids, ids[:1])))
     got = sorted((r.doc_id or 0, r.n_tokens, round(r.target_loss or 0, 3), round(r.background_loss or 0, 3)) for r in found.collect())
     assert np.allclose(want, got, atol=0.002)
-    assert score_documents(documents([]), found.select("doc_id"), path).count() == 0
+    assert score_documents(documents([]), found.select("doc_id"), path, **held).count() == 0
 
 
-def test_pairs_keep_their_order():
-    from talentlake.llm.cross_entropy import _cells
+@pytest.mark.parametrize("held", [{}, {"held_pairs": 5000}])
+def test_no_two_pairs_share_a_count(spark, mid_dir, vocabularies, held):
+    path = os.path.join(vocabularies, "byte_bpe_50k.json")
+    docs = spark.read.parquet(f"{mid_dir}/documents.parquet").where("doc_id % 4 = 0")
+    rows = docs.select("doc_id", "text").collect()
+    tokenizer = Tokenizer.from_file(path)
+    ids = [tokenizer.encode(r.text or "").ids for r in rows]
+    assert len({p for x in ids for p in zip(x, x[1:])}) > 10_000
+    want = {r.doc_id: x for r, x in zip(rows, plain_losses(ids, [x for r, x in zip(rows, ids) if r.doc_id % 8 == 0]))}
+    found = score_documents(docs, docs.where("doc_id % 8 = 0"), path, **held).collect()
+    assert len(found) == len(rows)
+    assert np.allclose([(r.target_loss or 0, r.background_loss or 0) for r in found], [want[r.doc_id] for r in found], atol=1e-5)
+
 
-    a, b = _cells(np.array([1, 2, 1], np.uint16))
-    assert a != b and 0 <= min(a, b) and max(a, b) < 1 << 20
+def test_pairs_keep_their_order_and_text():
+    pairs, texts = _pairs(np.array([1, 2, 1, 7, 1, 2], np.uint16), np.array([3, 0, 1, 2]))
+    assert pairs.tolist() == [(1 << 16) + 2, (2 << 16) + 1, (1 << 16) + 2] and texts.tolist() == [0, 0, 3]
