@@ -1,9 +1,11 @@
 """Packing documents into training sequences with lexically close neighbours.
 
-The corpus is cut into shards.  Each shard has an inverted BM25 index of the
-documents' last parts, with statistics of the whole corpus.  The longest unused
-text seeds a sequence; the index returns its nearest unused neighbours, which
-fill the window, and the last of them is cut where the window ends.
+The corpus is sorted by the documents' leading terms and cut into shards, so that
+close documents meet wherever they stood.  Each shard has an inverted BM25 index
+of the documents' last parts, with statistics of the whole corpus.  The longest
+unused text seeds a sequence; the index returns its nearest unused neighbours
+until the window is full or none is left, and the last of them is cut where the
+window ends.
 """
 
 from __future__ import annotations
@@ -22,6 +24,8 @@ SHARD_DOCS = 4096
 # Known words that a worker keeps while encoding: more take more memory and less time.
 KNOWN_WORDS, MANY_KNOWN_WORDS = 400_000, 1_000_000
 QUERY_TERMS = 24
+# A document goes where the most common of so many of its heaviest terms leads.
+LEADING_TERMS = 8
 NEIGHBOURS = 48
 K1, B = 1.2, 0.75
 
@@ -58,6 +62,13 @@ def _distinct(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return tuple(np.concatenate(column) for column in zip(*parts))
 
 
+def _term_weights(texts: list[np.ndarray], rarity: np.ndarray, mean: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's distinct ids: text number, id and BM25 weight."""
+    doc, term, count = _distinct(texts)
+    usual = (K1 * (1 - B + B * np.array([len(t) for t in texts]) / mean)).astype(np.float32)
+    return doc, term, rarity[term] * count * (K1 + 1) / (count + usual[doc])
+
+
 def id_weights(encoded: DataFrame) -> tuple[np.ndarray, float]:
     """The inverse document frequency of every id, and the mean length, over all
     encoded texts.  The result is bounded by the vocabulary."""
@@ -78,14 +89,41 @@ def id_weights(encoded: DataFrame) -> tuple[np.ndarray, float]:
     return np.log1p((docs - seen + 0.5) / (seen + 0.5)).astype(np.float32), tokens / max(docs, 1)
 
 
+def by_content(encoded: DataFrame, rarity: np.ndarray, mean: float, window: int) -> DataFrame:
+    """``encoded`` sorted over all partitions so that texts with the same leading
+    terms stand together.
+
+    A text's leading terms are the most common ones of its heaviest.  Texts that
+    agree in the first are sorted by the second and third, so a large group is
+    cut between its parts; texts that agree in all can be cut anywhere.
+    """
+    keys = ["first", "second", "third", "row"]
+
+    def lead(batches):
+        for batch in slices(batches):
+            texts = _read_ids(batch.column(1))
+            doc, term, weight = _term_weights([t[len(t) - len(t) % window :] for t in texts], rarity, mean)
+            # One number sorts by text, falling weight and term.
+            order = np.sort((doc.astype(np.uint64) << 48) | ((0xFFFFFFFF - weight.view(np.uint32)).astype(np.uint64) << 16) | term)
+            begins = np.searchsorted(doc, np.arange(len(texts) + 1))
+            heavy = [(order[i : min(i + LEADING_TERMS, j)] & 0xFFFF).astype(np.int64) for i, j in zip(begins, begins[1:])]
+            leading = np.full((len(texts), 3), -1, np.int32)
+            for row, terms in zip(leading, heavy):
+                common = terms[np.lexsort((terms, rarity[terms]))[:3]]
+                row[: len(common)] = common
+            yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, leading.T.copy())], ["doc_id", "ids", "row", *keys[:3]])
+
+    numbered = encoded.withColumn("row", F.monotonically_increasing_id())
+    led = written(numbered.mapInArrow(lead, "doc_id long, ids binary, row long, first int, second int, third int"), "leading-terms")
+    return led.repartitionByRange(*keys).sortWithinPartitions(*keys).select("doc_id", "ids")
+
+
 class Shard:
     """An inverted index over some texts that serves each of them once."""
 
     def __init__(self, texts: list[np.ndarray], rarity: np.ndarray, mean: float):
         self.lengths = np.array([len(t) for t in texts])
-        doc, term, count = _distinct(texts)
-        usual = (K1 * (1 - B + B * self.lengths / mean)).astype(np.float32)
-        weight = rarity[term] * count * (K1 + 1) / (count + usual[doc])
+        doc, term, weight = _term_weights(texts, rarity, mean)
         self.doc_terms, self.doc_weights = term, weight
         self.doc_begins = np.searchsorted(doc, np.arange(len(texts) + 1))
         order = np.argsort(term, kind="stable")
@@ -144,17 +182,15 @@ class Packer:
         for seed in np.argsort(-shard.lengths, kind="stable"):
             while shard.unused[seed]:
                 take(seed)
-                if not self.used:
-                    continue
-                near = [i for i in shard.neighbours(seed) if i != seed]
-                for i in near:
-                    if len(texts[i]) - starts[i] <= self.window - self.used:
-                        take(i)
-                        if not self.used:
-                            break
-                rest = next((i for i in near if self.used and shard.unused[i]), None)
-                if rest is not None:
-                    take(rest)
+                while self.used and len(near := shard.neighbours(seed)):
+                    for i in near:
+                        if len(texts[i]) - starts[i] <= self.window - self.used:
+                            take(i)
+                            if not self.used:
+                                break
+                    rest = next((i for i in near if self.used and shard.unused[i]), None)
+                    if rest is not None:
+                        take(rest)
 
     def flush(self) -> pa.RecordBatch:
         columns = [pa.array(c, pa.int64()) for c in zip(*self.pieces)] or [pa.array([], pa.int64())] * 6
@@ -199,7 +235,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, end_id: int = 2, window: in
             packer.pack(docs, texts, rarity, mean)
         yield packer.flush()
 
-    return encoded.mapInArrow(pack, PIECES)
+    return by_content(encoded, rarity, mean, window).mapInArrow(pack, PIECES)
 
 
 def packed_documents(spark: SparkSession, input_dir: str) -> DataFrame:

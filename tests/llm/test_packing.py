@@ -1,13 +1,14 @@
 """Packing: every id in one piece, gapless sequences, close texts together."""
 
 import os
+import re
 import zlib
 from collections import defaultdict
 
 import numpy as np
 from tokenizers import Tokenizer
 
-from talentlake.llm.packing import Shard, packed_documents
+from talentlake.llm.packing import SHARD_DOCS, Packer, Shard, packed_documents
 
 
 def packed(spark, df, path):
@@ -52,5 +53,26 @@ def test_index_returns_the_closest_unused_text():
     assert shard.neighbours(0).tolist() == [1, 3]
 
 
+def test_a_window_is_filled_with_neighbours_while_there_are_any():
+    near, far = [np.array([5, 6, 7], np.uint16)] * 300, [np.array([1, 2, 3, 4], np.uint16)] * 100
+    texts = [np.array([5, 6, 7, 8, 9], np.uint16), *near, *far]
+    packer = Packer(0, 800)
+    packer.pack([(i, len(t), 0) for i, t in enumerate(texts)], texts, np.ones(1 << 16, np.float32), 3.2)
+    assert {p[0] for p in packer.pieces if p[4] == 0} <= set(range(301))
+
+
+def test_close_texts_meet_from_anywhere_in_the_corpus(spark, documents, vocabularies, tmp_path):
+    """Made-up texts: a dozen on each topic, strewn over three shards' worth of documents."""
+    rng = np.random.default_rng(2)
+    known = Tokenizer.from_file(os.path.join(vocabularies, "word_bpe_49k.json")).get_vocab()
+    words = rng.permutation(sorted({w for t in known if len(w := re.sub("[^a-z]", "", t)) > 5}))
+    rows = [(i, " ".join(rng.choice(words[i % 1000 * 6 :][:6], 100))) for i in range(3 * SHARD_DOCS)]
+    found = defaultdict(list)
+    for r in packed(spark, documents(rows).coalesce(1), tmp_path):
+        found[r.sequence_id].append(r.doc_id % 1000)
+    share = np.mean([max(np.bincount(topics)) / len(topics) for topics in found.values()])
+    assert share > 0.6
+
+
 def test_empty_table(spark, documents, tmp_path):
     assert packed(spark, documents([]), tmp_path) == []
