@@ -95,6 +95,15 @@ LABELLED_BLOCKS = """
 
 0 40 0.0 article div.ad
 
+0 3 1.0 div.content-sidebar-wrap nav
+1 7 0.0 div.content-sidebar-wrap article
+1 60 0.0 div.content-sidebar-wrap article
+0 30 0.0 div.content-sidebar-wrap article div.ad
+0 25 0.1 div.content-sidebar-wrap aside.sidebar
+
+1 50 0.0 div.has-sidebar main
+0 30 0.0 div.comments-area article.comment-body
+
 1 40 0.0 div
 
 1 60 0.0 div
@@ -133,6 +142,12 @@ OTHER_NAMES = set(
     "pagination popup privacy promo promotion related replies respond search share sharing sidebar signup social sponsor sponsored "
     "subscribe subscription teaser toolbar widget".split()
 )
+# Parts of a page that hold articles of their own.
+LISTING_NAMES = set("comment comments discussion disqus promo promotion related replies respond sponsor sponsored teaser widget".split())
+# Beside one of these, a name says what a page has, as in has-sidebar or comments-open.
+STATE_NAMES = set("closed has no open with without".split())
+# Why text is not the page's own: a part of a name, a whole name, or the element itself.
+BY_PART, BY_NAME, BY_ELEMENT = 1, 2, 3
 MAIN_NAMES = set("article content entry main post story".split())
 OTHER_TAGS = set("aside dialog footer form menu nav".split())
 EDGE_NAMES = set("footer header masthead".split())
@@ -152,7 +167,7 @@ class Blocks(HTMLParser):
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[str, int, int, bool, bool]] = []
-        self.open: list[tuple[str, bool, bool]] = []
+        self.open: list[tuple[str, bool, int]] = []
         self.text: list[str] = []
         self.link_words = self.link = 0
         self.silent: str | None = None
@@ -163,8 +178,8 @@ class Blocks(HTMLParser):
     def end_block(self) -> None:
         words = "".join(self.text).split()
         if words:
-            main, other = self.open[-1][1:] if self.open else (False, False)
-            self.blocks.append((" ".join(words), len(words), min(self.link_words, len(words)), main, other))
+            main, other = self.open[-1][1:] if self.open else (False, 0)
+            self.blocks.append((" ".join(words), len(words), min(self.link_words, len(words)), main, other > 0))
         self.text, self.link_words = [], 0
 
     def close_from(self, place: int) -> None:
@@ -196,7 +211,7 @@ class Blocks(HTMLParser):
                     del self.open[i:]
                     break
             if tag not in VOID_TAGS:
-                main, other = self.open[-1][1:] if self.open else (False, False)
+                main, other = self.open[-1][1:] if self.open else (False, 0)
                 self.open.append((tag, *enclosed(tag, attrs, main, other)))
 
     def handle_startendtag(self, tag, attrs):
@@ -223,18 +238,31 @@ class Blocks(HTMLParser):
                 self.link_words += len(data.split())
 
 
-def enclosed(tag: str, attrs: list[tuple[str, str | None]], main: bool, other: bool) -> tuple[bool, bool]:
-    """Whether text in this element belongs to the main part, or to another."""
-    names = {n for k, v in attrs if k in ("class", "id", "role") and v for n in re.split(r"[^a-z]+", v.lower())}
+def other_by_name(name: str, others: set[str]) -> int:
+    """How surely a class, id or role is that of text which is not the page's own."""
+    words = set(re.split(r"[^a-z]+", name))
+    if not words & others:
+        return 0
+    return BY_NAME if name in others or words & LISTING_NAMES and not words & STATE_NAMES else BY_PART
+
+
+def enclosed(tag: str, attrs: list[tuple[str, str | None]], main: bool, other: int) -> tuple[bool, int]:
+    """Whether text in this element belongs to the main part, and why to another
+    (0 if it does not)."""
     if tag in ("html", "body"):
         return main, other
     if tag in ("main", "article"):
+        # Themes name a wrapper after all that it holds, as in content-sidebar-wrap.
+        inherited = other if other > (BY_NAME if tag == "main" else BY_PART) else 0
         # Themes name an article after what may follow it, as in comments-open.
         whole = {n for k, v in attrs if k in ("class", "id") and v for n in v.lower().split()}
-        return True, other or bool(whole & OTHER_NAMES)
-    hidden = any(k == "hidden" for k, _ in attrs)
-    edge = not main and (tag == "header" or bool(names & EDGE_NAMES))
-    return main or bool(names & MAIN_NAMES), other or hidden or edge or tag in OTHER_TAGS or bool(names & OTHER_NAMES)
+        return True, max(inherited, BY_NAME if whole & OTHER_NAMES else 0)
+    names = {n for k, v in attrs if k in ("class", "id", "role") and v for n in v.lower().split()}
+    others = OTHER_NAMES if main else OTHER_NAMES | EDGE_NAMES
+    by_name = max((other_by_name(n, others) for n in names), default=0)
+    by_element = tag in OTHER_TAGS or tag == "header" and not main or any(k == "hidden" for k, _ in attrs)
+    holds_main = any(MAIN_NAMES & set(re.split(r"[^a-z]+", n)) for n in names)
+    return main or holds_main, max(other, by_name, BY_ELEMENT if by_element else 0)
 
 
 def features(blocks: list[tuple[int, float, bool, bool]]) -> np.ndarray:
@@ -252,11 +280,11 @@ def labelled_rows() -> tuple[np.ndarray, np.ndarray]:
         blocks = []
         for line in page.splitlines():
             label, words, links, *path = line.split()
-            main = other = False
+            main, other = False, 0
             for element in path:
                 tag, _, name = element.partition(".")
                 main, other = enclosed(tag, [("class", name)], main, other)
-            blocks.append((int(words), float(links), main, other))
+            blocks.append((int(words), float(links), main, other > 0))
             labels.append(int(label))
         rows.append(features(blocks))
     return np.vstack(rows), np.array(labels)

@@ -30,6 +30,10 @@ CASES = {
     "open theme class": (f"<article class='post comments-open'><p>{LONG}</p></article>", LONG),
     "open head": (f"<head><title>x</title><body><article><p>{LONG}</p></article>", LONG),
     "links and short lines": ("<article><p><a>all of this links</a><p>six words that follow a link<p><a>more</a><p>one<p><a>x</a></article>", "all of this links\n\nsix words that follow a link\n\nmore\n\none\n\nx"),
+    "wrapper named after its parts": (f"<div class='content-sidebar-wrap'><article><p>{LONG}</p><div class=ad>Buy {LONG}</div></article><div class=sidebar><p>{LONG}</p></div></div>", LONG),
+    "wrapper named after its layout": (f"<div class='layout has-sidebar'><main><p>{LONG}</p></main><aside>{LONG}</aside></div>", LONG),
+    "wrapper with open comments": (f"<div class='single comments-open'><article><p>{LONG}</p></article></div>", LONG),
+    "comments as articles": (f"<article><p>{LONG}</p></article><div class='comments-area'><article class='comment-body'><p>I think {LONG}</p></article></div>", LONG),
     "nothing": ("", ""),
     "null": (None, ""),
     "plain markup": ("<p><!-- a --></p><hr>", ""),
