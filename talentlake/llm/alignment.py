@@ -30,7 +30,7 @@ from talentlake.llm.tokens import TextEncoder
 
 CHUNK_BYTES = 1 << 16
 FAN_IN = 16
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 MAX_UNITS = 300_000
 # A blank that follows no white space (of either vocabulary) and starts no run
 # of blanks at the end: both vocabularies begin a token here.
