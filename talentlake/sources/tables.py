@@ -50,7 +50,7 @@ def read_table(
 
 # A null marker that never occurs in text, so that only an unquoted empty
 # field reads as NULL and a quoted empty field ("") reads as empty text.
-_NO_NULL_TEXT = "\u0000"
+NO_NULL_TEXT = "\u0000"
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None, multiline: bool = True) -> DataFrame:
@@ -64,7 +64,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
         spark.read.option("header", True)
         .option("escape", '"')
         .option("multiLine", multiline)
-        .option("nullValue", _NO_NULL_TEXT)
+        .option("nullValue", NO_NULL_TEXT)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
     )
