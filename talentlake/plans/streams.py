@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from talentlake.operators import curate
-from talentlake.plans.common import table
+from talentlake.plans.common import publish, table
 from talentlake.session import checkpoint_dir, configure
 from talentlake.sources.tables import read_table
 from talentlake.streaming import job_events
@@ -124,21 +124,44 @@ def stream_job_event_counts(
 ) -> DataFrame:
     """Continuously count distinct events per (event_type, day), however late
     they or a producer's retries arrive.  Each micro-batch adds its new events to
-    a table of distinct ones and replaces the small result with its counts."""
-    result, checkpoint = stream_locations(spark, "gold", "job_event_counts", bootstrap_servers or input_dir)
+    a table of distinct ones and to the stored counts."""
+    counts, checkpoint = stream_locations(spark, "gold", "job_event_counts", bootstrap_servers or input_dir)
     seen, _ = stream_locations(spark, "silver", "distinct_job_events", bootstrap_servers or input_dir)
     decoded = job_events.decode(_messages(spark, input_dir, max_files_per_trigger, bootstrap_servers))
 
     def count(batch: DataFrame, number: int) -> None:
-        events = job_events.add_new_events(batch, seen, number)
-        job_events.event_counts(events).write.mode("overwrite").parquet(result)
+        job_events.add_counts(job_events.add_new_events(batch, seen, number), counts, number)
 
     writer = decoded.writeStream.foreachBatch(count).option("checkpointLocation", checkpoint)
     run_until_caught_up(writer)
-    return spark.read.schema("event_type string, day date, events bigint").parquet(result)
+    found = job_events.stored_counts(spark, counts)
+    return found if found is not None else spark.createDataFrame([], job_events.COUNT_SCHEMA)
 
 
 STREAM_JOB_EVENT_COUNTS_SQL = f"""WITH d AS ({READ_JOB_EVENTS_SQL.replace('SELECT partition, "offset", broker_time, valid,', 'SELECT partition, "offset", broker_time, valid, value,', 1)})
 SELECT event_type, CAST(event_time AS DATE) AS day, count(DISTINCT value) AS events FROM d WHERE valid GROUP BY 1, 2"""
 
 
+def current_job_state(
+    spark: SparkSession, input_dir: str, bootstrap_servers: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Keep the latest known state of every job: open or closed, title, company,
+    location and salary, as its newest event tells.  Each micro-batch appends the
+    jobs that it changed; gold ``job_states`` holds their newest versions."""
+    changes, checkpoint = stream_locations(spark, "silver", "job_state_changes", bootstrap_servers or input_dir)
+    newest = job_events.newest_events(job_events.decode(_messages(spark, input_dir, max_files_per_trigger, bootstrap_servers)))
+
+    def append(batch: DataFrame, number: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{changes}/batch={number}")  # a replay replaces its own part
+
+    run_until_caught_up(newest.writeStream.outputMode("update").foreachBatch(append).option("checkpointLocation", checkpoint))
+    versions = read_table(spark, changes, schema=newest.schema, missing="empty")
+    return publish(job_events.job_states(versions), "gold", "job_states")
+
+
+CURRENT_JOB_STATE_SQL = f"""WITH d AS ({READ_JOB_EVENTS_SQL.replace('SELECT partition, "offset", broker_time, valid,', 'SELECT partition, "offset", broker_time, valid, value,', 1)}),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY job_id ORDER BY event_time DESC, value DESC) AS place
+  FROM d WHERE valid AND event_type IN ('job_posting', 'salary_update', 'job_closed') AND job_id IS NOT NULL AND event_time IS NOT NULL
+)
+SELECT job_id, event_type <> 'job_closed' AS open, title, company, location, salary, event_time FROM ranked WHERE place = 1"""

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talentlake.functions import jsontext, parse_event_time
+from talentlake.sources.tables import read_table
 
 TOPIC = "job_market_events"
 
@@ -30,12 +31,13 @@ def kafka_messages(spark: SparkSession, bootstrap_servers: str, topic: str = TOP
     return raw.select("topic", "partition", "offset", "timestamp", F.col("value").cast("string").alias("value"))
 
 
-def file_messages(spark: SparkSession, folder: str, file_glob: str = "*", max_files_per_trigger: int | None = None) -> DataFrame:
-    """Messages stored as Parquet files with the message columns, as a stream."""
-    reader = spark.readStream.schema(MESSAGE_SCHEMA).option("pathGlobFilter", file_glob)
+def file_messages(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Messages stored in ``folder`` as a Parquet table ``name`` with the message
+    columns, one file or a folder of them, as a stream."""
+    reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{{{name}}}")  # only a pattern may name a single file
 
 
 def decode(messages: DataFrame) -> DataFrame:
@@ -107,3 +109,54 @@ def add_new_events(decoded: DataFrame, seen: str, batch: int) -> DataFrame:
 def event_counts(seen: DataFrame) -> DataFrame:
     """Distinct events per (event_type, day)."""
     return seen.groupBy("event_type", "day").agg(F.count(F.lit(1)).alias("events"))
+
+
+COUNT_SCHEMA = "event_type string, day date, events bigint"
+
+
+def stored_counts(spark: SparkSession, counts: str, batch: int | None = None) -> DataFrame | None:
+    """The counts after micro-batch ``batch`` (by default the last one), None if
+    they are not stored.  Two places take turns, so the counts that a batch
+    builds on stay until the next one is complete."""
+    found = {}
+    for turn in (0, 1):
+        table = read_table(spark, f"{counts}/turn={turn}", schema=f"{COUNT_SCHEMA}, batch long", missing="skip")
+        row = table.select("batch").first() if table is not None else None
+        if row is not None:
+            found[row["batch"]] = table.drop("batch")
+    return found.get(max(found, default=None) if batch is None else batch)
+
+
+def add_counts(events: DataFrame, counts: str, batch: int) -> None:
+    """Add the new events of micro-batch ``batch`` to the counts of the one
+    before.  A replay starts from the same counts, so it changes nothing.
+    ``events`` is the whole table of distinct events; it is only read again if
+    the counts before are missing."""
+    before = stored_counts(events.sparkSession, counts, batch - 1)
+    if before is None:
+        total = event_counts(events)
+    else:
+        both = before.unionByName(event_counts(events.where(F.col("batch") == batch)))
+        total = both.groupBy("event_type", "day").agg(F.sum("events").alias("events"))
+    total.withColumn("batch", F.lit(batch).cast("long")).write.mode("overwrite").parquet(f"{counts}/turn={batch % 2}")
+
+
+STATE_EVENTS = ("job_posting", "salary_update", "job_closed")
+STATE_FIELDS = ("event_time", "value", "event_type", "title", "company", "location", "salary")
+
+
+def newest_events(decoded: DataFrame) -> DataFrame:
+    """Each job's newest event, ties by message text: ``job_id`` and ``event``.
+
+    The greatest event does not depend on the order of arrival, so late events
+    and retries are harmless.  On a stream Spark keeps one event per job as state.
+    """
+    known = decoded.where(F.col("valid") & F.col("event_type").isin(*STATE_EVENTS) & F.col("job_id").isNotNull() & F.col("event_time").isNotNull())
+    return known.groupBy("job_id").agg(F.max(F.struct(*STATE_FIELDS)).alias("event"))
+
+
+def job_states(newest: DataFrame) -> DataFrame:
+    """What is known of each job from the versions of its newest event."""
+    last = newest.groupBy("job_id").agg(F.max("event").alias("event"))
+    fields = [F.col(f"event.{name}").alias(name) for name in ("title", "company", "location", "salary", "event_time")]
+    return last.select("job_id", (F.col("event.event_type") != "job_closed").alias("open"), *fields)

@@ -76,3 +76,47 @@ def test_postings_that_arrive_later_are_published(spark, small_dir, tmp_path):
             part.write.mode("append").parquet(path)
         counts.append((s.publish_job_events(spark, str(tmp_path)).count(), unify_postings(spark, str(tmp_path)).count()))
     assert all(a == b for a, b in counts) and 0 < counts[0][0] < counts[1][0] == counts[2][0]
+
+
+def split_messages(spark, folder, target, parts, seed):
+    """The messages as several files in another order; returns a function that delivers the next file."""
+    from pyspark.sql import functions as F
+
+    messages = spark.read.parquet(f"{folder}/job_stream.parquet")
+    number = F.pmod(F.hash("partition", "offset", F.lit(seed)), F.lit(parts))
+
+    def deliver(i):
+        messages.where(number == i).orderBy(F.rand(seed)).coalesce(1).write.mode("append").parquet(f"{target}/job_stream.parquet")
+
+    return deliver
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_job_states_match_duckdb_after_a_restart(spark, request, which):
+    d = request.getfixturevalue(which)
+    assert_same(s.current_job_state(spark, d), duck(d), s.CURRENT_JOB_STATE_SQL)
+    assert_same(s.current_job_state(spark, d), duck(d), s.CURRENT_JOB_STATE_SQL)
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_states_and_counts_do_not_depend_on_arrival(spark, small_dir, tmp_path, seed):
+    deliver = split_messages(spark, small_dir, tmp_path, 3, seed)
+    for i in range(3):  # each delivery meets a stream that starts again
+        deliver(i)
+        states = s.current_job_state(spark, str(tmp_path), max_files_per_trigger=1)
+        counts = s.stream_job_event_counts(spark, str(tmp_path), max_files_per_trigger=1)
+    assert_same(states, duck(small_dir), s.CURRENT_JOB_STATE_SQL)
+    assert_same(counts, duck(small_dir), s.STREAM_JOB_EVENT_COUNTS_SQL)
+
+
+def test_a_replayed_batch_is_counted_once(spark, tmp_path):
+    # made-up event hashes by micro-batch; the second batch runs twice
+    from talentlake.streaming.job_events import add_counts, stored_counts
+
+    rows, path = [], str(tmp_path / "counts")
+    for number, new in [(0, 3), (1, 2), (1, 2), (2, 4)]:
+        rows = [r for r in rows if r[2] != number] + [("x", f"{number}-{i}", number, None) for i in range(new)]
+        events = spark.createDataFrame(rows, "event_type string, text_hash string, batch long, day date")
+        # Batches before the last must come from the stored counts, not from the table.
+        add_counts(events.where(f"batch = {number}") if number else events, path, number)
+    assert [r["events"] for r in stored_counts(spark, path).collect()] == [9]
