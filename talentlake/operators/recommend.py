@@ -5,23 +5,24 @@ million requests uses the same plan as one.  The catalogs (family skills,
 role priorities) are small fixed tables; skill demand is the gold
 ``skills_demand`` table and grows with the postings.
 
-Candidates are every demanded skill for every request, so their number is
-requests x vocabulary.  ``grid_pairs`` spreads that product over a grid of
-tasks (requests split one way, skills the other) joined on the cell key, so
-no task holds all requests or the whole vocabulary and neither side is
-broadcast unchecked.  Rankings keep only the top rows per request with
-``row_number``, which Spark cuts per task before the shuffle.
+Every demanded skill is a candidate for every request.  Listing them all
+(``candidate_skills``) takes requests x vocabulary rows; ``grid_pairs`` spreads
+them over a grid of tasks.  Recommending does without that product: the best
+skills stand at the top of a few ranked lists, and a bound on the skills further
+down tells when a request has seen enough (``career_recommendations``).
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from talentlake.functions.text import strip_ws
 from talentlake.operators.ranking import top_k
+from talentlake.session import checkpoint_dir
 
 # Ordered role-family rules: the first family whose keywords occur in the
 # lower-cased target role wins; otherwise "general".
@@ -106,27 +107,20 @@ def recommend_by_demand(requests: DataFrame, demand: DataFrame, k: int = 20) ->
     """Per career request, the k most demanded skills it does not hold
     (lower-cased, untrimmed comparison), with the size of the demand table.
 
-    A request excludes at most as many skills as it holds, so the answer lies
-    in the top ``k + max held`` demanded skills; that short ranked list is a
-    scalar subquery and each request filters it in place."""
-    reqs = career_requests(requests)
-    max_held = reqs.select(F.coalesce(F.max(F.size("held_raw")), F.lit(0))).first()[0]
-    ranked = top_k(demand.select("skill", "count"), k + max_held, [F.desc("count"), F.asc("skill")], rank_col="r")
-    head = ranked.select(F.array_sort(F.collect_list(F.struct("r", "skill", "count")))).scalar()
+    Demanded skills have ranks.  Each request passes over the ranks that it holds
+    and asks for the k others, so it costs its own list and k rows, however many
+    skills another request holds."""
+    reqs = career_requests(requests).select("request_id", F.array_distinct("held_raw").alias("held"))
+    longest = reqs.select(F.coalesce(F.max(F.size("held")), F.lit(0))).first()[0]
+    ranked = top_k(demand.select("skill", "count"), k + longest, [F.desc("count"), F.asc("skill")], rank_col="r")
     size = demand.select(F.count(F.lit(1))).scalar()
-    with_head = reqs.select("request_id", "held_raw", head.alias("head"))
-    picked = with_head.select(
-        "request_id",
-        F.slice(F.filter("head", lambda s: ~F.array_contains(F.col("held_raw"), s["skill"])), 1, k).alias("top"),
-    )
-    out = picked.select("request_id", F.posexplode("top").alias("pos", "s"))
-    return out.select(
-        "request_id",
-        (F.col("pos") + 1).cast("int").alias("rank"),
-        F.col("s.skill").alias("skill"),
-        F.col("s.count").alias("count"),
-        size.alias("demand_size"),
-    )
+    held = reqs.select("request_id", F.explode("held").alias("skill")).join(ranked.select("skill", "r"), "skill")
+    passed = reqs.select("request_id").join(held.groupBy("request_id").agg(F.sort_array(F.collect_list("r")).alias("held_ranks")), "request_id", "left")
+    wanted = passed.select("request_id", "held_ranks", F.explode(F.sequence(F.lit(1), F.lit(k))).alias("rank"))
+    own = F.coalesce("held_ranks", F.array().cast("array<int>"))
+    place = F.aggregate(own, F.col("rank"), lambda r, h: F.when(h <= r, r + 1).otherwise(r))
+    out = wanted.select("request_id", "rank", place.alias("r")).join(ranked, "r")
+    return out.select("request_id", F.col("rank").cast("int").alias("rank"), "skill", "count", size.alias("demand_size"))
 
 
 def _candidates(requests: DataFrame, family_skills: DataFrame, demand: DataFrame) -> DataFrame:
@@ -204,6 +198,11 @@ def _tier_points(tier: Column) -> Column:
     return out
 
 
+def _difficulty_points(skill: Column) -> Column:
+    easy, hard = skill.isin(list(BEGINNER_SKILLS)), skill.isin(list(ADVANCED_SKILLS))
+    return F.when(easy, F.lit(10.0)).when(hard, F.lit(-5.0)).otherwise(F.lit(0.0))
+
+
 def score_candidates(candidates: DataFrame, family_skills: DataFrame, role_priorities: DataFrame) -> DataFrame:
     """Score of every candidate row of ``_candidates``: catalog + demand +
     progression + priority + difficulty points (see the module constants).
@@ -216,25 +215,99 @@ def score_candidates(candidates: DataFrame, family_skills: DataFrame, role_prior
     progression = F.size(
         F.filter(F.col("held"), lambda h: F.col("skill").contains(h) | h.contains(F.col("skill")))
     ).cast("double") * F.lit(PROGRESSION_POINTS)
-    difficulty = (
-        F.when(F.col("skill").isin(list(BEGINNER_SKILLS)), F.lit(10.0))
-        .when(F.col("skill").isin(list(ADVANCED_SKILLS)), F.lit(-5.0))
-        .otherwise(F.lit(0.0))
-    )
+    difficulty = _difficulty_points(F.col("skill"))
     demand_pts = F.when(F.col("in_family"), F.lit(0.0)).otherwise(F.coalesce(F.col("demand") / F.lit(100.0), F.lit(0.0)))
     score = F.coalesce(F.col("catalog"), F.lit(0.0)) + demand_pts + progression + F.coalesce(F.col("priority"), F.lit(0.0)) + difficulty
     return c.select("request_id", "skill", "in_family", score.alias("score"))
 
 
+def _short_parts(text: Column) -> Column:
+    """Every stretch of up to three characters, the empty one included."""
+    cut = lambda size: F.transform(F.sequence(F.lit(1), F.length(text)), lambda i: F.substring(text, i, F.lit(size)))
+    parts = F.when(F.length(text) > 0, F.concat(cut(1), cut(2), cut(3))).otherwise(F.array().cast("array<string>"))
+    return F.array_distinct(F.concat(F.array(F.lit("")), parts))
+
+
+def related_skills(words: DataFrame, vocab: DataFrame) -> DataFrame:
+    """Pairs of a held ``word`` and a demanded skill that contains it or is
+    contained in it.  Both directions join on the first three characters of the
+    shorter text, so the work follows the lengths of the texts."""
+    start = lambda text: F.substring(text, 1, 3).alias("part")
+    inner = words.select("word", start("word")).join(vocab.select("*", F.explode(_short_parts(F.col("skill"))).alias("part")), "part")
+    outer = words.select("word", F.explode(_short_parts(F.col("word"))).alias("part")).join(vocab.select("*", start("skill")), "part")
+    inner = inner.where(F.contains("skill", "word"))
+    return inner.unionByName(outer.where(F.contains("word", "skill") & (F.col("word") != F.col("skill")))).drop("part")
+
+
+def _promising(reqs: DataFrame, family_skills: DataFrame, role_priorities: DataFrame, vocab: DataFrame, depth: int) -> tuple[DataFrame, DataFrame]:
+    """Candidates that can be among a request's best, and for each request the
+    highest score (``bound``) that any other one can have.
+
+    Outside the catalogs, a skill scores by demand and by the held entries that
+    it is related to.  Candidates are the ``depth`` first skills of the list by
+    demand and of the list of each held entry.  A skill below those places in
+    all its lists has at most the demand found there: lists are passed from the
+    most to the least demanded cut, and each adds its entries' points.
+    """
+    fam = family_skills.select("family", "skill").distinct()
+    base = vocab.withColumn("base", F.col("demand") / 100 + _difficulty_points(F.col("skill")))
+    order = [F.desc("base"), F.asc("skill")]
+    words = reqs.select("request_id", F.explode("held").alias("word")).groupBy("request_id", "word").agg(F.count("*").alias("times"))
+    lists = related_skills(words.where("word != ''").select("word").distinct(), base)
+    lists = top_k(lists, depth + 1, order, ["word"], "place")
+    head = top_k(base, depth + 1, order, rank_col="place").select(F.collect_list(F.struct("skill", "demand", "base", "place"))).scalar()
+    everywhere = reqs.select("request_id", F.explode(head).alias("s")).select("request_id", "s.*")
+    blank = F.size(F.filter("held", lambda h: h == F.lit(""))).cast("long").alias("times")  # related to every skill
+    everywhere = everywhere.join(reqs.select("request_id", blank), "request_id")
+    found = everywhere.unionByName(words.join(lists, "word").select(*everywhere.columns))
+
+    listed = reqs.join(F.broadcast(role_priorities.select("role", "skill").distinct()), "role").select("request_id", "skill")
+    seen = found.where(F.col("place") <= depth).select("request_id", "skill", "demand").unionByName(listed.join(vocab, "skill").select("request_id", "skill", "demand"))
+    outside = seen.distinct().join(reqs, "request_id").join(F.broadcast(fam), ["family", "skill"], "left_anti").withColumn("in_family", F.lit(False))
+    inside = reqs.join(F.broadcast(fam), "family").withColumn("demand", F.lit(None).cast("long")).withColumn("in_family", F.lit(True))
+    candidates = outside.unionByName(inside).where(~F.array_contains("held", F.col("skill")))
+
+    cuts = F.sort_array(F.collect_list(F.struct("base", "times")), asc=False)
+    start = F.struct(F.lit(0.0).alias("points"), F.lit(float("-inf")).alias("bound"))
+
+    def add(known: Column, cut: Column) -> Column:
+        points = known["points"] + cut["times"] * PROGRESSION_POINTS
+        return F.struct(points.alias("points"), F.greatest(known["bound"], cut["base"] + points).alias("bound"))
+
+    bounds = found.where(F.col("place") == depth + 1).groupBy("request_id").agg(cuts.alias("cuts"))
+    return candidates, bounds.select("request_id", F.aggregate("cuts", start, add)["bound"].alias("bound"))
+
+
 def career_recommendations(
-    requests: DataFrame, family_skills: DataFrame, role_priorities: DataFrame, demand: DataFrame, k: int = 20
+    requests: DataFrame, family_skills: DataFrame, role_priorities: DataFrame, demand: DataFrame, k: int = 20, depth: int = 200
 ) -> DataFrame:
     """The k best-scored candidates per request (score descending, skill
-    ascending) with the request's number of candidates."""
-    cands = _candidates(requests, family_skills, demand)
-    scored = score_candidates(cands, family_skills, role_priorities)
+    ascending) with the request's number of candidates.
+
+    A request is settled once its k-th score is above what any skill beyond
+    ``depth`` places can reach.  The others look eight times deeper, until the
+    lists end."""
+    checkpoint_dir(requests.sparkSession)
     counts = candidate_counts(requests, family_skills, demand)
-    ranked = top_k(scored, k, [F.desc("score"), F.asc("skill")], partition_by=["request_id"])
+    vocab = demand.select("skill", F.col("count").alias("demand")).where(F.col("skill").isNotNull())
+    open_ = career_requests(requests).select("request_id", "family", F.lower("target_role").alias("role"), "held")
+    settled = []
+    while True:
+        candidates, bounds = _promising(open_, family_skills, role_priorities, vocab, depth)
+        scored = score_candidates(candidates, family_skills, role_priorities)
+        best = top_k(scored, k, [F.desc("score"), F.asc("skill")], partition_by=["request_id"])
+        worst = F.min("score").over(Window.partitionBy("request_id"))
+        full = F.count("skill").over(Window.partitionBy("request_id")) == k
+        sure = F.col("bound").isNull() | (full & (worst > F.col("bound") + 1e-6))
+        # A request without a candidate so far stays, with a row of nulls.
+        best = open_.select("request_id").join(bounds, "request_id", "left").join(best, "request_id", "left")
+        best = best.withColumn("sure", sure).checkpoint()  # both the answer and the next round read it
+        settled.append(best.where("sure and skill is not null"))
+        if best.where("not sure").isEmpty():
+            break
+        open_ = open_.join(best.where("not sure").select("request_id").distinct(), "request_id", "left_semi")
+        depth *= 8
+    ranked = reduce(DataFrame.union, settled)
     return ranked.join(counts, "request_id").select(
         "request_id", F.col("rank").cast("int").alias("rank"), "skill", "score", "candidates"
     )

@@ -1,6 +1,8 @@
 """Career and salary-request jobs against their DuckDB statements, and the
 hand-derived examples of the rules."""
 
+import random
+
 import pytest
 
 from talentlake.operators import recommend, salary
@@ -117,3 +119,43 @@ def test_no_held_skill_is_recommended(spark, request, which):
         assert r["skill"] not in held[r["request_id"]]
     for r in c.recommend_by_demand(spark, d).collect():
         assert r["skill"] not in raw[r["request_id"]]
+
+
+def _plain_recommendations(requests, vocab, k):
+    """Scores of all demanded skills, by the rules for skills outside the catalogs."""
+    out = set()
+    for rid, _, _, held in requests:
+        held = [h.strip().lower() for h in held]
+        scores = []
+        for skill, count in vocab:
+            if skill not in held:
+                level = 10 if skill in recommend.BEGINNER_SKILLS else -5 if skill in recommend.ADVANCED_SKILLS else 0
+                scores.append((-(count / 100 + level + 50 * sum(h in skill or skill in h for h in held)), skill))
+        out |= {(rid, i + 1, skill, round(-score, 6), len(scores)) for i, (score, skill) in enumerate(sorted(scores)[:k])}
+    return out
+
+
+@pytest.mark.parametrize("depth", [1, 3, 200])
+def test_recommendations_do_not_depend_on_the_first_depth(spark, depth):
+    # made-up skills of few letters, so that many contain each other
+    rng = random.Random(11)
+    words = sorted({"".join(rng.choices("abc+", k=rng.randrange(1, 6))) for _ in range(250)} | {"git", "pytorch"})
+    vocab = [(w, rng.choice([1, 5, 50, 4000, 9000, 20_000])) for w in words]
+    requests = [(i, "career", "x", rng.choices(words + [" A ", "", "zz"], k=rng.randrange(0, 5))) for i in range(25)]
+    requests.append((99, "career", "x", [w for w, n in vocab if n > 5]))  # holds the head of every list
+    fam = spark.createDataFrame([("web_dev", "frontend", "css")], "family string, category string, skill string")
+    pri = spark.createDataFrame([("y", 1, "must_learn", "a")], "role string, role_order int, tier string, skill string")
+    got = recommend.career_recommendations(_career(spark, requests), fam, pri, spark.createDataFrame(vocab, "skill string, count long"), 4, depth).collect()
+    assert {(*r[:3], round(r[3], 6), r[4]) for r in got} == _plain_recommendations(requests, vocab, 4)
+
+
+def test_demand_ranks_skip_held_skills(spark):
+    # made-up demand; one request holds far more skills than the others
+    vocab = [(f"s{i:03}", 1000 - i // 3) for i in range(300)]
+    requests = [(1, "career", "x", [s for s, _ in vocab[:290]] * 2), (2, "career", "x", None), (3, "career", "x", ["S001", "s004", " s000", "other"])]
+    got = recommend.recommend_by_demand(_career(spark, requests), spark.createDataFrame(vocab, "skill string, count long"), 20).collect()
+    want = set()
+    for rid, _, _, held in requests:
+        left = [(s, c) for s, c in vocab if s not in {h.lower() for h in held or []}]
+        want |= {(rid, i + 1, s, c, 300) for i, (s, c) in enumerate(left[:20])}
+    assert {tuple(r) for r in got} == want
