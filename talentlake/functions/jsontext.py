@@ -7,7 +7,7 @@ expected JSON type, so a number never passes for text.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -15,16 +15,30 @@ from pyspark.sql import functions as F
 _END = "end-of-text-7d1f"
 
 
-def parse(text: Column) -> Column:
-    """Variant of one JSON value, or NULL when the text is not exactly one.
+def _row(text: Column) -> Column:
+    """The text as the first element of an array whose second and last element
+    is a marker: the parser ignores what follows a value."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+
 
-    The parser ignores what follows a value.  The text is therefore read as the
-    first element of an array whose second and last element is a marker."""
-    row = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+def _only_value(row: Column) -> Column:
     whole = (F.try_variant_get(row, "$[1]", "string") == F.lit(_END)) & F.try_variant_get(row, "$[2]", "variant").isNull()
     return F.when(whole, F.try_variant_get(row, "$[0]", "variant"))
 
 
+def parse(text: Column) -> Column:
+    """Variant of one JSON value, or NULL when the text is not exactly one."""
+    return _only_value(_row(text))
+
+
+def with_parsed(df: DataFrame, text: Column, name: str) -> DataFrame:
+    """Add column ``name`` with the variant of ``text``, parsed once per row: the
+    optimizer copies a plain expression into every filter and field that uses it,
+    but not one behind a generator."""
+    rows = df.select("*", F.explode(F.array(_row(text))).alias("_row"))
+    return rows.select(*df.columns, _only_value(F.col("_row")).alias(name))
+
+
 def is_object(v: Column) -> Column:
     """True when the variant holds a JSON object; NULL variant gives False."""
     return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))

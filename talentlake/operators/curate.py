@@ -139,15 +139,27 @@ def flatten_events(raw: DataFrame, payload: bool = True) -> DataFrame:
     return raw.select(*cols)
 
 
+def _may_hold_language(payload: Column) -> Column:
+    """A "language" key is written either literally or with \\u escapes, so
+    payloads holding neither skip the JSON parse (most of the multi-KB ones)."""
+    return payload.contains('"language"') | payload.contains("\\u")
+
+
 def payload_language(payload: Column | str) -> Column:
     """The payload object's top-level ``language`` when it is JSON text, else NULL."""
     from talentlake.functions import jsontext
 
     p = F.col(payload) if isinstance(payload, str) else payload
-    # A "language" key is written either literally or with \u escapes, so
-    # payloads holding neither skip the JSON parse (most of the multi-KB ones).
-    may_hold = p.contains('"language"') | p.contains("\\u")
-    return F.when(may_hold, jsontext.text_field(jsontext.parse(p), "$.language"))
+    return F.when(_may_hold_language(p), jsontext.text_field(jsontext.parse(p), "$.language"))
+
+
+def languages_of_payloads(events: DataFrame) -> DataFrame:
+    """Events whose ``payload`` may hold a language, with ``language`` (or NULL)
+    in its place; each payload is parsed once."""
+    from talentlake.functions import jsontext
+
+    parsed = jsontext.with_parsed(events.where(_may_hold_language(F.col("payload"))), F.col("payload"), "v")
+    return parsed.withColumn("language", jsontext.text_field(F.col("v"), "$.language")).drop("payload", "v")
 
 
 def day_file_pattern(day: str) -> str:

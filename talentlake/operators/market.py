@@ -30,7 +30,7 @@ from talentlake.operators.curate import (
     ROLE_COLUMNS,
     _first_existing,
     filter_real_titles,
-    payload_language,
+    languages_of_payloads,
     recent_or_all,
 )
 from talentlake.operators.ranking import top_k
@@ -318,12 +318,11 @@ def hourly_event_trends(events: DataFrame) -> DataFrame:
 def language_monthly_activity(events: DataFrame) -> DataFrame:
     """Events per month and lower-cased payload language.  Without a payload
     column the lower-cased repository name stands in."""
+    lang = F.col("repo_name")
     if "language" in events.columns:
         lang = F.col("language")
     elif "payload" in events.columns:
-        lang = payload_language(F.col("payload"))
-    else:
-        lang = F.col("repo_name")
+        events, lang = languages_of_payloads(events.select("created_at", "payload")), F.col("language")
     rows = events.select(year_month(F.col("created_at")).alias("year_month"), F.lower(lang).alias("language"))
     rows = rows.where(F.col("language").isNotNull() & (F.col("language") != F.lit("")))
     return rows.groupBy("year_month", "language").agg(F.count(F.lit(1)).alias("events"))

@@ -239,43 +239,52 @@ def related_skills(words: DataFrame, vocab: DataFrame) -> DataFrame:
     return inner.unionByName(outer.where(F.contains("word", "skill") & (F.col("word") != F.col("skill")))).drop("part")
 
 
-def _promising(reqs: DataFrame, family_skills: DataFrame, role_priorities: DataFrame, vocab: DataFrame, depth: int) -> tuple[DataFrame, DataFrame]:
-    """Candidates that can be among a request's best, and for each request the
-    highest score (``bound``) that any other one can have.
-
-    Outside the catalogs, a skill scores by demand and by the held entries that
-    it is related to.  Candidates are the ``depth`` first skills of the list by
-    demand and of the list of each held entry.  A skill below those places in
-    all its lists has at most the demand found there: lists are passed from the
-    most to the least demanded cut, and each adds its entries' points.
-    """
-    fam = family_skills.select("family", "skill").distinct()
-    base = vocab.withColumn("base", F.col("demand") / 100 + _difficulty_points(F.col("skill")))
+def _by_demand(reqs: DataFrame, base: DataFrame, depth: int) -> DataFrame:
+    """Add to each request the ``depth`` most demanded skills (``seen``) and the
+    most that any other can score (``bound``): its demand is below theirs, and at
+    best it is related to every held entry."""
+    order = [F.desc("base"), F.asc("skill")]
+    head = top_k(base, depth + 1, order).select(F.array_sort(F.collect_list(F.struct("rank", "skill", "demand", "base")))).scalar()
+    seen = F.transform(F.slice("head", 1, depth), lambda s: F.struct(s["skill"].alias("skill"), s["demand"].alias("demand")))
+    bound = F.get("head", F.lit(depth))["base"] + F.size("held") * PROGRESSION_POINTS
+    return reqs.withColumn("head", head).withColumns({"seen": seen, "bound": bound}).drop("head")
+
+
+def _by_entry(reqs: DataFrame, base: DataFrame, depth: int) -> DataFrame:
+    """As ``_by_demand``, with the ``depth`` most demanded skills related to each
+    held entry as well.  A skill below those places in all its lists has at most
+    the demand found there: lists are passed from the most to the least demanded
+    cut, and each adds its entry's points."""
     order = [F.desc("base"), F.asc("skill")]
     words = reqs.select("request_id", F.explode("held").alias("word")).groupBy("request_id", "word").agg(F.count("*").alias("times"))
-    lists = related_skills(words.where("word != ''").select("word").distinct(), base)
-    lists = top_k(lists, depth + 1, order, ["word"], "place")
-    head = top_k(base, depth + 1, order, rank_col="place").select(F.collect_list(F.struct("skill", "demand", "base", "place"))).scalar()
-    everywhere = reqs.select("request_id", F.explode(head).alias("s")).select("request_id", "s.*")
-    blank = F.size(F.filter("held", lambda h: h == F.lit(""))).cast("long").alias("times")  # related to every skill
-    everywhere = everywhere.join(reqs.select("request_id", blank), "request_id")
-    found = everywhere.unionByName(words.join(lists, "word").select(*everywhere.columns))
-
-    listed = reqs.join(F.broadcast(role_priorities.select("role", "skill").distinct()), "role").select("request_id", "skill")
-    seen = found.where(F.col("place") <= depth).select("request_id", "skill", "demand").unionByName(listed.join(vocab, "skill").select("request_id", "skill", "demand"))
-    outside = seen.distinct().join(reqs, "request_id").join(F.broadcast(fam), ["family", "skill"], "left_anti").withColumn("in_family", F.lit(False))
-    inside = reqs.join(F.broadcast(fam), "family").withColumn("demand", F.lit(None).cast("long")).withColumn("in_family", F.lit(True))
-    candidates = outside.unionByName(inside).where(~F.array_contains("held", F.col("skill")))
-
-    cuts = F.sort_array(F.collect_list(F.struct("base", "times")), asc=False)
-    start = F.struct(F.lit(0.0).alias("points"), F.lit(float("-inf")).alias("bound"))
+    lists = top_k(related_skills(words.where("word != ''").select("word").distinct(), base), depth + 1, order, ["word"])
+    found = words.join(lists, "word").groupBy("request_id").agg(
+        F.collect_set(F.when(F.col("rank") <= depth, F.struct("skill", "demand"))).alias("related"),
+        F.collect_list(F.when(F.col("rank") > depth, F.struct("base", "times"))).alias("cuts"),
+    )
 
     def add(known: Column, cut: Column) -> Column:
         points = known["points"] + cut["times"] * PROGRESSION_POINTS
         return F.struct(points.alias("points"), F.greatest(known["bound"], cut["base"] + points).alias("bound"))
 
-    bounds = found.where(F.col("place") == depth + 1).groupBy("request_id").agg(cuts.alias("cuts"))
-    return candidates, bounds.select("request_id", F.aggregate("cuts", start, add)["bound"].alias("bound"))
+    both = _by_demand(reqs, base, depth).join(found, "request_id", "left")
+    seen = F.array_union("seen", F.coalesce("related", F.slice("seen", 1, 0)))
+    everywhere = F.size(F.filter("held", lambda h: h == F.lit(""))) * PROGRESSION_POINTS  # an empty entry is related to all
+    start = F.struct(everywhere.alias("points"), (F.col("bound") - F.size("held") * PROGRESSION_POINTS + everywhere).alias("bound"))
+    bound = F.aggregate(F.sort_array("cuts", asc=False), start, add)["bound"]
+    return both.withColumns({"seen": seen, "bound": F.coalesce(bound, start["bound"])}).drop("related", "cuts")
+
+
+def _candidates_seen(reqs: DataFrame, family_skills: DataFrame, role_priorities: DataFrame, vocab: DataFrame) -> DataFrame:
+    """The skills that a request has seen and those of its family and role."""
+    fam = family_skills.select("family", "skill").distinct()
+    listed = role_priorities.select("role", "skill").distinct().join(vocab, "skill").groupBy("role").agg(F.collect_list(F.struct("skill", "demand")).alias("listed"))
+    own = reqs.join(F.broadcast(listed), "role", "left")
+    cols = ["request_id", "family", "role", "held"]
+    outside = own.select(*cols, F.explode(F.array_union("seen", F.coalesce("listed", F.slice("seen", 1, 0)))).alias("s")).select(*cols, "s.*")
+    outside = outside.join(F.broadcast(fam), ["family", "skill"], "left_anti").withColumn("in_family", F.lit(False))
+    inside = reqs.select(*cols).join(F.broadcast(fam), "family").withColumn("demand", F.lit(None).cast("long")).withColumn("in_family", F.lit(True))
+    return outside.unionByName(inside).where(~F.array_contains("held", F.col("skill")))
 
 
 def career_recommendations(
@@ -284,29 +293,35 @@ def career_recommendations(
     """The k best-scored candidates per request (score descending, skill
     ascending) with the request's number of candidates.
 
-    A request is settled once its k-th score is above what any skill beyond
-    ``depth`` places can reach.  The others look eight times deeper, until the
-    lists end."""
-    checkpoint_dir(requests.sparkSession)
-    counts = candidate_counts(requests, family_skills, demand)
+    The ``depth`` most demanded skills come first.  A request is settled once its
+    k-th score is above what any skill further down can reach.  The others also
+    look at the skills related to what they hold, and then eight times deeper
+    each time, until all skills are seen."""
     vocab = demand.select("skill", F.col("count").alias("demand")).where(F.col("skill").isNotNull())
+    base = vocab.withColumn("base", F.col("demand") / 100 + _difficulty_points(F.col("skill")))
+    size = vocab.count()
     open_ = career_requests(requests).select("request_id", "family", F.lower("target_role").alias("role"), "held")
-    settled = []
+    look, settled = _by_demand, []
     while True:
-        candidates, bounds = _promising(open_, family_skills, role_priorities, vocab, depth)
-        scored = score_candidates(candidates, family_skills, role_priorities)
-        best = top_k(scored, k, [F.desc("score"), F.asc("skill")], partition_by=["request_id"])
-        worst = F.min("score").over(Window.partitionBy("request_id"))
-        full = F.count("skill").over(Window.partitionBy("request_id")) == k
-        sure = F.col("bound").isNull() | (full & (worst > F.col("bound") + 1e-6))
+        looked = look(open_, base, depth)
+        scored = score_candidates(_candidates_seen(looked, family_skills, role_priorities, vocab), family_skills, role_priorities)
+        best = top_k(scored, k, [F.desc("score"), F.asc("skill")], partition_by=["request_id"]).select("request_id", "rank", "skill", "score")
+        if size <= depth:
+            settled.append(best)
+            break
+        own = Window.partitionBy("request_id")
+        sure = (F.count("skill").over(own) == k) & (F.min("score").over(own) > F.col("bound") + 1e-6)
         # A request without a candidate so far stays, with a row of nulls.
-        best = open_.select("request_id").join(bounds, "request_id", "left").join(best, "request_id", "left")
-        best = best.withColumn("sure", sure).checkpoint()  # both the answer and the next round read it
-        settled.append(best.where("sure and skill is not null"))
-        if best.where("not sure").isEmpty():
+        best = looked.select("request_id", "bound").join(best, "request_id", "left").withColumn("sure", sure)
+        checkpoint_dir(requests.sparkSession)
+        best = best.checkpoint()  # both the answer and the next round read it
+        settled.append(best.where("sure").select("request_id", "rank", "skill", "score"))
+        rest = best.where("not sure").select("request_id").distinct()
+        if rest.isEmpty():
             break
-        open_ = open_.join(best.where("not sure").select("request_id").distinct(), "request_id", "left_semi")
-        depth *= 8
+        open_ = open_.join(rest, "request_id", "left_semi")
+        look, depth = _by_entry, depth * (8 if look is _by_entry else 1)
+    counts = candidate_counts(requests, family_skills, demand)
     ranked = reduce(DataFrame.union, settled)
     return ranked.join(counts, "request_id").select(
         "request_id", F.col("rank").cast("int").alias("rank"), "skill", "score", "candidates"
