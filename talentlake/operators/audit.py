@@ -117,6 +117,21 @@ def missing_archive_hours(files: DataFrame, start: dt.datetime, end: dt.datetime
     return missing.select("hour", name.alias("expected_file"))
 
 
+def archive_backfill_plan(files: DataFrame, lines: DataFrame, days: Sequence[dt.date], checked_days: Sequence[str]) -> DataFrame:
+    """Hourly files of ``days`` to fetch again: ``missing`` without a non-empty
+    file, ``invalid`` if none of the hour's files passes the check of its lines.
+    Lines are kept for ``checked_days`` only; files of other days count as good."""
+    spark = files.sparkSession
+    starts = spark.createDataFrame([(d,) for d in sorted(set(days))], "day date").select(F.col("day").cast("timestamp").alias("day"))
+    last = F.col("day") + F.expr("INTERVAL 23 HOURS")
+    expected = starts.select(F.explode(F.sequence("day", last, F.expr("INTERVAL 1 HOUR"))).alias("hour"))
+    checked = validate_archive_files(files, lines, checked_days).select(F.col("file").alias("path"), "valid")
+    found = present_hours(files).join(checked, "path", "left").groupBy("hour").agg(F.max(F.coalesce("valid", F.lit(True))).alias("good"))
+    wanted = expected.join(found, "hour", "left").where("good is null or not good")
+    name = F.concat(F.date_format("hour", "yyyy-MM-dd"), F.lit("-"), F.hour("hour").cast("string"), F.lit(".json.gz"))
+    return wanted.select("hour", name.alias("expected_file"), F.when(F.col("good").isNull(), "missing").otherwise("invalid").alias("reason"))
+
+
 def archive_coverage(files: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
     """Hours present and missing, bytes of the files that make hours present,
     and percent coverage."""

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -177,32 +178,43 @@ def top_curated_titles(postings: DataFrame, k: int = 15) -> DataFrame:
     return top_k(counts, k, [F.desc("count"), F.asc("title")]).select("rank", "title", "count")
 
 
+def real_title_counts(postings: DataFrame) -> DataFrame:
+    """Postings per real technology title, grouped in title case."""
+    key = title_case(F.lower(strip_ws(F.col("title"))))
+    return filter_real_titles(postings).groupBy(key.alias("title")).agg(F.count(F.lit(1)).alias("count"))
+
+
 def trending_titles(postings: DataFrame, k: int = 15) -> DataFrame:
     """Most posted real technology titles, grouped in title case."""
-    real = filter_real_titles(postings)
-    key = title_case(F.lower(strip_ws(F.col("title"))))
-    counts = real.groupBy(key.alias("title")).agg(F.count(F.lit(1)).alias("count"))
-    return top_k(counts, k, [F.desc("count"), F.asc("title")]).select("rank", "title", "count")
+    return top_k(real_title_counts(postings), k, [F.desc("count"), F.asc("title")]).select("rank", "title", "count")
 
 
-def top_locations(postings: DataFrame, k: int = 15, lower: bool = False, drop_empty: bool = False) -> DataFrame:
-    """Most frequent stripped locations; case kept unless ``lower``."""
+def location_counts(postings: DataFrame, lower: bool = False, drop_empty: bool = False) -> DataFrame:
+    """Postings per stripped location; case kept unless ``lower``."""
     key = strip_ws(F.col("location"))
     if lower:
         key = F.lower(key)
     kept = postings.where(key.isNotNull())
     if drop_empty:
         kept = kept.where(key != F.lit(""))
-    counts = kept.groupBy(key.alias("location")).agg(F.count(F.lit(1)).alias("count"))
-    return top_k(counts, k, [F.desc("count"), F.asc("location")]).select("rank", "location", "count")
+    return kept.groupBy(key.alias("location")).agg(F.count(F.lit(1)).alias("count"))
 
 
-def top_companies(postings: DataFrame, k: int = 10, strip: bool = True) -> DataFrame:
-    """Companies with the most postings: stripped and non-empty, or raw."""
+def top_locations(postings: DataFrame, k: int = 15, lower: bool = False, drop_empty: bool = False) -> DataFrame:
+    """Most frequent stripped locations; case kept unless ``lower``."""
+    return top_k(location_counts(postings, lower, drop_empty), k, [F.desc("count"), F.asc("location")]).select("rank", "location", "count")
+
+
+def company_counts(postings: DataFrame, strip: bool = True) -> DataFrame:
+    """Postings per company, names stripped and non-empty, or raw."""
     key = strip_ws(F.col("company_name")) if strip else F.col("company_name")
     kept = postings.where(key.isNotNull() & (key != F.lit(""))) if strip else postings.where(key.isNotNull())
-    counts = kept.groupBy(key.alias("company")).agg(F.count(F.lit(1)).alias("count"))
-    return top_k(counts, k, [F.desc("count"), F.asc("company")]).select("rank", "company", "count")
+    return kept.groupBy(key.alias("company")).agg(F.count(F.lit(1)).alias("count"))
+
+
+def top_companies(postings: DataFrame, k: int = 10, strip: bool = True) -> DataFrame:
+    """Companies with the most postings: stripped and non-empty, or raw."""
+    return top_k(company_counts(postings, strip), k, [F.desc("count"), F.asc("company")]).select("rank", "company", "count")
 
 
 def title_word_counts(postings: DataFrame, words: Sequence[str] = TITLE_WORDS) -> DataFrame:
@@ -368,6 +380,23 @@ def market_summary(postings: DataFrame, unified_salaries: DataFrame, demand: Dat
     )
 
 
+def dashboard_overview(postings: DataFrame, demand: DataFrame, family_skills: DataFrame) -> DataFrame:
+    """The dashboard's ranked panels: (section, rank, label, count, share_pct),
+    shares of all labels of the section, those beyond the cut included."""
+    categories = skill_category_demand(demand, family_skills).select("category", F.col("skills").alias("count"))
+    panels = [
+        ("title", real_title_counts(postings), 15), ("location", location_counts(postings, drop_empty=True), 10),
+        ("company", company_counts(postings), 10), ("category", categories, family_skills.select(F.count_distinct("category")).first()[0]),
+    ]
+    parts = []
+    for section, counts, k in panels:
+        counts = counts.toDF("label", "count").where(F.col("label").isNotNull())
+        share = 100.0 * F.col("count") / counts.select(F.sum("count")).scalar()
+        ranked = top_k(counts, k, [F.desc("count"), F.asc("label")])
+        parts.append(ranked.select(F.lit(section).alias("section"), F.col("rank").cast("int").alias("rank"), "label", "count", share.alias("share_pct")))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def distinct_values(df: DataFrame, col: str, field: str | None = None) -> DataFrame:
     """Distinct non-NULL values of one column as text, tagged with ``field``."""
     return df.select(F.lit(field or col).alias("field"), F.col(col).cast("string").alias("value")).where(

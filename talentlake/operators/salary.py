@@ -158,6 +158,18 @@ def median_salary_by(unified: DataFrame, key: str, k: int | None = None) -> Data
     return ranked.select(F.col("rank").cast("int").alias("rank"), key, "rows", "median")
 
 
+def skill_salaries(features: DataFrame, postings: DataFrame) -> DataFrame:
+    """Median yearly US-dollar salary and number of salary records per skill.
+
+    ``features`` are salary features, of which rows with one ``salary_id`` are
+    copies (the smallest counts); ``postings`` are unified ones, whose reposts and
+    repeated skills add nothing.  Every record counts for each skill of its job."""
+    paid = features.where("is_usd = 1 and is_yearly = 1").groupBy("salary_id").agg(F.min(F.struct("job_id", "salary")).alias("s")).select("s.*")
+    asked = postings.select("job_id", F.explode("skills").alias("skill")).distinct()
+    found = exact_percentiles(paid.join(asked, "job_id"), "salary", [0.5], ["skill"])
+    return found.select("skill", F.col("n").alias("salaries"), F.col("q")[0].alias("median_salary"))
+
+
 def top_salaries(unified: DataFrame, k: int = 10) -> DataFrame:
     """The k rows with the largest amount, ties by salary_id then job_id."""
     ranked = top_k(unified, k, [F.desc_nulls_last(AMOUNT), F.asc("salary_id"), F.asc("job_id")])

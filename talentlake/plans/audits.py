@@ -4,6 +4,7 @@ gaps in the hourly archive and the gates run before the batch job."""
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -94,6 +95,22 @@ def missing_recent_archive_hours(spark: SparkSession, input_dir: str) -> DataFra
 MISSING_RECENT_ARCHIVE_HOURS_SQL = f"{MISSING_ARCHIVE_HOURS_SQL} AND hour >= TIMESTAMP '2024-08-06 00:00:00'"
 
 
+def archive_backfill_plan(spark: SparkSession, input_dir: str, weeks: int = 8, days: Sequence[dt.date] | None = None) -> DataFrame:
+    """Hourly archive files to fetch again, absent or unreadable, of the last
+    ``weeks`` before the archive's end or of the given ``days``."""
+    end = ARCHIVE_END.date()
+    if days is None:
+        days = [end - dt.timedelta(days=i) for i in range(7 * weeks + 1)]
+    return audit.archive_backfill_plan(_files(spark, input_dir), table(spark, input_dir, "archive_lines"), days, LINE_DAYS)
+
+
+ARCHIVE_BACKFILL_PLAN_SQL = f"""WITH {_HOURS_CTE}, checked AS ({VALIDATE_ARCHIVE_FILES_SQL}),
+good AS (SELECT hour, bool_or(coalesce(valid, true)) AS good FROM present LEFT JOIN checked ON path = file GROUP BY hour)
+SELECT hour, strftime(hour, '%Y-%m-%d') || '-' || CAST(hour(hour) AS VARCHAR) || '.json.gz' AS expected_file,
+  CASE WHEN good IS NULL THEN 'missing' ELSE 'invalid' END AS reason
+FROM expected LEFT JOIN good USING (hour) WHERE hour >= TIMESTAMP '2024-08-06 00:00:00' AND NOT coalesce(good, false)"""
+
+
 def archive_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
     """Hours present and missing, bytes and percent coverage of the archive."""
     return audit.archive_coverage(_files(spark, input_dir), ARCHIVE_START, ARCHIVE_END)
@@ -121,8 +138,8 @@ SELECT l.source, coalesce(c.files, 0) AS files, coalesce(c.files, 0) > 0 AS avai
 
 
 def layer_presence(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Datasets per lake layer.  The gate itself is
-    ``talentlake.operators.audit.require_all_layers``, run by the batch job."""
+    """Datasets per lake layer of the file listing.  The gate itself is
+    ``talentlake.operators.audit.require_all_layers``, run by the daily job."""
     return audit.layer_presence(_files(spark, input_dir), LAYERS)
 
 

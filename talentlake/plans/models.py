@@ -40,8 +40,8 @@ def split_train_test(spark: SparkSession, input_dir: str) -> DataFrame:
     return models.split_train_test(encode_salary_features(spark, input_dir))
 
 
-def _labels(spark: SparkSession, input_dir: str) -> tuple[list[str], list[str]]:
-    filled = models.filled_codes(clean_salaries(spark, input_dir))
+def _labels(clean: DataFrame) -> tuple[list[str], list[str]]:
+    filled = models.filled_codes(clean)
     row = filled.agg(F.array_sort(F.collect_set("currency")).alias("c"), F.array_sort(F.collect_set("period")).alias("p")).first()
     return list(row["c"]), list(row["p"])
 
@@ -50,11 +50,18 @@ def train_boosted_salary_model(spark: SparkSession, input_dir: str) -> DataFrame
     """Train the boosted model, evaluate it per split, save it with its
     encoders, scaling, features, metrics, version and training time, and
     append the run to the training log."""
-    split = split_train_test(spark, input_dir)
+    return train_boosted_on(clean_salaries(spark, input_dir), input_dir)
+
+
+def train_boosted_on(clean: DataFrame, input_dir: str) -> DataFrame:
+    """As ``train_boosted_salary_model``, on cleaned salary rows that came from
+    ``input_dir``."""
+    spark = clean.sparkSession
+    split = models.split_train_test(models.encode_salary_features(clean))
     model, scaling = models.train_boosted(split)
     metrics = models.regression_metrics(model.transform(split)).collect()
     importances = models.feature_importance(model)
-    currencies, periods = _labels(spark, input_dir)
+    currencies, periods = _labels(clean)
     meta = models.metadata(
         "boosted",
         models.BOOSTED_PARAMS,

@@ -182,7 +182,12 @@ FROM m QUALIFY rank <= 5"""
 
 def daily_insights(spark: SparkSession, input_dir: str) -> DataFrame:
     """The daily salary record, written as one JSON document."""
-    record = salary.daily_insights(unified_salaries(spark, input_dir))
+    return publish_insights(unified_salaries(spark, input_dir))
+
+
+def publish_insights(unified: DataFrame) -> DataFrame:
+    """Write the salary record of ``unified`` as one JSON document."""
+    spark, record = unified.sparkSession, salary.daily_insights(unified)
     path = table_path(spark, "gold", "daily_insights")
     record.coalesce(1).write.mode("overwrite").json(path)
     return spark.read.schema(record.schema).json(path)
