@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import uuid
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from talentlake.session import checkpoint_dir, configure
@@ -37,6 +39,19 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def send_few_rows(spark: SparkSession, rows: int = 1000) -> None:
+    """Let Spark hand tables to Python in batches of at most ``rows`` rows.  A
+    batch exists several times over, in the executor and in its workers, so whole
+    texts need fewer rows than Spark's default."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
+
+
+def carried(batch: pa.RecordBatch, name: str) -> pa.Array:
+    """Column ``name`` of a batch, or of the struct ``row`` that it carries, so
+    that no text is sent twice."""
+    return batch.column(name) if name in batch.schema.names else pc.struct_field(batch.column("row"), name)
+
+
 def slices(batches, rows: int = 2000, size: int = 8 << 20):
     """Cut Arrow batches so that each has few rows and, but for a single large
     row, few bytes."""

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talentlake.llm.common import read_table, slices, tokenizer_file, written
+from talentlake.llm.common import carried, read_table, send_few_rows, slices, tokenizer_file, written
 from talentlake.llm.words import mix, word_hashes
 
 SYMBOLS = "#*$%&|<>"
@@ -82,18 +82,19 @@ def measure_texts(docs: DataFrame, vocabulary: str, carry: Sequence[str]) -> Dat
     """Measure every whole text.  Returns the ``carry`` columns in a struct
     ``row`` beside ``language`` (where it is null: the text's script), the hash
     of the text and the measures.  A null text counts as empty and measures 0."""
-    row = docs.select(F.struct(*carry).alias("row"), F.col("lang").alias("language"), F.col("text").alias("text"), F.xxhash64("text").alias("text_hash"))
+    send_few_rows(docs.sparkSession)
+    row = docs.select(F.struct(*carry).alias("row"), F.xxhash64("text").alias("text_hash"), *(c for c in ("lang", "text") if c not in carry))
 
     def measure(batches):
         model, is_byte = _vocabulary(vocabulary)
         names = [part.split()[0] for part in MEASURES.split(", ")]
         for batch in slices(batches, size=4 << 20):
-            hashes, ends = word_hashes(batch.column(2))
-            texts = [t or "" for t in batch.column(2).to_pylist()]
+            hashes, ends = word_hashes(carried(batch, "text"))
+            texts = [t or "" for t in carried(batch, "text").to_pylist()]
             ids = model.encode(texts, num_threads=1)
             found = [_measure(t, hashes[a:b], i, is_byte) for t, a, b, i in zip(texts, ends, ends[1:], ids)]
-            language = [lang if lang is not None else script_of(t) for lang, t in zip(batch.column(1).to_pylist(), texts)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(language, pa.string()), batch.column(3), *(pa.array(x) for x in zip(*found))], ["row", "language", "text_hash", *names])
+            language = [lang if lang is not None else script_of(t) for lang, t in zip(carried(batch, "lang").to_pylist(), texts)]
+            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(language, pa.string()), batch.column("text_hash"), *(pa.array(x) for x in zip(*found))], ["row", "language", "text_hash", *names])
 
     return row.mapInArrow(measure, f"row {row.schema['row'].dataType.simpleString()}, language string, text_hash long, {MEASURES}")
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from talentlake.llm.common import read_table, slices, written
+from talentlake.llm.common import carried, read_table, send_few_rows, slices, written
 from talentlake.llm.words import FACTOR, INVERSE, _powers, mix, text_bytes
 
 MATCH = 100
@@ -173,17 +173,18 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
     ``kept``.  A null text counts as empty.  Rows that share a doc_id are one
     document; equal rows are both kept.  Rows without doc_id come first.
     """
+    send_few_rows(docs.sparkSession)
     spans = _repeated_spans(docs).groupBy("doc", "text_key").agg(F.collect_list("span").alias("spans"))
     rows = docs.select(F.struct("*").alias("row"))
     keys = _keyed(docs).columns[:2]
-    rows = rows.select("row", F.coalesce(F.col("row.doc_id").cast("long"), F.lit(-(2**63))).alias("d"), F.xxhash64("row.text").alias("t"), F.col("row.text").alias("text"))
-    joined = rows.join(spans, (F.col("d") == F.col(keys[0])) & (F.col("t") == F.col(keys[1])), "left").select("row", "text", "spans")
+    rows = rows.select("row", F.coalesce(F.col("row.doc_id").cast("long"), F.lit(-(2**63))).alias("d"), F.xxhash64("row.text").alias("t"))
+    joined = rows.join(spans, (F.col("d") == F.col(keys[0])) & (F.col("t") == F.col(keys[1])), "left").select("row", "spans")
 
     def cut(batches):
         for batch in slices(batches, size=SLICE):
             sizes, removed, kept = [], [], []
-            data, ends = text_bytes(batch.column(1))
-            for i, spans in enumerate(batch.column(2)):
+            data, ends = text_bytes(carried(batch, "text"))
+            for i, spans in enumerate(batch.column("spans")):
                 own = data[ends[i] : ends[i + 1]]
                 sizes.append(len(own))
                 span = np.asarray(spans.values.to_numpy() if spans.is_valid else [], np.int64)
@@ -195,7 +196,7 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
                 removed.append([{"start": a, "stop": b} for a, b in edge.reshape(-1, 2).tolist()])
                 kept.append(own[~gone].tobytes())
             kinds = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(removed, kinds), pa.array(kept, pa.binary())], ["row", "n_bytes", "removed", "kept"])
+            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(sizes, pa.int64()), pa.array(removed, kinds), pa.array(kept, pa.binary())], ["row", "n_bytes", "removed", "kept"])
 
     return joined.mapInArrow(cut, f"row {rows.schema['row'].dataType.simpleString()}, n_bytes long, removed array<struct<start:long,stop:long>>, kept binary")
 
