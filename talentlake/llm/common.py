@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import os
 import uuid
 
@@ -52,11 +53,23 @@ def carried(batch: pa.RecordBatch, name: str) -> pa.Array:
     return batch.column(name) if name in batch.schema.names else pc.struct_field(batch.column("row"), name)
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system.  Spark's workers live on from stage to
+    stage, and each would otherwise keep the most that any of its tasks needed."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # where the C library has it
+    if trim is not None:
+        trim(0)
+
+
 def slices(batches, rows: int = 2000, size: int = 8 << 20):
     """Cut Arrow batches so that each has few rows and, but for a single large
     row, few bytes."""
+    give_back_memory()
     for batch in batches:
         start, step = 0, max(1, min(rows, int(batch.num_rows * size / max(batch.nbytes, 1))))
         while start < batch.num_rows:
             yield batch.slice(start, step)
             start += step
+    batch = None
+    give_back_memory()
