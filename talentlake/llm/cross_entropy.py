@@ -1,28 +1,30 @@
 """Choosing text like a target by cross-entropy difference.
 
 Two n-gram models with one vocabulary are counted over the whole corpus: one on
-the target documents, one on all.  A document's score is its mean loss per token
+the target documents, one on all, whose counts are scaled to the target's size
+so that both are smoothed alike.  A document's score is its mean loss per token
 under the target model less that under the background model; low scores are
-close to the target.
+close to the target.  A document's own tokens are left out of both models, so a
+target document scores like an equally good one that is not in the list.
 
-Every pair of tokens has its own count, in a table that grows with the corpus.
-Workers hold the most frequent pairs, which make up most of any text; the others
-are joined.
+Every pair of tokens has its own count.  Documents are dealt into blocks, and
+each block asks once for every pair that other blocks have too.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from talentlake.llm.common import read_table, slices, tokenizer_file, written
+from talentlake.llm.common import give_back_memory, read_table, slices, tokenizer_file, written
 from talentlake.llm.tokens import encoder
 
 VOCABULARY = 1 << 16
-# So many of the most frequent pairs are held by every worker.
-HELD_PAIRS = 1 << 20
+# A block of documents ends with the one that brings it to so many tokens.
+BLOCK_TOKENS = 1 << 21
 # Weight of the single-token model in the pair model, and of a uniform one in it.
 PAIR_PRIOR, TOKEN_PRIOR = 50.0, 0.1
 
@@ -63,104 +65,100 @@ def count_tokens(encoded: DataFrame) -> np.ndarray:
 
 
 def count_pairs(encoded: DataFrame) -> DataFrame:
-    """``pair`` and how often it stands in the ``target`` and in ``all`` texts."""
+    """``block``, ``pair`` and how often the pair stands in the ``target`` and in
+    ``all`` texts of the corpus, for pairs that stand in more than this block."""
 
     def count(batches):
-        for batch in slices(batches, rows=10_000):
-            ids, sizes = _read_ids(batch)
-            pairs, texts = _pairs(ids, sizes)
-            target = batch.column("target").to_numpy(zero_copy_only=False)[texts]
-            keys, counts = np.unique((pairs.astype(np.int64) << 1) | target, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(keys >> 1), pa.array(counts * (keys & 1)), pa.array(counts)], ["pair", "target", "all"])
-
-    found = encoded.select("ids", "target").mapInArrow(count, "pair long, target long, all long")
-    return found.groupBy("pair").agg(F.sum("target").alias("target"), F.sum("all").alias("all"))
-
-
-def split_by_frequency(pairs: DataFrame, held: int) -> tuple[DataFrame, DataFrame | None]:
-    """The most frequent pairs, at most ``held``, and the others if there are any."""
-    level = F.floor(8 * F.log2("all"))
-    least = 0
-    sizes = {r.level: r.n for r in pairs.groupBy(level.alias("level")).agg(F.count("*").alias("n")).collect()}
-    for one in sorted(sizes, reverse=True):
-        held -= sizes[one]
-        if held < 0:
-            least = one + 1
-            break
-    return pairs.where(level >= least), pairs.where(level < least) if least else None
-
-
-def score_documents(docs: DataFrame, targets: DataFrame, vocabulary: str, held_pairs: int = HELD_PAIRS) -> DataFrame:
+        for batch in slices(batches, rows=10_000, size=2 * BLOCK_TOKENS):
+            blocks = batch.column("block").to_numpy()
+            for block in np.unique(blocks):
+                part = batch.filter(pa.array(blocks == block))
+                pairs, texts = _pairs(*_read_ids(part))
+                target = part.column("target").to_numpy(zero_copy_only=False)[texts]
+                found, at, counts = np.unique(pairs, return_inverse=True, return_counts=True)
+                listed = np.bincount(at[target], minlength=len(found))
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), block)), *(pa.array(x.astype(np.int64)) for x in (found, listed, counts))], ["block", "pair", "target", "all"])
+
+    found = encoded.select("ids", "target", "block").mapInArrow(count, "block long, pair long, target long, all long")
+    pair = Window.partitionBy("pair")
+    sums = found.select("block", "pair", F.sum("target").over(pair).alias("target"), F.sum("all").over(pair).alias("all"), F.count("*").over(pair).alias("places"))
+    return sums.where("places > 1").drop("places")
+
+
+def _losses(ids: np.ndarray, sizes: np.ndarray, target: np.ndarray, pairs: tuple[np.ndarray, np.ndarray], tokens: np.ndarray) -> np.ndarray:
+    """Bits of each text of a block under the target and the background model.
+    ``pairs`` holds those that other blocks have too, with their two counts."""
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    own_tokens, token_counts = np.unique(owner << 16 | ids, return_counts=True)
+    found, texts = _pairs(ids, sizes)
+    found, counts = np.unique(texts << 32 | found, return_counts=True)
+    texts, found = found >> 32, found & 0xFFFFFFFF
+    before, after = found >> 16, found & 0xFFFF
+    own_before, own_after = (token_counts[np.searchsorted(own_tokens, texts << 16 | x)] for x in (before, after))
+    distinct, at = np.unique(found, return_inverse=True)
+    shared = np.searchsorted(distinct, pairs[0])
+    first = ids[(np.cumsum(sizes) - sizes)[sizes > 0]].astype(np.int64)
+    starting = np.flatnonzero(sizes)
+    own_first = token_counts[np.searchsorted(own_tokens, starting << 16 | first)]
+    vocabulary = max(1, np.count_nonzero(tokens[1]))
+    totals = tokens.sum(axis=1)
+    bits = np.zeros((2, len(sizes)))
+    for model, scale in enumerate((1.0, totals[0] / totals[1] if totals[0] else 1.0)):
+        own = np.ones(len(sizes)) if model else target.astype(float)
+
+        def single(token, own_count, text):
+            return (tokens[model][token] - own[text] * own_count + TOKEN_PRIOR) / (totals[model] - own[text] * sizes[text] + TOKEN_PRIOR * vocabulary)
+
+        all_counts = np.bincount(at, counts * own[texts], minlength=len(distinct))
+        all_counts[shared] = pairs[1][model]
+        others = all_counts[at] - own[texts] * counts
+        context = tokens[model][before] - own[texts] * own_before
+        likely = (scale * others + PAIR_PRIOR * single(after, own_after, texts)) / (scale * context + PAIR_PRIOR)
+        bits[model] = np.bincount(texts, -counts * np.log2(likely), minlength=len(sizes))
+        bits[model][starting] -= np.log2(single(first, own_first, starting))
+    return bits
+
+
+def score_documents(docs: DataFrame, targets: DataFrame, vocabulary: str, block_tokens: int = BLOCK_TOKENS) -> DataFrame:
     """``doc_id``, ``n_tokens``, the two losses in bits per token and their
     ``difference`` for every document.
 
     ``targets`` holds the doc_id of the target documents.  A null or empty text
-    has no tokens and null losses.  Without any target document the target model
-    is uniform.
+    has no tokens and null losses.  Without any other target document the target
+    model is uniform.  Rows that share a doc_id are scored one by one.
     """
     chosen = targets.select(F.col("doc_id").cast("long").alias("chosen")).distinct()
     rows = docs.select(F.col("doc_id").cast("long"), "text").join(chosen, F.col("doc_id") == F.col("chosen"), "left")
 
     def encode(batches):
+        block, held = TaskContext.get().partitionId() << 32, 0
         for batch in slices(batches, size=2 << 20):
             ids, counts = encoder(vocabulary).encode(batch.column(1))
             stops = np.r_[0, np.cumsum(counts)]
             data = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(counts), [None, pa.py_buffer(2 * stops), pa.py_buffer(ids)])
-            yield pa.RecordBatch.from_arrays([batch.column(0), data.cast(pa.binary()), *batch.columns[2:]], ["doc_id", "ids", "target", "row"])
-
-    rows = rows.select("doc_id", "text", F.col("chosen").isNotNull().alias("target"), F.monotonically_increasing_id().alias("row"))
-    encoded = written(rows.mapInArrow(encode, "doc_id long, ids binary, target boolean, row long"), "encoded-documents")
-    tokens = count_tokens(encoded)
-    size = max(1, np.count_nonzero(tokens[1]))
-    single = (tokens + TOKEN_PRIOR) / (tokens.sum(axis=1, keepdims=True) + TOKEN_PRIOR * size)
-    singles = encoded.sparkSession.sparkContext.broadcast((single, tokens))
-
-    def lose(batches):
-        single, tokens = singles.value
-        for batch in batches:
-            pair = batch.column(0).to_numpy()
-            counts = np.array([batch.column(1).to_numpy(), batch.column(2).to_numpy()])
-            bits = -np.log2((counts + PAIR_PRIOR * single[:, pair & 0xFFFF]) / (tokens[:, pair >> 16] + PAIR_PRIOR))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), *map(pa.array, bits)], ["pair", "all", "target_bits", "background_bits"])
-
-    losses = count_pairs(encoded).mapInArrow(lose, "pair long, all long, target_bits double, background_bits double")
-    frequent, others = split_by_frequency(written(losses, "pair-losses"), held_pairs)
-    found = frequent.select("pair", "target_bits", "background_bits").toArrow()
-    order = np.argsort(found.column(0).to_numpy())
-    keys = found.column(0).to_numpy()[order].astype(np.uint32)
-    bits = np.array([found.column(i).to_numpy()[order] for i in (1, 2)], np.float32)
-    held = encoded.sparkSession.sparkContext.broadcast((keys, bits))
-
-    def score(batches):
-        single, (keys, bits) = singles.value[0], held.value
-        for batch in slices(batches, size=2 << 20):
-            ids, sizes = _read_ids(batch)
-            pairs, texts = _pairs(ids, sizes)
-            distinct, which = np.unique(pairs, return_inverse=True)
-            places = np.searchsorted(keys, distinct)
-            known = np.zeros(len(distinct), bool)
-            known[places < len(keys)] = keys[places[places < len(keys)]] == distinct[places < len(keys)]
-            own = np.zeros((2, len(distinct)))
-            own[:, known] = bits[:, places[known]]
-            first = ids[(np.cumsum(sizes) - sizes)[sizes > 0]]
-            sums = []
-            for model in range(2):
-                total = np.bincount(texts, own[model][which], minlength=len(sizes))
-                total[sizes > 0] -= np.log2(single[model, first])
-                sums.append(pa.array(total, mask=sizes == 0))
-            left = ~known[which]
-            stops = np.r_[0, np.cumsum(np.bincount(texts[left], minlength=len(sizes)))].astype(np.int32)
-            rest = pa.ListArray.from_arrays(pa.array(stops), pa.array(pairs[left].astype(np.int64)))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(sizes), *sums, rest], ["row", "doc_id", "n_tokens", "target_bits", "background_bits", "rest"])
-
-    sums = "target_bits double, background_bits double"
-    scored = encoded.select("row", "doc_id", "ids").mapInArrow(score, f"row long, doc_id long, n_tokens long, {sums}, rest array<long>")
-    if others is not None:
-        scored = written(scored, "document-losses")
-        rest = scored.select("row", F.explode("rest").alias("pair")).join(others, "pair")
-        rest = rest.select("row", *(F.lit(None).cast("long").alias(c) for c in ("doc_id", "n_tokens")), "target_bits", "background_bits")
-        joined = scored.drop("rest").union(rest).groupBy("row")
-        scored = joined.agg(F.max("doc_id").alias("doc_id"), F.max("n_tokens").alias("n_tokens"), *(F.sum(c).alias(c) for c in ("target_bits", "background_bits")))
+            blocks = block + (held + stops[:-1]) // block_tokens
+            held += int(stops[-1])
+            yield pa.RecordBatch.from_arrays([batch.column(0), data.cast(pa.binary()), batch.column(2), pa.array(blocks)], ["doc_id", "ids", "target", "block"])
+
+    rows = rows.select("doc_id", "text", F.col("chosen").isNotNull().alias("target"))
+    encoded = written(rows.mapInArrow(encode, "doc_id long, ids binary, target boolean, block long"), "encoded-documents")
+    tokens = encoded.sparkSession.sparkContext.broadcast(count_tokens(encoded))
+
+    def score(texts: pa.Table, pairs: pa.Table) -> pa.Table:
+        texts = texts.combine_chunks()
+        names = ["doc_id", "n_tokens", "target_bits", "background_bits"]
+        if not texts.num_rows:
+            return pa.table([pa.array([], t) for t in (pa.int64(), pa.int64(), pa.float64(), pa.float64())], names)
+        ids, sizes = _read_ids(texts)
+        target = texts.column("target").to_numpy()
+        shared = pairs.column("pair").to_numpy(), np.array([pairs.column(c).to_numpy() for c in ("target", "all")])
+        bits = _losses(ids, sizes, target, shared, tokens.value)
+        found = pa.table([texts.column("doc_id"), pa.array(sizes), *(pa.array(b, mask=sizes == 0) for b in bits)], names)
+        give_back_memory()
+        return found
+
+    blocks = encoded.groupBy("block").cogroup(count_pairs(encoded).groupBy("block"))
+    scored = blocks.applyInArrow(score, "doc_id long, n_tokens long, target_bits double, background_bits double")
     scored = scored.select("doc_id", "n_tokens", *(F.try_divide(f"{m}_bits", "n_tokens").alias(f"{m}_loss") for m in ("target", "background")))
     return scored.withColumn("difference", F.col("target_loss") - F.col("background_loss"))
 

@@ -23,48 +23,60 @@ def test_held_out_documents_are_ranked(spark, mid_dir, vocabularies):
     assert (one[:, None] < zero[None]).mean() > 0.9
 
 
-def plain_losses(ids, targets):
-    """Both losses of every text from counts of its tokens and pairs."""
-    size, models = len({t for x in ids for t in x}), []
-    for texts in (targets, ids):
-        one, two = Counter(t for x in texts for t in x), Counter(p for x in texts for p in zip(x, x[1:]))
-        models.append((one, two, sum(one.values())))
-
-    def loss(text, one, two, total):
-        single = lambda t: (one[t] + TOKEN_PRIOR) / (total + TOKEN_PRIOR * size)
-        pairs = [(two[p] + PAIR_PRIOR * single(p[1])) / (one[p[0]] + PAIR_PRIOR) for p in zip(text, text[1:])]
+def plain_losses(ids, listed):
+    """Both losses of every text from counts of the other texts."""
+    size = len({t for x in ids for t in x})
+    totals = [sum(len(x) for x, own in zip(ids, listed) if own), sum(map(len, ids))]
+    models = [[Counter(t for x in texts for t in x), Counter(p for x in texts for p in zip(x, x[1:]))] for texts in ([x for x, own in zip(ids, listed) if own], ids)]
+
+    def loss(text, model, own, scale):
+        one, two, total = *models[model], totals[model] - own * len(text)
+        own_one, own_two = Counter(text), Counter(zip(text, text[1:]))
+        single = lambda t: (one[t] - own * own_one[t] + TOKEN_PRIOR) / (total + TOKEN_PRIOR * size)
+        pairs = [(scale * (two[p] - own * own_two[p]) + PAIR_PRIOR * single(p[1])) / (scale * (one[p[0]] - own * own_one[p[0]]) + PAIR_PRIOR) for p in zip(text, text[1:])]
         return -sum(map(math.log2, [single(text[0]), *pairs])) / len(text)
 
-    return [tuple(loss(t, *m) for m in models) if t else (0, 0) for t in ids]
+    return [(loss(t, 0, own, 1), loss(t, 1, 1, totals[0] / totals[1])) if t else (0, 0) for t, own in zip(ids, listed)]
 
 
-@pytest.mark.parametrize("held", [{}, {"held_pairs": 3}, {"held_pairs": 0}])
-def test_losses_equal_plain_counts(spark, documents, vocabularies, held):
+@pytest.mark.parametrize("blocks", [{}, {"block_tokens": 3}, {"block_tokens": 1}])
+def test_losses_equal_plain_counts(spark, documents, vocabularies, blocks):
     path = os.path.join(vocabularies, "byte_bpe_50k.json")
-    rows = [(1, "a b a b"), (2, "a c c c"), (3, None), (4, ""), (None, "b"), (2, "a c")]
-    found = score_documents(documents(rows), spark.createDataFrame([(1,), (1,), (None,)], "doc_id long"), path, **held)
+    rows = [(1, "a b a b"), (2, "a c c c"), (3, None), (4, ""), (None, "b"), (2, "a c"), (5, "a b b")]
+    found = score_documents(documents(rows), spark.createDataFrame([(1,), (1,), (5,), (None,)], "doc_id long"), path, **blocks)
     tokenizer = Tokenizer.from_file(path)
     ids = [tokenizer.encode(t or "").ids for _, t in rows]
-    want = sorted((k or 0, len(t), *(round(x, 3) for x in losses)) for (k, _), t, losses in zip(rows, ids, plain_losses(ids, ids[:1])))
+    losses = plain_losses(ids, [k in (1, 5) for k, _ in rows])
+    want = sorted((k or 0, len(t), *(round(x, 3) for x in both)) for (k, _), t, both in zip(rows, ids, losses))
     got = sorted((r.doc_id or 0, r.n_tokens, round(r.target_loss or 0, 3), round(r.background_loss or 0, 3)) for r in found.collect())
     assert np.allclose(want, got, atol=0.002)
-    assert score_documents(documents([]), found.select("doc_id"), path, **held).count() == 0
+    assert score_documents(documents([]), found.select("doc_id"), path, **blocks).count() == 0
 
 
-@pytest.mark.parametrize("held", [{}, {"held_pairs": 5000}])
-def test_no_two_pairs_share_a_count(spark, mid_dir, vocabularies, held):
+@pytest.mark.parametrize("blocks", [{}, {"block_tokens": 5000}])
+def test_no_two_pairs_share_a_count(spark, mid_dir, vocabularies, blocks):
     path = os.path.join(vocabularies, "byte_bpe_50k.json")
     docs = spark.read.parquet(f"{mid_dir}/documents.parquet").where("doc_id % 4 = 0")
     rows = docs.select("doc_id", "text").collect()
     tokenizer = Tokenizer.from_file(path)
     ids = [tokenizer.encode(r.text or "").ids for r in rows]
     assert len({p for x in ids for p in zip(x, x[1:])}) > 10_000
-    want = {r.doc_id: x for r, x in zip(rows, plain_losses(ids, [x for r, x in zip(rows, ids) if r.doc_id % 8 == 0]))}
-    found = score_documents(docs, docs.where("doc_id % 8 = 0"), path, **held).collect()
+    want = {r.doc_id: x for r, x in zip(rows, plain_losses(ids, [r.doc_id % 8 == 0 for r in rows]))}
+    found = score_documents(docs, docs.where("doc_id % 8 = 0"), path, **blocks).collect()
     assert len(found) == len(rows)
     assert np.allclose([(r.target_loss or 0, r.background_loss or 0) for r in found], [want[r.doc_id] for r in found], atol=1e-5)
 
 
+def test_listed_documents_score_like_others(spark, mid_dir, vocabularies):
+    docs = spark.read.parquet(f"{mid_dir}/documents.parquet")
+    good = spark.read.parquet(f"{mid_dir}/labels.parquet").where("quality = 1 and toxic = 0")
+    scored = score_documents(docs, good.where("doc_id % 2 = 0"), os.path.join(vocabularies, "byte_bpe_50k.json"))
+    rows = scored.join(good, "doc_id").where("n_tokens > 100").collect()
+    listed, others = (np.array([r.difference for r in rows if r.doc_id % 2 == i]) for i in (0, 1))
+    # The chance that a listed document scores below another one is about even.
+    assert 0.4 < (listed[:, None] < others[None]).mean() < 0.6
+
+
 def test_pairs_keep_their_order_and_text():
     pairs, texts = _pairs(np.array([1, 2, 1, 7, 1, 2], np.uint16), np.array([3, 0, 1, 2]))
     assert pairs.tolist() == [(1 << 16) + 2, (2 << 16) + 1, (1 << 16) + 2] and texts.tolist() == [0, 0, 3]
