@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
+from talentlake.llm.tokens import encoder
 from talentlake.session import checkpoint_dir, configure
 
 # Python splits bytes at exactly these: blank, tab, LF, VT, FF, CR.
@@ -62,9 +63,12 @@ def give_back_memory() -> None:
         trim(0)
 
 
-def slices(batches, rows: int = 2000, size: int = 8 << 20):
+def slices(batches, rows: int = 2000, size: int = 8 << 20, encodes: bool = False):
     """Cut Arrow batches so that each has few rows and, but for a single large
-    row, few bytes."""
+    row, few bytes.  A task that does not encode texts first drops the words that
+    its worker knows from an earlier stage."""
+    if not encodes:
+        encoder.cache_clear()
     give_back_memory()
     for batch in batches:
         start, step = 0, max(1, min(rows, int(batch.num_rows * size / max(batch.nbytes, 1))))

@@ -132,7 +132,7 @@ def score_documents(docs: DataFrame, targets: DataFrame, vocabulary: str, block_
 
     def encode(batches):
         block, held = TaskContext.get().partitionId() << 32, 0
-        for batch in slices(batches, size=2 << 20):
+        for batch in slices(batches, size=2 << 20, encodes=True):
             ids, counts = encoder(vocabulary).encode(batch.column(1))
             stops = np.r_[0, np.cumsum(counts)]
             data = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(counts), [None, pa.py_buffer(2 * stops), pa.py_buffer(ids)])

@@ -37,7 +37,7 @@ def encode_documents(docs: DataFrame, vocabulary: str, end_id: int = 2, known_wo
     a null text counts as empty."""
 
     def encode(batches):
-        for batch in slices(batches, size=2 << 20):
+        for batch in slices(batches, size=2 << 20, encodes=True):
             ids, counts = encoder(vocabulary, known_words).encode(batch.column(1))
             ids = np.insert(ids, np.cumsum(counts), end_id)
             stops = np.r_[0, np.cumsum(counts + 1)]

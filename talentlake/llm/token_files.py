@@ -146,7 +146,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int =
 
     def encode(batches):
         tables, lengths, ids, held = [], [], [], 0
-        for batch in slices(batches, size=2 << 20):
+        for batch in slices(batches, size=2 << 20, encodes=True):
             got, counts = encoder(vocabulary).encode(batch.column(1))
             tables.append(batch.column(0).cast(pa.int64()))
             lengths.append(counts + 1)
