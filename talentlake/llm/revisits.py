@@ -8,6 +8,9 @@ updated by those that a not-modified answer may change.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,10 +49,12 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     ``resolved``, status, merged headers and body.  Other outcomes: ``changed``
     (an entity tag or, without one, a modification time differs), ``unchecked``
     (no validator on both sides) and ``missing`` (no earlier response, or no URL
-    or time).  A record_id names one response; of repeated ones any is used.
+    or time).  Every revisit gives one row, also where record_ids are null or
+    repeated.  Of responses alike in page, time and record_id one is used.
     """
     tag, modified = F.col("headers")["etag"], F.col("headers")["last-modified"]
-    slim = records.select("record_id", canonical_url("url").alias("page"), F.unix_micros("captured_at").alias("at"), "kind", "status", tag.alias("tag"), modified.alias("modified"))
+    own = [F.when(F.col("kind") == "revisit", F.col(c)).alias(name) for c, name in (("url", "url"), ("captured_at", "captured_at"), ("headers", "new"))]
+    slim = records.select("record_id", canonical_url("url").alias("page"), F.unix_micros("captured_at").alias("at"), "kind", "status", tag.alias("tag"), modified.alias("modified"), *own)
     slim = slim.withColumn("span", F.floor(F.col("at") / (SPAN * 1_000_000)))
     full = (F.col("kind") == "response") & (F.col("status") == 200) & F.col("at").isNotNull() & F.col("page").isNotNull()
     slim = slim.withColumn("response", F.when(full, F.struct("at", "record_id", "tag", "modified")))
@@ -68,14 +73,16 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     same_tag, same_time = _bare("tag") == _bare("source.tag"), F.col("modified") == F.col("source.modified")
     agrees = F.coalesce(same_tag, same_time)
     outcome = F.when(F.col("source").isNull(), "missing").when(agrees.isNull(), "unchecked").when(agrees, "resolved").otherwise("changed")
-    found = found.select("record_id", F.col("source.record_id").alias("response_id"), outcome.alias("outcome"))
+    found = found.select("record_id", "url", "captured_at", "new", F.col("source.record_id").alias("response_id"), outcome.alias("outcome"), "page", F.col("source.at").alias("at"))
 
-    asks = records.where("kind = 'revisit'").select("record_id", "url", "captured_at", F.col("headers").alias("new"))
-    found = found.dropDuplicates(["record_id"]).join(asks, "record_id")
-    stored = records.where("kind = 'response' and status = 200").select(F.col("record_id").alias("id"), F.col("status"), F.col("headers").alias("old"), "body")
-    used = found.where("outcome = 'resolved'").select(F.col("response_id").alias("id")).distinct()
-    stored = stored.join(used, "id", "left_semi").dropDuplicates(["id"])
-    joined = found.join(stored, (F.col("response_id") == F.col("id")) & (F.col("outcome") == "resolved"), "left")
+    # The whole response is found again by page, time and record_id.
+    key = ["page", "at", "id"]
+    stored = records.where("kind = 'response' and status = 200").select(canonical_url("url").alias("page"), F.unix_micros("captured_at").alias("at"), F.col("record_id").alias("id"), "status", F.col("headers").alias("old"), "body")
+    used = found.where("outcome = 'resolved'").select("page", "at", F.col("response_id").alias("id")).distinct().alias("used")
+    stored = stored.alias("stored")
+    stored = stored.join(used, reduce(and_, (F.col(f"stored.{c}").eqNullSafe(F.col(f"used.{c}")) for c in key)), "left_semi").dropDuplicates(key).alias("stored")
+    same = (F.col("found.page") == F.col("stored.page")) & (F.col("found.at") == F.col("stored.at")) & F.col("response_id").eqNullSafe(F.col("id"))
+    joined = found.alias("found").join(stored, same & (F.col("outcome") == "resolved"), "left")
     updates = F.map_filter("new", lambda k, v: k.isin(*UPDATED_HEADERS))
     kept = F.map_filter("old", lambda k, v: ~F.coalesce(F.map_contains_key(updates, k), F.lit(False)))
     headers = F.when(F.col("old").isNotNull(), F.map_concat(kept, F.coalesce(updates, F.create_map().cast("map<string,string>"))))

@@ -63,3 +63,17 @@ def test_headers_are_merged(spark):
     row = resolve_revisits(spark.createDataFrame(rows, SCHEMA)).first()
     assert row.headers == {"etag": '"1"', "date": "new", "content-type": "text/html"} and row.body == "b"
     assert resolve_revisits(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_null_and_repeated_ids_keep_their_rows(spark):
+    first, later = dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2)
+    rows = [
+        (None, "x.com/a", first, "response", 200, {"etag": "1"}, "a", None),
+        (7, "x.com/b", first, "response", 200, {"etag": "2"}, "b", None),
+        (7, "x.com/c", first, "response", 200, {"etag": "3"}, "c", None),
+        *((i, f"x.com/{page}", later, "revisit", 304, {"etag": tag}, None, None) for i, page, tag in ((None, "a", "1"), (None, "b", "2"), (9, "b", "0"), (9, "c", "3"), (9, "c", "3"))),
+    ]
+    found = resolve_revisits(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((r.record_id or 0, r.url, r.outcome, r.body or "") for r in found) == [
+        (0, "x.com/a", "resolved", "a"), (0, "x.com/b", "resolved", "b"), (9, "x.com/b", "changed", ""), (9, "x.com/c", "resolved", "c"), (9, "x.com/c", "resolved", "c"),
+    ]
