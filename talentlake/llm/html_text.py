@@ -1,14 +1,20 @@
 """The main text of web pages.
 
 A page becomes a flat row of text blocks.  Each block is described by its word
-count and link density, those of its two neighbours, and what its enclosing
-elements say.  A decision tree trained on a small labelled table tells main text
-from the rest.
+count and link density, those of its two neighbours, its page's longest block,
+and what its enclosing elements say.  A decision tree trained on a small labelled
+table tells main text from the rest.
+
+A form, or an element with a telling word in its name, can also be a wrapper
+around the page's own text: some servers put every page into one form.  Such a
+mark does not count where it holds most of the page.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
+from collections.abc import Hashable
 from html.parser import HTMLParser
 
 import numpy as np
@@ -122,6 +128,28 @@ LABELLED_BLOCKS = """
 1 7 0.0 article
 1 1 1.0 article
 
+0 4 1.0 div
+1 6 0.0 div
+1 60 0.0 div
+1 3 0.0 div
+1 75 0.0 div
+1 2 0.0 div
+1 50 0.0 div
+0 5 0.9 div
+
+0 2 1.0 div
+0 1 1.0 div
+1 5 0.0 div
+1 7 0.0 div
+1 6 0.0 div
+1 8 0.0 div
+1 4 0.0 div
+0 2 1.0 div
+
+1 4 0.0 p
+1 6 0.0 p
+1 3 0.0 p
+
 0 2 0.0 div
 0 5 0.0 div
 0 3 0.0 div
@@ -146,13 +174,13 @@ OTHER_NAMES = set(
 LISTING_NAMES = set("comment comments discussion disqus promo promotion related replies respond sponsor sponsored teaser widget".split())
 # Beside one of these, a name says what a page has, as in has-sidebar or comments-open.
 STATE_NAMES = set("closed has no open with without".split())
-# Why text is not the page's own: a part of a name, a whole name, or the element itself.
+# Why text is not the page's own: a part of a name or a form, a whole name, or the element itself.
 BY_PART, BY_NAME, BY_ELEMENT = 1, 2, 3
 MAIN_NAMES = set("article content entry main post story".split())
-OTHER_TAGS = set("aside dialog footer form menu nav".split())
+OTHER_TAGS = set("aside dialog footer menu nav".split())
 EDGE_NAMES = set("footer header masthead".split())
 SILENT_TAGS = set("button canvas head iframe noscript object option script select style svg template textarea title".split())
-BLOCK_TAGS = OTHER_TAGS | set(
+BLOCK_TAGS = OTHER_TAGS | {"form"} | set(
     "address article blockquote body caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 header hr html "
     "legend li main ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
@@ -161,13 +189,19 @@ VOID_TAGS = set("area base br col embed hr img input link meta source track wbr"
 CLOSES = {"li": ("li", "ul ol"), "dt": ("dt dd", "dl"), "dd": ("dt dd", "dl"), "tr": ("tr", "table"), "td": ("td th", "tr table"), "th": ("td th", "tr table")}
 
 
+# Enclosing elements that say text is not the page's own: how surely, which element,
+# and whether it lies in the main part.
+Marks = tuple[tuple[int, Hashable, bool], ...]
+
+
 class Blocks(HTMLParser):
-    """Collects a page's text blocks: text, words, words in links, main, other."""
+    """Collects a page's text blocks: text, words, words in links, main, marks."""
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, int, int, bool, bool]] = []
-        self.open: list[tuple[str, bool, int]] = []
+        self.blocks: list[tuple[str, int, int, bool, Marks]] = []
+        self.open: list[tuple[str, bool, Marks]] = []
+        self.elements = 0
         self.text: list[str] = []
         self.link_words = self.link = 0
         self.silent: str | None = None
@@ -178,8 +212,8 @@ class Blocks(HTMLParser):
     def end_block(self) -> None:
         words = "".join(self.text).split()
         if words:
-            main, other = self.open[-1][1:] if self.open else (False, 0)
-            self.blocks.append((" ".join(words), len(words), min(self.link_words, len(words)), main, other > 0))
+            main, marks = self.open[-1][1:] if self.open else (False, ())
+            self.blocks.append((" ".join(words), len(words), min(self.link_words, len(words)), main, marks))
         self.text, self.link_words = [], 0
 
     def close_from(self, place: int) -> None:
@@ -211,8 +245,9 @@ class Blocks(HTMLParser):
                     del self.open[i:]
                     break
             if tag not in VOID_TAGS:
-                main, other = self.open[-1][1:] if self.open else (False, 0)
-                self.open.append((tag, *enclosed(tag, attrs, main, other)))
+                main, marks = self.open[-1][1:] if self.open else (False, ())
+                self.elements += 1
+                self.open.append((tag, *enclosed(tag, attrs, main, marks, self.elements)))
 
     def handle_startendtag(self, tag, attrs):
         # A slash does not close an HTML element, but no text belongs to a silent one.
@@ -246,32 +281,53 @@ def other_by_name(name: str, others: set[str]) -> int:
     return BY_NAME if name in others or words & LISTING_NAMES and not words & STATE_NAMES else BY_PART
 
 
-def enclosed(tag: str, attrs: list[tuple[str, str | None]], main: bool, other: int) -> tuple[bool, int]:
-    """Whether text in this element belongs to the main part, and why to another
-    (0 if it does not)."""
+def enclosed(tag: str, attrs: list[tuple[str, str | None]], main: bool, marks: Marks, element: Hashable) -> tuple[bool, Marks]:
+    """Whether text in this element belongs to the main part, and its marks."""
     if tag in ("html", "body"):
-        return main, other
-    if tag in ("main", "article"):
+        return main, marks
+    roles = {v.lower() for k, v in attrs if k == "role" and v}
+    if tag in ("main", "article") or roles & {"main", "article"}:
         # Themes name a wrapper after all that it holds, as in content-sidebar-wrap.
-        inherited = other if other > (BY_NAME if tag == "main" else BY_PART) else 0
+        weak = BY_PART if tag == "article" or "article" in roles else BY_NAME
         # Themes name an article after what may follow it, as in comments-open.
         whole = {n for k, v in attrs if k in ("class", "id") and v for n in v.lower().split()}
-        return True, max(inherited, BY_NAME if whole & OTHER_NAMES else 0)
+        own = ((BY_NAME, element, main),) if whole & OTHER_NAMES else ()
+        return True, tuple(m for m in marks if m[0] > weak) + own
     names = {n for k, v in attrs if k in ("class", "id", "role") and v for n in v.lower().split()}
     others = OTHER_NAMES if main else OTHER_NAMES | EDGE_NAMES
-    by_name = max((other_by_name(n, others) for n in names), default=0)
-    by_element = tag in OTHER_TAGS or tag == "header" and not main or any(k == "hidden" for k, _ in attrs)
+    level = max((other_by_name(n, others) for n in names), default=0)
+    if tag == "form":
+        level = max(level, BY_PART)
+    if tag in OTHER_TAGS or tag == "header" and not main or any(k == "hidden" for k, _ in attrs):
+        level = BY_ELEMENT
     holds_main = any(MAIN_NAMES & set(re.split(r"[^a-z]+", n)) for n in names)
-    return main or holds_main, max(other, by_name, BY_ELEMENT if by_element else 0)
+    return main or holds_main, marks + ((level, element, main),) if level else marks
+
+
+def wrappers(blocks: list[tuple[int, float, bool, Marks]]) -> set[Hashable]:
+    """Elements marked by a part of their name, or as forms, that hold most of
+    the page's words.  Outside the main part they must hold all main text too."""
+    open_to_doubt = [b for b in blocks if all(level == BY_PART for level, _, _ in b[3])]
+    inside, main_inside = Counter(), Counter()
+    for words, _, main, marks in open_to_doubt:
+        for _, element, _ in marks:
+            inside[element] += words
+            main_inside[element] += words * main
+    words, main_words = sum(b[0] for b in open_to_doubt), sum(b[0] * b[2] for b in open_to_doubt)
+    marks = {m for b in open_to_doubt for m in b[3]}
+    return {e for _, e, in_main in marks if 2 * inside[e] > words and (in_main or main_inside[e] == main_words)}
 
 
-def features(blocks: list[tuple[int, float, bool, bool]]) -> np.ndarray:
+def features(blocks: list[tuple[int, float, bool, Marks]]) -> np.ndarray:
     """A row per block: words and link density of it, of the block before and of
-    the block after, their sum of words, and the two flags."""
+    the block after, their sum of words, whether it lies in the main part, whether
+    a mark counts, and the words of the longest block without one."""
     own = np.array([b[:2] for b in blocks], float).reshape(-1, 2)
     around = np.pad(own, ((1, 1), (0, 0)))
-    flags = np.array([b[2:] for b in blocks], float).reshape(-1, 2)
-    return np.hstack([own, around[:-2], around[2:], around[:-2, :1] + own[:, :1] + around[2:, :1], flags])
+    void = wrappers(blocks)
+    flags = np.array([(b[2], any(element not in void for _, element, _ in b[3])) for b in blocks], float).reshape(-1, 2)
+    longest = np.full((len(own), 1), np.max(own[:, 0] * (1 - flags[:, 1]), initial=0))
+    return np.hstack([own, around[:-2], around[2:], around[:-2, :1] + own[:, :1] + around[2:, :1], flags, longest])
 
 
 def labelled_rows() -> tuple[np.ndarray, np.ndarray]:
@@ -280,11 +336,11 @@ def labelled_rows() -> tuple[np.ndarray, np.ndarray]:
         blocks = []
         for line in page.splitlines():
             label, words, links, *path = line.split()
-            main, other = False, 0
-            for element in path:
+            main, marks = False, ()
+            for depth, element in enumerate(path, 1):
                 tag, _, name = element.partition(".")
-                main, other = enclosed(tag, [("class", name)], main, other)
-            blocks.append((int(words), float(links), main, other > 0))
+                main, marks = enclosed(tag, [("class", name)], main, marks, tuple(path[:depth]))
+            blocks.append((int(words), float(links), main, marks))
             labels.append(int(label))
         rows.append(features(blocks))
     return np.vstack(rows), np.array(labels)
@@ -312,7 +368,7 @@ def decide(tree, row: np.ndarray) -> int:
 
 def main_text(html: str | None, tree: tuple) -> str:
     found = Blocks(html or "").blocks
-    rows = features([(words, links / words, main, other) for _, words, links, main, other in found])
+    rows = features([(words, links / words, main, marks) for _, words, links, main, marks in found])
     return "\n\n".join(block[0] for block, row in zip(found, rows) if decide(tree, row))
 
 
