@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,12 @@ SPACES = r"\t-\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x
 TWO_SPACES = f"[{SPACES}][{SPACES}]"
 ANY_SPACE = re.compile("[" + re.sub(r"\\x\{(\w+)\}", lambda m: f"\\u{m[1]:0>4}", SPACES) + "]")
 SPACED_UNIT = re.compile(r"[ \t\n\r\f\v]*[^ \t\n\r\f\v]+|[ \t\n\r\f\v]+")
+# A Latin letter and the mark or digit behind it: both vocabularies end a word there.
+WORD_END = r"([A-Za-z]|\xC3[\x80-\x96\x98-\xB6\xB8-\xBF])([!-;?])"
+# Units that cannot be encoded between marks: white space other than one leading
+# blank, the mark's own character and what may be a special token.
+ODD_UNIT = rf"^ ?$|\x01|<\||.[{SPACES}]|^[\t-\r\x{{85}}\x{{a0}}\x{{1680}}\x{{2000}}-\x{{3000}}]"
+LETTERS = "^ [A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+$"
 # Stands in front of a unit that no space precedes; never part of UTF-8.
 BARE = b"\xff"
 
@@ -39,6 +46,9 @@ class TextEncoder:
         self.keeps_space = bool(self._ids(["\n"])[0])
         self.mark = "\n" if self.keeps_space else " \x01 "
         self.mark_id = self._ids([self.mark])[0][0]
+        # Ids that begin a word behind a blank or, in vocabularies that drop it, end one.
+        self.edges = np.zeros(1 << 16, bool)
+        self.edges[[i for token, i in self.tokenizer.get_vocab().items() if (token[:1] == "\u0120" if self.keeps_space else token.endswith("</w>"))]] = True
         self.max_units = max_units
         self._clear()
 
@@ -50,29 +60,34 @@ class TextEncoder:
         self.begins = np.zeros(1, np.int64)
         self.ids = np.zeros(0, np.uint16)
 
-    def _learn(self, keys: list[bytes]) -> None:
-        """Encode new units: plain ones together between marks, others alone."""
-        plain, joined, other, alone = [], [], [], []
-        for key in keys:
-            text = key[1:].decode() if key[:1] == BARE else " " + key.decode() if key != b"\n" else "\n"
-            bare = text[1:] if text[:1] == " " else text
-            if bare and "\x01" not in bare and "<|" not in bare and not ANY_SPACE.search(bare):
-                plain.append(key)
-                joined.append(text)
-            else:
-                other.append(key)
-                alone.append(text)
+    def _learn(self, keys: pa.Array) -> None:
+        """Encode new units: words together, as their tokens show where each begins
+        or ends, other plain units between marks, and the rest alone."""
+        bare = pc.or_(pc.starts_with(keys, BARE), pc.equal(keys, b"\n"))
+        texts = pc.if_else(bare, keys, pc.binary_join_element_wise(pa.scalar(b" ", keys.type), keys, pa.scalar(b"", keys.type)))
+        texts = pc.replace_substring(texts, BARE, b"").cast(pa.large_string())
+        odd = pc.match_substring_regex(texts, ODD_UNIT)
+        word = pc.and_not(pc.starts_with(texts, " ") if self.keeps_space else pc.match_substring_regex(texts, LETTERS), odd)
+        plain = pc.invert(pc.or_(odd, word))
         ids, sizes = [self.ids], []
-        for i in range(0, len(plain), 20_000):
-            got = np.array(self._ids([self.mark.join(joined[i : i + 20_000])])[0], np.uint16)
+        words = texts.filter(word)
+        for i in range(0, len(words), 20_000):
+            got = np.array(self._ids(["".join(words[i : i + 20_000].to_pylist())])[0], np.uint16)
+            edges = np.flatnonzero(self.edges[got])
+            ids.append(got)
+            sizes.append(np.diff(np.r_[edges, len(got)] if self.keeps_space else np.r_[-1, edges]))
+        marked = texts.filter(plain)
+        for i in range(0, len(marked), 20_000):
+            got = np.array(self._ids([self.mark.join(marked[i : i + 20_000].to_pylist())])[0], np.uint16)
             at = np.flatnonzero(got == self.mark_id)
             ids.append(np.delete(got, at))
             sizes.append(np.diff(np.r_[-1, at, len(got)]) - 1)
-        for got in self._ids(alone):
+        for got in self._ids(texts.filter(odd).to_pylist()):
             ids.append(np.array(got, np.uint16))
             sizes.append([len(got)])
         first = len(self.slots)
-        self.slots.update(zip(plain + other, range(first, first + len(keys))))
+        ordered = pa.concat_arrays([keys.filter(chosen) for chosen in (word, plain, odd)])
+        self.slots.update(zip(ordered.to_pylist(), range(first, first + len(keys))))
         self.ids = np.concatenate(ids)
         self.begins = np.r_[self.begins, self.begins[-1] + np.cumsum(np.concatenate(sizes))]
         assert len(self.begins) == len(self.slots) + 1
@@ -80,10 +95,12 @@ class TextEncoder:
     def _units(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The units of all texts in order, and the count of each text."""
         if not self.keeps_space:
-            parts = pc.split_pattern(texts.cast(pa.large_binary()), b" ")
+            cut = pc.replace_substring(texts.cast(pa.large_binary()), b"\n", b" ")
+            parts = pc.split_pattern(pc.replace_substring_regex(cut, WORD_END, rb"\1 \2"), b" ")
             return parts.flatten(), pc.list_value_length(parts).to_numpy(zero_copy_only=False)
         runs = pc.match_substring_regex(texts, TWO_SPACES)
         cut = pc.replace_substring(texts.cast(pa.large_binary()), b"\n", b" \n " + BARE)
+        cut = pc.replace_substring_regex(cut, WORD_END, rb"\1 " + BARE + rb"\2")
         cut = pc.binary_join_element_wise(pa.scalar(BARE, pa.large_binary()), cut, pa.scalar(b"", pa.large_binary()))
         if not pc.any(runs).as_py():
             parts = pc.split_pattern(cut, b" ")
@@ -98,8 +115,8 @@ class TextEncoder:
                 text = text.as_py()
                 whole = not text.isascii() and ANY_SPACE.search(re.sub(r"[\t-\r ]", "", text))
                 found = [text] if whole else SPACED_UNIT.findall(text)
-                found = [u[1:] if u[0] == " " and not ANY_SPACE.match(u, 1) and u != " " else "\0" + u for u in found]
-                found = pa.array([BARE + u[1:].encode() if u[0] == "\0" else u.encode() for u in found], pa.large_binary())
+                found = [u[1:].encode() if u[0] == " " and not ANY_SPACE.match(u, 1) and u != " " else BARE + u.encode() for u in found]
+                found = pa.array(found, pa.large_binary())
             units.append(found)
             counts.append(len(found))
         return pa.concat_arrays(units), np.array(counts)
@@ -114,10 +131,11 @@ class TextEncoder:
         units, counts = self._units(texts)
         distinct = units.dictionary_encode()
         keys = distinct.dictionary.to_pylist()
-        new = [k for k in keys if k not in self.slots]
-        if new:
-            self._learn(new)
-        slots = np.fromiter(map(self.slots.__getitem__, keys), np.int64, len(keys))
+        slots = np.fromiter(map(self.slots.get, keys, repeat(-1)), np.int64, len(keys))
+        new = np.flatnonzero(slots < 0)
+        if len(new):
+            self._learn(distinct.dictionary.take(pa.array(new)))
+            slots[new] = [self.slots[keys[i]] for i in new]
         at = slots[distinct.indices.to_numpy(zero_copy_only=False)]
         begins, sizes = self.begins[at], self.begins[at + 1] - self.begins[at]
         stops = np.zeros(len(at) + 1, np.int64)

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from talentlake.llm.token_files import BLOCK, decode_blocks, document_token_index, encode_blocks, read_token_files, write_token_files
 from talentlake.llm.tokens import TextEncoder
 
-ODD = ["a  b", "  x \n\n y  ", "", "\t", "a\xa0  b", "ab\x1c!\x1cx", "don't  we'll", "é́ x", "a\x01b \x01 c", "ΑΣ Σ", None, "x\r\ny", "a\n", " ", "\n\n", "\x00 x", " a", "a ", "x \ny", "x\n y"]
+ODD = ["a  b", "  x \n\n y  ", "", "\t", "a\xa0  b", "ab\x1c!\x1cx", "don't  we'll", "é́ x", "a\x01b \x01 c", "ΑΣ Σ", None, "x\r\ny", "a\n", " ", "\n\n", "\x00 x", " a", "a ", "x \ny", "x\n y", "a  b \x00c"]
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
@@ -27,6 +27,16 @@ def test_ids_equal_the_library(vocabularies, name):
         assert counts.tolist() == [len(w) for w in want]
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_a_word_is_encoded_once_whatever_mark_follows(vocabularies, name):
+    own = TextEncoder(os.path.join(vocabularies, name))
+    own.encode(pa.array(["Some plain words, état. Then 1 other word!"]))
+    known = len(own.slots)
+    own.encode(pa.array(["Some. plain! words? état, other, word. plain, Then."]))
+    # Only the question mark is new.
+    assert len(own.slots) == known + 1
+
+
 @settings(max_examples=60, deadline=None)
 @given(st.text(alphabet=" \n\tab.,é'1\xa0", max_size=40))
 def test_any_text_equals_the_library(text):
