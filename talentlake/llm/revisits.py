@@ -8,9 +8,6 @@ updated by those that a not-modified answer may change.
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -75,14 +72,13 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     outcome = F.when(F.col("source").isNull(), "missing").when(agrees.isNull(), "unchecked").when(agrees, "resolved").otherwise("changed")
     found = found.select("record_id", "url", "captured_at", "new", F.col("source.record_id").alias("response_id"), outcome.alias("outcome"), "page", F.col("source.at").alias("at"))
 
-    # The whole response is found again by page, time and record_id.
-    key = ["page", "at", "id"]
-    stored = records.where("kind = 'response' and status = 200").select(canonical_url("url").alias("page"), F.unix_micros("captured_at").alias("at"), F.col("record_id").alias("id"), "status", F.col("headers").alias("old"), "body")
-    used = found.where("outcome = 'resolved'").select("page", "at", F.col("response_id").alias("id")).distinct().alias("used")
-    stored = stored.alias("stored")
-    stored = stored.join(used, reduce(and_, (F.col(f"stored.{c}").eqNullSafe(F.col(f"used.{c}")) for c in key)), "left_semi").dropDuplicates(key).alias("stored")
-    same = (F.col("found.page") == F.col("stored.page")) & (F.col("found.at") == F.col("stored.at")) & F.col("response_id").eqNullSafe(F.col("id"))
-    joined = found.alias("found").join(stored, same & (F.col("outcome") == "resolved"), "left")
+    # The whole response is found again by page, time and record_id.  They are one
+    # column, so that bodies move once, for the removal of repeats and the join.
+    key = F.struct(canonical_url("url").alias("page"), F.unix_micros("captured_at").alias("at"), F.col("record_id").alias("id"))
+    stored = records.where("kind = 'response' and status = 200").select(key.alias("key"), "status", F.col("headers").alias("old"), "body")
+    stored = stored.repartition("key").dropDuplicates(["key"]).withColumnRenamed("key", "stored")
+    found = found.withColumn("source", F.struct("page", "at", F.col("response_id").alias("id")))
+    joined = found.join(stored, (F.col("source") == F.col("stored")) & (F.col("outcome") == "resolved"), "left")
     updates = F.map_filter("new", lambda k, v: k.isin(*UPDATED_HEADERS))
     kept = F.map_filter("old", lambda k, v: ~F.coalesce(F.map_contains_key(updates, k), F.lit(False)))
     headers = F.when(F.col("old").isNotNull(), F.map_concat(kept, F.coalesce(updates, F.create_map().cast("map<string,string>"))))

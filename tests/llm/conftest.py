@@ -3,6 +3,17 @@ import os
 import pytest
 
 
+def plan_nodes(df):
+    """All nodes of the physical plan."""
+    left = [df._jdf.queryExecution().executedPlan()]
+    while left:
+        node = left.pop()
+        if node.getClass().getSimpleName() == "AdaptiveSparkPlanExec":
+            node = node.inputPlan()
+        yield node
+        left += [node.children().apply(i) for i in range(node.children().size())]
+
+
 @pytest.fixture(scope="session")
 def vocabularies() -> str:
     return os.environ["TOKENIZER_DIR"]

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from talentlake.llm.revisits import canonical_url, resolve_revisits
+from tests.llm.conftest import plan_nodes
 
 SCHEMA = "record_id long, url string, captured_at timestamp, kind string, status int, headers map<string,string>, body string, page string"
 
@@ -77,3 +78,9 @@ def test_null_and_repeated_ids_keep_their_rows(spark):
     assert sorted((r.record_id or 0, r.url, r.outcome, r.body or "") for r in found) == [
         (0, "x.com/a", "resolved", "a"), (0, "x.com/b", "resolved", "b"), (9, "x.com/b", "changed", ""), (9, "x.com/c", "resolved", "c"), (9, "x.com/c", "resolved", "c"),
     ]
+
+
+def test_bodies_move_once(spark):
+    found = resolve_revisits(spark.createDataFrame([], SCHEMA))
+    moved = [n for n in plan_nodes(found) if n.getClass().getSimpleName() == "ShuffleExchangeExec" and "body#" in n.output().toString()]
+    assert len(moved) == 1
