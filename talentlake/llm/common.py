@@ -5,6 +5,8 @@ from __future__ import annotations
 import ctypes
 import os
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -32,10 +34,24 @@ def written(df: DataFrame, name: str) -> DataFrame:
     steps neither recompute it nor depend on the executors that made it."""
     spark = df.sparkSession
     path = fresh_folder(spark, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def written_meanwhile(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """Like ``written``, but the new folder goes when the block ends.  All that
+    is read from it must be computed by then."""
+    spark = df.sparkSession
+    path = fresh_folder(spark, name)
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """A vocabulary file of ``folder``, by default the one TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

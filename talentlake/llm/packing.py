@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talentlake.llm.common import read_table, slices, tokenizer_file, written
+from talentlake.llm.common import read_table, slices, tokenizer_file, written, written_meanwhile
 from talentlake.llm.tokens import encoder
 
 WINDOW = 4096
@@ -89,15 +89,17 @@ def id_weights(encoded: DataFrame) -> tuple[np.ndarray, float]:
     return np.log1p((docs - seen + 0.5) / (seen + 0.5)).astype(np.float32), tokens / max(docs, 1)
 
 
-def by_content(encoded: DataFrame, rarity: np.ndarray, mean: float, window: int) -> DataFrame:
-    """``encoded`` sorted over all partitions so that texts with the same leading
-    terms stand together.
+# The columns that sort texts by content.
+LEADING = ["first", "second", "third", "row"]
+
+
+def leading_terms(encoded: DataFrame, rarity: np.ndarray, mean: float, window: int) -> DataFrame:
+    """``encoded`` with each text's leading terms, written once.
 
     A text's leading terms are the most common ones of its heaviest.  Texts that
     agree in the first are sorted by the second and third, so a large group is
     cut between its parts; texts that agree in all can be cut anywhere.
     """
-    keys = ["first", "second", "third", "row"]
 
     def lead(batches):
         for batch in slices(batches):
@@ -111,11 +113,10 @@ def by_content(encoded: DataFrame, rarity: np.ndarray, mean: float, window: int)
             for row, terms in zip(leading, heavy):
                 common = terms[np.lexsort((terms, rarity[terms]))[:3]]
                 row[: len(common)] = common
-            yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, leading.T.copy())], ["doc_id", "ids", "row", *keys[:3]])
+            yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, leading.T.copy())], ["doc_id", "ids", "row", *LEADING[:3]])
 
     numbered = encoded.withColumn("row", F.monotonically_increasing_id())
-    led = written(numbered.mapInArrow(lead, "doc_id long, ids binary, row long, first int, second int, third int"), "leading-terms")
-    return led.repartitionByRange(*keys).sortWithinPartitions(*keys).select("doc_id", "ids")
+    return written(numbered.mapInArrow(lead, "doc_id long, ids binary, row long, first int, second int, third int"), "leading-terms")
 
 
 class Shard:
@@ -210,8 +211,11 @@ def pack_documents(docs: DataFrame, vocabulary: str, end_id: int = 2, window: in
     shorter than the window.  Rows that share a key are packed each; a null or
     empty text is its end id; an empty table gives no pieces.
     """
-    encoded = written(encode_documents(docs, vocabulary, end_id, known_words), "encoded-documents")
-    rarity, mean = id_weights(encoded)
+    with written_meanwhile(encode_documents(docs, vocabulary, end_id, known_words), "encoded-documents") as encoded:
+        rarity, mean = id_weights(encoded)
+        led = leading_terms(encoded, rarity, mean, window)
+    # Texts with the same leading terms stand together, whatever partition they came from.
+    by_content = led.repartitionByRange(*LEADING).sortWithinPartitions(*LEADING).select("doc_id", "ids")
 
     def pack(batches):
         # A reused worker still holds the words it knew while encoding.
@@ -235,7 +239,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, end_id: int = 2, window: in
             packer.pack(docs, texts, rarity, mean)
         yield packer.flush()
 
-    return by_content(encoded, rarity, mean, window).mapInArrow(pack, PIECES)
+    return by_content.mapInArrow(pack, PIECES)
 
 
 def packed_documents(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -4,11 +4,13 @@ import os
 import re
 import zlib
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
 from tokenizers import Tokenizer
 
-from talentlake.llm.packing import SHARD_DOCS, Packer, Shard, packed_documents
+from talentlake.llm.packing import SHARD_DOCS, Packer, Shard, pack_documents, packed_documents
+from talentlake.session import checkpoint_dir
 
 
 def packed(spark, df, path):
@@ -76,3 +78,11 @@ def test_close_texts_meet_from_anywhere_in_the_corpus(spark, documents, vocabula
 
 def test_empty_table(spark, documents, tmp_path):
     assert packed(spark, documents([]), tmp_path) == []
+
+
+def test_one_copy_of_the_ids_stays(spark, documents, vocabularies):
+    folder = Path(checkpoint_dir(spark).removeprefix("file:")) / "talentlake/llm"
+    before = set(folder.glob("*"))
+    pieces = pack_documents(documents([(1, "one text"), (2, "another text")]), os.path.join(vocabularies, "word_bpe_49k.json"))
+    assert [f.name.rpartition("-terms-")[0] for f in set(folder.glob("*")) - before] == ["leading"]
+    assert pieces.count() == 2
