@@ -119,6 +119,20 @@ def _losses(ids: np.ndarray, sizes: np.ndarray, target: np.ndarray, pairs: tuple
     return bits
 
 
+def mark_targets(encoded: DataFrame, targets: DataFrame) -> DataFrame:
+    """``encoded`` with ``target``: whether ``targets`` has the doc_id.
+
+    Only ids and row numbers are joined.  The result goes to the texts as one bit
+    a row, 64 rows together, so that no text moves for it.
+    """
+    word, place = F.shiftright("row", 6), F.col("row").bitwiseAND(63).cast("int")
+    chosen = targets.select(F.col("doc_id").cast("long")).distinct()
+    listed = encoded.select("doc_id", "row").join(chosen, "doc_id").select(word.alias("word"), F.call_function("shiftleft", F.lit(1).cast("long"), place).alias("bit"))
+    listed = written(listed.groupBy("word").agg(F.bit_or("bit").alias("bits")), "targets")
+    marked = encoded.withColumn("word", word).join(F.broadcast(listed), "word", "left")
+    return marked.select("doc_id", "ids", "block", F.coalesce(F.getbit("bits", place) == 1, F.lit(False)).alias("target"))
+
+
 def score_documents(docs: DataFrame, targets: DataFrame, vocabulary: str, block_tokens: int = BLOCK_TOKENS) -> DataFrame:
     """``doc_id``, ``n_tokens``, the two losses in bits per token and their
     ``difference`` for every document.
@@ -127,21 +141,22 @@ def score_documents(docs: DataFrame, targets: DataFrame, vocabulary: str, block_
     has no tokens and null losses.  Without any other target document the target
     model is uniform.  Rows that share a doc_id are scored one by one.
     """
-    chosen = targets.select(F.col("doc_id").cast("long").alias("chosen")).distinct()
-    rows = docs.select(F.col("doc_id").cast("long"), "text").join(chosen, F.col("doc_id") == F.col("chosen"), "left")
 
     def encode(batches):
         block, held = TaskContext.get().partitionId() << 32, 0
+        row = block
         for batch in slices(batches, size=2 << 20, encodes=True):
             ids, counts = encoder(vocabulary).encode(batch.column(1))
             stops = np.r_[0, np.cumsum(counts)]
             data = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(counts), [None, pa.py_buffer(2 * stops), pa.py_buffer(ids)])
             blocks = block + (held + stops[:-1]) // block_tokens
             held += int(stops[-1])
-            yield pa.RecordBatch.from_arrays([batch.column(0), data.cast(pa.binary()), batch.column(2), pa.array(blocks)], ["doc_id", "ids", "target", "block"])
+            rows = np.arange(row, row + len(counts))
+            row += len(counts)
+            yield pa.RecordBatch.from_arrays([batch.column(0), data.cast(pa.binary()), pa.array(blocks), pa.array(rows)], ["doc_id", "ids", "block", "row"])
 
-    rows = rows.select("doc_id", "text", F.col("chosen").isNotNull().alias("target"))
-    encoded = written(rows.mapInArrow(encode, "doc_id long, ids binary, target boolean, block long"), "encoded-documents")
+    rows = docs.select(F.col("doc_id").cast("long"), "text")
+    encoded = mark_targets(written(rows.mapInArrow(encode, "doc_id long, ids binary, block long, row long"), "encoded-documents"), targets)
     tokens = encoded.sparkSession.sparkContext.broadcast(count_tokens(encoded))
 
     def score(texts: pa.Table, pairs: pa.Table) -> pa.Table:

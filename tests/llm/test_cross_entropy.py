@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from talentlake.llm.cross_entropy import PAIR_PRIOR, TOKEN_PRIOR, _pairs, score_documents
+from talentlake.llm.cross_entropy import PAIR_PRIOR, TOKEN_PRIOR, _pairs, mark_targets, score_documents
+from tests.llm.conftest import plan_nodes
 
 
 def test_held_out_documents_are_ranked(spark, mid_dir, vocabularies):
@@ -80,3 +81,12 @@ def test_listed_documents_score_like_others(spark, mid_dir, vocabularies):
 def test_pairs_keep_their_order_and_text():
     pairs, texts = _pairs(np.array([1, 2, 1, 7, 1, 2], np.uint16), np.array([3, 0, 1, 2]))
     assert pairs.tolist() == [(1 << 16) + 2, (2 << 16) + 1, (1 << 16) + 2] and texts.tolist() == [0, 0, 3]
+
+
+def test_targets_are_marked_where_the_texts_are(spark):
+    rows = [(i // 2 if i % 9 else None, b"", 0, (i % 3 << 32) + i) for i in range(400)]
+    encoded = spark.createDataFrame(rows, "doc_id long, ids binary, block long, row long")
+    listed = spark.createDataFrame([(i,) for i in [None, *range(0, 200, 7), 7, 1000]], "doc_id long")
+    marked = mark_targets(encoded, listed)
+    assert sorted((r.doc_id or -1, r.target) for r in marked.collect()) == sorted((r[0] or -1, r[0] is not None and r[0] % 7 == 0) for r in rows)
+    assert not [n for n in plan_nodes(marked) if n.getClass().getSimpleName() == "ShuffleExchangeExec"]
