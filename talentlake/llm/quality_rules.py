@@ -88,7 +88,7 @@ def measure_texts(docs: DataFrame, vocabulary: str, carry: Sequence[str]) -> Dat
     def measure(batches):
         model, is_byte = _vocabulary(vocabulary)
         names = [part.split()[0] for part in MEASURES.split(", ")]
-        for batch in slices(batches, size=4 << 20):
+        for batch in slices(batches, size=1 << 20):
             hashes, ends = word_hashes(carried(batch, "text"))
             texts = [t or "" for t in carried(batch, "text").to_pylist()]
             ids = model.encode(texts, num_threads=1)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from talentlake.llm.common import carried, read_table, send_few_rows, slices, written
-from talentlake.llm.words import FACTOR, INVERSE, _powers, mix, text_bytes
+from talentlake.llm.words import INVERSE, mix, powers, running_sums, text_bytes
 
 MATCH = 100
 GRAM = 40
@@ -34,13 +34,10 @@ class Spans:
     """Hashes of any span of a row of bytes."""
 
     def __init__(self, data: np.ndarray):
-        bits = max(20, int(len(data)).bit_length())
-        self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(CODES[data] * _powers(FACTOR, bits)[: len(data)], out=self.sums[1:])
-        self.inverse = _powers(INVERSE, bits)
+        self.sums = running_sums(CODES[data])
 
     def hashes(self, starts: np.ndarray, size: np.ndarray | int) -> np.ndarray:
-        return mix((self.sums[starts + size] - self.sums[starts]) * self.inverse[starts])
+        return mix((self.sums[starts + size] - self.sums[starts]) * powers(INVERSE, starts))
 
 
 def anchor_runs(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:

@@ -28,13 +28,35 @@ LOWER_CODES = BYTE_CODES.copy()
 LOWER_CODES[65:91] = BYTE_CODES[97:123]
 
 
+# Powers are put together from two small tables, one for each half of the exponent.
+STEP = 1 << 16
+
+
 @lru_cache(maxsize=4)
-def _powers(base: int, bits: int) -> np.ndarray:
-    steps = np.full(1 << bits, base, np.uint64)
+def _powers(base: int) -> np.ndarray:
+    steps = np.full(STEP, base, np.uint64)
     steps[0] = 1
     return np.cumprod(steps, dtype=np.uint64)
 
 
+def powers(base: int, exponents: np.ndarray) -> np.ndarray:
+    """``base`` to the power of each exponent (below 2 ** 32), modulo 2 ** 64."""
+    far = _powers(pow(base, STEP, 1 << 64))
+    return _powers(base)[exponents & (STEP - 1)] * far[exponents >> 16]
+
+
+def running_sums(codes: np.ndarray) -> np.ndarray:
+    """The sums of all codes before each place, each code times FACTOR to the
+    power of its own place.  ``codes`` is overwritten."""
+    for i, far in zip(range(0, len(codes), STEP), _powers(pow(FACTOR, STEP, 1 << 64))):
+        block = codes[i : i + STEP]
+        block *= _powers(FACTOR)[: len(block)]
+        block *= far
+    sums = np.zeros(len(codes) + 1, np.uint64)
+    np.cumsum(codes, out=sums[1:])
+    return sums
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts one after another (null: none), and where
     each text ends, from 0 on."""
@@ -57,8 +79,5 @@ def word_hashes(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.nd
     first[1 + ends[:-1][ends[:-1] < len(data)]] = True
     starts = np.flatnonzero(word[1:-1] & (~word[:-2] | first[1:-1]))
     stops = np.flatnonzero(word[1:-1] & (~word[2:] | first[2:])) + 1
-    bits = max(20, int(len(data)).bit_length())
-    codes *= _powers(FACTOR, bits)[: len(data)]
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(codes, out=sums[1:])
-    return mix((sums[stops] - sums[starts]) * _powers(INVERSE, bits)[starts]), np.searchsorted(starts, ends)
+    sums = running_sums(codes)
+    return mix((sums[stops] - sums[starts]) * powers(INVERSE, starts)), np.searchsorted(starts, ends)

@@ -2,6 +2,7 @@
 
 import os
 import re
+import tracemalloc
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -33,6 +34,18 @@ def test_word_hashes(texts):
     assert [repeated_words(hashes[a:b]) for a, b in zip(ends, ends[1:])] == [plain_counts(t or "")[4] for t in texts]
 
 
+def test_a_long_text_leaves_no_large_tables_behind():
+    text = "some words " * 400_000
+    tracemalloc.start()
+    try:
+        hashes, _ = word_hashes(pa.array([text]))
+        assert len(hashes) == 800_000 and len(set(hashes.tolist())) == 2
+        del hashes
+        assert tracemalloc.get_traced_memory()[0] < 8 << 20
+    finally:
+        tracemalloc.stop()
+
+
 def test_case_is_folded_for_ascii_only():
     hashes, _ = word_hashes(pa.array(["Ab aB É é"]), lower=True)
     assert hashes[0] == hashes[1] and hashes[2] != hashes[3]
