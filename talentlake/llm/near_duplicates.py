@@ -8,7 +8,9 @@ bring similar sets together, and each link is confirmed on the full sets.
 Equal sets are one node.  Within a band's bucket every node is first compared
 with one hub, which joins a group of copies at a cost linear in its size.  Only
 nodes that are still in different components are then compared with each other,
-so no link between them is lost.
+so no link between them is lost.  What two sets have in common follows from the
+shingles in which each differs from their hub, so these short lists meet instead
+of texts, and only links leave the comparison.
 """
 
 from __future__ import annotations
@@ -107,15 +109,17 @@ def _describe(docs: DataFrame, words: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(describe, "doc_id long, n_shingles long, sum1 long, sum2 long, bands array<long>, signature array<long>")
 
 
-def confirm(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full sets are similar enough.  The texts of all a
-    go to their b, whose group is split where it is large."""
+def differences(docs: DataFrame, pairs: DataFrame, words: int, percent: int = 0) -> DataFrame:
+    """The pairs (a, b) whose full sets are similar enough, with ``size``, the size
+    of the set of a, and ``apart``, the shingles that only one of both has.  The
+    texts of all a go to their b, whose group is split where it is large."""
     parts = F.ceil(F.col("n") / MEMBERS_PER_TASK).cast("int")
     hubs = written(pairs.groupBy("b").agg(F.count("*").alias("n")).select("b", parts.alias("parts")), "hubs")
     members = pairs.join(hubs, "b").select("a", "b", F.pmod(F.xxhash64("a"), F.col("parts")).cast("int").alias("part"), F.lit(1).alias("role"))
     own = hubs.select(F.col("b").alias("a"), "b", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.lit(0).alias("role"))
     texts = docs.select(F.col("doc_id").cast("long").alias("a"), "text")
-    rows = members.union(own).join(texts, "a").repartition("b", "part").sortWithinPartitions("b", "part", "role", "a")
+    # Where rows share the hub's id, all its parts take the same text.
+    rows = members.union(own).join(texts, "a").repartition("b", "part").sortWithinPartitions("b", "part", "role", "a", "text")
 
     def compare(batches):
         hub, hub_set = None, None
@@ -126,13 +130,29 @@ def confirm(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> Data
                 if not role:
                     hub, hub_set = (b, part), own
                 elif hub == (b, part):
-                    both = len(own) + len(hub_set) - len(np.union1d(own, hub_set))
-                    if 100 * both >= percent * (len(own) + len(hub_set) - both):
-                        found.append((a, b))
+                    apart = np.setxor1d(own, hub_set, assume_unique=True)
+                    both = (len(own) + len(hub_set) - len(apart)) // 2
+                    if 100 * both >= percent * (both + len(apart)):
+                        found.append((a, b, len(own), apart.view(np.int64)))
             if found:
-                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*found)], ["a", "b"])
+                *numbers, apart = zip(*found)
+                yield pa.RecordBatch.from_arrays([*(pa.array(x, pa.int64()) for x in numbers), pa.array(apart, pa.list_(pa.int64()))], ["a", "b", "size", "apart"])
 
-    return rows.select("a", "b", "part", "role", "text").mapInArrow(compare, "a long, b long")
+    return rows.select("a", "b", "part", "role", "text").mapInArrow(compare, "a long, b long, size long, apart array<long>")
+
+
+def _cross_links(placed: DataFrame, percent: int) -> DataFrame:
+    """The similar pairs (a, b) of different components within the buckets."""
+    other = placed.select("band", F.struct("node", "component", "size", "apart", "signature", "bands").alias("other"))
+    unlike = [F.col("signature")[i].bitwiseXOR(F.col("other.signature")[i]) for i in range(2 * SIGNATURE)]
+    different = reduce(add, (F.bit_count(x.bitwiseOR(y)) for x, y in zip(unlike, unlike[SIGNATURE:])))
+    once = F.col("band") == F.array_min(F.array_intersect("bands", "other.bands"))
+    # Shingles in which both differ from the hub are the same in both.
+    sizes = F.col("size") + F.col("other.size")
+    apart = F.size("apart") + F.size("other.apart") - 2 * F.size(F.array_intersect("apart", "other.apart"))
+    similar = 100 * (sizes - apart) >= percent * (sizes + apart)
+    pairs = placed.join(other, "band").where((F.col("component") < F.col("other.component")) & (different <= MOST_DIFFERENT) & similar & once)
+    return pairs.select(F.col("node").alias("a"), F.col("other.node").alias("b")).distinct()
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT) -> DataFrame:
@@ -157,25 +177,19 @@ def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent:
 
     first = rows.where((F.col("node") != F.col("hub.node")) & alike("n_shingles", "hub.n_shingles"))
     first = written(first.select(F.col("node").alias("a"), F.col("hub.node").alias("b")).distinct(), "hub-pairs")
-    links = written(confirm(docs, first, words, percent), "links")
+    links = written(differences(docs, first, words, percent).select("a", "b"), "links")
     parts = connected_components(links)
 
-    # Buckets that still hold several components: compare across them, each pair
-    # in the lowest bucket that it shares.
-    placed = rows.join(parts, "node", "left").select("band", "node", "n_shingles", F.coalesce("component", "node").alias("component"))
+    # Buckets that still hold several components beside their hub: compare across
+    # them, each pair in the lowest bucket that it shares.
+    placed = rows.where(F.col("node") != F.col("hub.node")).join(parts, "node", "left")
+    placed = placed.select("band", "node", F.col("hub.node").alias("hub"), F.coalesce("component", "node").alias("component"))
     mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    placed = written(placed.join(mixed.select("band"), "band").join(nodes.select("node", "signature", "bands"), "node"), "mixed-buckets")
-    other = placed.select("band", F.struct("node", "component", "n_shingles", "signature", "bands").alias("other"))
-    unlike = [F.col("signature")[i].bitwiseXOR(F.col("other.signature")[i]) for i in range(2 * SIGNATURE)]
-    different = reduce(add, (F.bit_count(x.bitwiseOR(y)) for x, y in zip(unlike, unlike[SIGNATURE:])))
-    near = (different <= MOST_DIFFERENT) & alike("n_shingles", "other.n_shingles")
-    once = F.col("band") == F.array_min(F.array_intersect("bands", "other.bands"))
-    second = placed.join(other, "band").where((F.col("component") < F.col("other.component")) & near & once)
-    second = second.select(F.greatest("node", "other.node").alias("a"), F.least("node", "other.node").alias("b"))
-    known = first.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    second = written(second.join(known, ["a", "b"], "left_anti"), "cross-pairs")
-    if not second.isEmpty():
-        more = written(confirm(docs, second, words, percent), "links")
+    placed = written(placed.join(mixed.select("band"), "band"), "mixed-buckets")
+    if not placed.isEmpty():
+        beside = placed.select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
+        beside = written(differences(docs, beside, words).withColumnsRenamed({"a": "node", "b": "hub"}), "differences")
+        more = written(_cross_links(placed.join(beside, ["node", "hub"]).join(nodes.select("node", "signature", "bands"), "node"), percent), "links")
         if not more.isEmpty():
             parts = connected_components(links.union(more))
 

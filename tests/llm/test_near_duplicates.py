@@ -5,6 +5,7 @@ import re
 import numpy as np
 import pytest
 
+from talentlake.llm import near_duplicates
 from talentlake.llm.components import connected_components
 from talentlake.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups, sketches
 
@@ -51,6 +52,30 @@ def test_groups_equal_all_pairs(spark, documents, size):
     assert found == plain_groups(rows, size)
 
 
+def test_only_links_leave_a_group_just_under_the_limit(spark, documents, monkeypatch):
+    rng = np.random.default_rng(8)
+    rows = []
+    for i in range(250):
+        words = [f"w{j}" for j in range(100)]
+        for at in rng.choice(100, 4, replace=False):
+            words[at] = f"new{i}-{at}"
+        rows.append((i, " ".join(words)))
+        if i % 25 == 0:
+            rows.append((1000 + i, " ".join(words[:-1])))
+    sizes = []
+
+    def written(df, name):
+        found = near_duplicates_written(df, name)
+        sizes.append(found.count())
+        return found
+
+    near_duplicates_written = near_duplicates.written
+    monkeypatch.setattr(near_duplicates, "written", written)
+    found = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicate_groups(documents(rows), words=2).collect()}
+    assert found == plain_groups(rows, 2)
+    assert max(sizes) <= near_duplicates.BANDS * len(rows)
+
+
 def test_one_text_of_each_group_stays(spark, documents):
     text = " ".join(f"w{i}" for i in range(80))
     docs = documents([(1, text), (2, text + " more"), (3, "other words here"), (3, "other words here"), (None, text)])
