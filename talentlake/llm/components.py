@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from talentlake.llm.common import written
@@ -14,7 +14,12 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Every round each node takes the smallest label among its neighbours and then
     the label of that label, which halves the distance left.
+
+    A node keeps one link, to the smallest b it has; its other b are linked with
+    that one instead.  Nodes with the same b then share these links.
     """
+    links = links.select("a", "b", F.min("b").over(Window.partitionBy("a")).alias("low"))
+    links = links.select("low", F.explode(F.array("a", "b")).alias("node")).distinct().select(F.col("node").alias("a"), F.col("low").alias("b"))
     pairs = written(links.select("a", "b").union(links.select("b", "a")).distinct(), "links")
     labels = written(pairs.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("label")).withColumnRenamed("a", "node"), "labels")
     while True:
